@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)\s*+\z"
-_NO_WHOLE_PART = r"\A\s*+[+-]?+\."
+_WITH_WHOLE_PART = r"\A\s*+[+-]?+\d++\.?+\d*+\s*+\z"
+_ONLY_A_FRACTION = r"\A\s*+[+-]?+\.\d++\s*+\z"
 
 
 def truncated_integer(text: Column, data_type: str = "int") -> Column:
@@ -13,7 +13,12 @@ def truncated_integer(text: Column, data_type: str = "int") -> Column:
     Anything else, such as ``1e3``, the empty string or a number too large for ``data_type``, gives null.
     """
     whole_part = F.substring_index(text, ".", 1).try_cast(data_type)
-    return F.when(text.rlike(_DECIMAL_TEXT), F.coalesce(whole_part, F.when(text.rlike(_NO_WHOLE_PART), 0)))
+    return (
+        # Nearly all values are plain integers, which this recognizes without a regular expression.
+        F.when(whole_part.cast("string") == text, whole_part)
+        .when(text.rlike(_ONLY_A_FRACTION), 0)
+        .when(text.rlike(_WITH_WHOLE_PART), whole_part)
+    )
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

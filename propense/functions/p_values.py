@@ -64,7 +64,7 @@ def _lattice_tail(gap: int, rows: int, columns: int) -> float:
     """Share of the monotone paths across a rows x columns grid that reach ``|i*columns - j*rows| >= gap``.
 
     Each path is one way to interleave the two samples (Hodges, 1958). Paths are counted where they first leave the
-    band, which keeps tiny tails accurate, and in logarithms, because the counts outgrow a double.
+    band, which keeps tiny tails accurate.
     """
     if gap <= 0:
         return 1.0
@@ -72,14 +72,17 @@ def _lattice_tail(gap: int, rows: int, columns: int) -> float:
     first = np.maximum((row * columns - gap) // rows + 1, 0)
     last = np.minimum((row * columns + gap - 1) // rows, columns)
 
-    in_band = np.full(columns + 1, -np.inf)
-    in_band[0] = 0.0
-    at_right_edge = np.full(rows + 1, -np.inf)
+    # Each row of counts is the running sum of the row above. Within the band they span less than a double's range, so
+    # one scale factor per row keeps the largest near the top of that range and the smallest above its bottom.
+    in_band, at_right_edge, log_scale = np.zeros(columns + 1), np.zeros(rows + 1), np.full(rows + 1, math.log(1e-270))
+    in_band[0] = 1e270
     for i, (start, end) in enumerate(zip(first.tolist(), last.tolist())):
         if start > end:
             break
         band = in_band[start : end + 1]
-        np.logaddexp.accumulate(band, out=band)
+        if np.add.accumulate(band, out=band)[-1] > 1e300:
+            band *= 1e-30
+            log_scale[i:] += math.log(1e30)
         at_right_edge[i] = band[-1]
 
     log_factorial = np.fromiter(map(math.lgamma, range(1, rows + columns + 2)), float)
@@ -88,8 +91,13 @@ def _lattice_tail(gap: int, rows: int, columns: int) -> float:
         return log_factorial[rows - i + columns - j] - log_factorial[rows - i] - log_factorial[columns - j]
 
     # A column that the band has moved past still holds the count from the last row in which it was inside.
-    passed = np.arange(first[-1])
-    leaving_left = in_band[passed] + paths_onward(np.searchsorted(first, passed, side="right"), passed)
-    has_room = last < columns
-    leaving_right = at_right_edge[has_room] + paths_onward(row[has_room], last[has_room] + 1)
-    return float(np.exp(np.concatenate([leaving_left, leaving_right]) - paths_onward(0, 0)).sum())
+    passed, has_room = np.arange(first[-1]), last < columns
+    left_in = np.searchsorted(first, passed, side="right")
+    counts = np.concatenate([in_band[passed], at_right_edge[has_room]])
+    log_weights = np.concatenate(
+        [
+            log_scale[left_in - 1] + paths_onward(left_in, passed),
+            log_scale[has_room] + paths_onward(row[has_room], last[has_room] + 1),
+        ]
+    )
+    return float(np.exp(np.log(counts[counts > 0]) + log_weights[counts > 0] - paths_onward(0, 0)).sum())

@@ -24,6 +24,11 @@ def look_up(key: Column, entries: Mapping) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(part) for entry in entries.items() for part in entry]), key)
 
 
+def present(values: Iterable[Column]) -> Column:
+    """An array of those values that are not null."""
+    return F.array_compact(F.array(*values))
+
+
 def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 

@@ -4,17 +4,15 @@ Models learn from *examples*: a table of a unique ``row_id``, numeric feature co
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import named, total
-from propense.models.learners import Learner
+from propense.models.learners import Learner, with_probability
 from propense.sources.tables import small_table
 from propense.sources.workspace import checkpoint
 
@@ -27,6 +25,10 @@ def feature_columns(examples: DataFrame) -> list[str]:
     return [name for name in examples.columns if name not in ("row_id", "target")]
 
 
+def vectorize(examples: DataFrame) -> DataFrame:
+    return _assembler(feature_columns(examples)).transform(examples).select("row_id", "features", "target")
+
+
 def arrange(examples: DataFrame) -> DataFrame:
     """Store examples in even partitions and a fixed order.
 
@@ -44,17 +46,7 @@ class Classifier:
 
     @classmethod
     def fit(cls, learner: Learner, examples: DataFrame) -> "Classifier":
-        return next(cls.fit_covered(learner, examples, [learner]))[1]
-
-    @classmethod
-    def fit_covered(
-        cls, learner: Learner, examples: DataFrame, covered: Sequence[Learner]
-    ) -> Iterator[tuple[Learner, "Classifier"]]:
-        """Fit ``learner`` once and give a classifier for each learner that it covers."""
-        features = feature_columns(examples)
-        vectors = _assembler(features).transform(examples).select("features", F.col("target").alias("label"))
-        for smaller, model in learner.fit_covered(vectors, covered):
-            yield smaller, cls(features, model)
+        return cls(feature_columns(examples), learner.fit(vectorize(examples)))
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
@@ -63,13 +55,11 @@ class Classifier:
 
     def save(self, path: str) -> None:
         """Save as a plain MLlib ``PipelineModel``, replacing an earlier one."""
-        self._stages().write().overwrite().save(path)
+        PipelineModel([_assembler(self.features), self.model]).write().overwrite().save(path)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, of target 1, to a table or stream that has the feature columns."""
-        # A model that has only ever seen target 0 knows no second class.
-        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-        return self._stages().transform(df).select(*map(named, df.columns), probability.alias("probability"))
+        return with_probability(self.model, _assembler(self.features).transform(df)).drop("features")
 
     def importances(self) -> list[dict]:
         """The features by descending share of the splits' gain, ties by name. A linear model gives none."""
@@ -93,9 +83,6 @@ class Classifier:
         rows = [{"term": term, "weight": weight} for term, weight in terms]
         return small_table(examples.sparkSession, rows, "term string, weight double").withColumn("objective", objective)
 
-    def _stages(self) -> PipelineModel:
-        return PipelineModel([_assembler(self.features), self.model])
-
 
 def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features")

@@ -1,81 +1,99 @@
-"""Smaller tree ensembles cut out of a fitted one. The results are ordinary MLlib models."""
+"""Smaller tree ensembles cut out of a fitted one.
+
+A split is chosen without regard to what grows below it, so turning splits back into leaves gives the trees that tighter
+limits would have grown. That also supplies a limit which MLlib lacks: the least rows that a node needs to be split.
+"""
 
 import sys
-from functools import cached_property
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from propense.sources.workspace import checkpoint, new_work_folder
+from propense.operators.joins import broadcast_if_small
+from propense.sources.workspace import new_work_folder
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
+def first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The boosted model as it stood after ``count`` trees."""
+    # PySpark wraps no constructor for this model, so the JVM's is called.
+    whole, construct = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
 
-def first_trees(model: Ensemble, count: int) -> Ensemble:
-    """The ensemble of the first ``count`` trees, as if training had stopped there."""
-    whole = model._java_obj
-    if count >= len(whole.trees()):
-        return model
-    # PySpark wraps no constructor for these models, so the JVM's are called.
-    jvm = SparkSession.active()._jvm
-    trees, models = jvm.java.util.Arrays.copyOf(whole.trees(), count), jvm.org.apache.spark.ml.classification
-    if isinstance(model, GBTClassificationModel):
-        weights = jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
-        return GBTClassificationModel(models.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2))
-    forest = models.RandomForestClassificationModel(model.uid, trees, model.numFeatures, model.numClasses)
-    return RandomForestClassificationModel(forest)
 
+def prune_forest(
+    spark: SparkSession, forest: RandomForestClassificationModel, min_split_rows: int
+) -> RandomForestClassificationModel:
+    """The forest without its splits of fewer than ``min_split_rows`` rows, made by editing its saved nodes."""
+    saved, pruned, node = _save(spark, forest), new_work_folder(spark, "pruned-forest"), F.col("nodeData")
+    as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    edited = F.when(node["rawCount"] < min_split_rows, as_leaf).otherwise(node)
+    spark.read.parquet(f"{saved}/data").withColumn("nodeData", edited).write.parquet(f"{pruned}/data")
+    spark.read.parquet(f"{saved}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
+    spark.read.text(f"{saved}/metadata").write.text(f"{pruned}/metadata")
+    return RandomForestClassificationModel.load(pruned)
 
-class ForestPruner:
-    """Turns splits of a fitted forest back into leaves, by editing its saved table of nodes.
 
-    A split is chosen without regard to what grows below it, so this gives the trees that tighter limits would have
-    grown. It also supplies a limit that MLlib lacks: the least number of rows that a node needs to be split.
-    """
+def score_forest_variants(
+    forest: RandomForestClassificationModel, vectors: DataFrame, variants: Sequence[tuple[int, int, int]]
+) -> DataFrame:
+    """(variant, target, probability) of each row under each variant's (trees, max_depth, min_split_rows).
 
-    def __init__(self, spark: SparkSession, forest: RandomForestClassificationModel):
-        self._spark, self._forest = spark, forest
-
-    def prune(self, max_depth: int, min_split_rows: int) -> RandomForestClassificationModel:
-        node = F.col("nodeData")
-        as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-        stops = (F.col("depth") >= max_depth) | (node["rawCount"] < min_split_rows)
-        folder = new_work_folder(self._spark, "pruned-forest")
-        pruned = self._nodes.select("treeID", F.when(stops, as_leaf).otherwise(node).alias("nodeData"))
-        pruned.write.parquet(f"{folder}/data")
-        self._spark.read.parquet(f"{self._saved}/treesMetadata").write.parquet(f"{folder}/treesMetadata")
-        self._spark.read.text(f"{self._saved}/metadata").write.text(f"{folder}/metadata")
-        return RandomForestClassificationModel.load(folder)
-
-    @cached_property
-    def _saved(self) -> str:
-        folder = new_work_folder(self._spark, "forest")
-        self._forest.save(folder)
-        return folder
-
-    @cached_property
-    def _nodes(self) -> DataFrame:
-        nodes = self._spark.read.parquet(f"{self._saved}/data")
-        schema = StructType(nodes.schema.fields[:]).add("depth", LongType())
-        return checkpoint(nodes.groupBy("treeID").applyInArrow(_with_depths, schema))
-
-
-def _with_depths(tree: pa.Table) -> pa.Table:
-    nodes = tree["nodeData"].combine_chunks()
-    ids = nodes.field("id").to_numpy()
-    children = np.empty((len(ids), 2), dtype=int)
-    children[ids] = np.column_stack([nodes.field("leftChild"), nodes.field("rightChild")])
-    depths, level, depth = np.empty(len(ids), dtype=np.int64), np.array([0]), 0
-    while len(level):
-        depths[level] = depth
-        below = children[level].ravel()
-        level, depth = below[below >= 0], depth + 1
-    return tree.append_column("depth", pa.array(depths[ids]))
+    The leaf that a row reaches in a full tree fixes its whole path, and so where it would have stopped under any
+    limits. The rows therefore go through the forest once, and a table of leaves does the rest.
+    """
+    spark, names = vectors.sparkSession, [f"variant_{number}" for number in range(len(variants))]
+    tree_counts, max_depths, min_split_rows = np.array(variants).T
+
+    def leaves_of(tree: pa.Table) -> pa.Table:
+        shares = _leaf_shares(tree.sort_by("id"), max_depths, min_split_rows)
+        place = {"tree": tree["treeID"][: len(shares)], "leaf": np.arange(len(shares), dtype=np.int32)}
+        return pa.table(place | dict(zip(names, shares.T)))
+
+    nodes = spark.read.parquet(f"{_save(spark, forest)}/data").select("treeID", "nodeData.*")
+    negatives, positives = F.get("impurityStats", 0), F.coalesce(F.get("impurityStats", 1), F.lit(0.0))
+    share = (positives / (positives + negatives)).alias("share")
+    leaves = (
+        nodes.select("treeID", "id", "leftChild", "rightChild", "rawCount", share)
+        .groupBy("treeID")
+        .applyInArrow(leaves_of, ", ".join(["tree int", "leaf int", *(f"{name} double" for name in names)]))
+    )
+    unwanted = dict.fromkeys([forest.predictionCol, forest.rawPredictionCol], "")
+    reached = forest.transform(vectors, {forest.leafCol: "leaves"} | unwanted).select(
+        "row_id", "target", F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf")
+    )
+    averages = [F.avg(F.when(F.col("tree") < count, F.col(name))) for name, count in zip(names, tree_counts.tolist())]
+    return (
+        reached.join(broadcast_if_small(leaves), ["tree", "leaf"])
+        .groupBy("row_id", "target")
+        .agg(F.array(*averages).alias("probabilities"))
+        .select("target", F.posexplode("probabilities").alias("variant", "probability"))
+    )
+
+
+def _save(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
+    folder = new_work_folder(spark, "forest")
+    forest.save(folder)
+    return folder
+
+
+def _leaf_shares(tree: pa.Table, max_depths: np.ndarray, min_split_rows: np.ndarray) -> np.ndarray:
+    """For each leaf, left to right, and each pair of limits, the share of positives where its path would end."""
+    children, rows = np.column_stack([tree["leftChild"], tree["rightChild"]]), tree["rawCount"].to_numpy()
+    shares = np.repeat(tree["share"].to_numpy()[:, None], len(max_depths), axis=1)
+    is_leaf, is_cut_off = children[:, 0] < 0, np.zeros(shares.shape, dtype=bool)
+    level, depth = np.array([0]), 0
+    while len(level := level[~is_leaf[level]]):
+        ends = is_cut_off[level] | (depth >= max_depths) | (rows[level, None] < min_split_rows)
+        for side in children[level].T:
+            is_cut_off[side], shares[side] = ends, np.where(ends, shares[level], shares[side])
+        level, depth = children[level].ravel(), depth + 1
+    return shares[is_leaf]

@@ -1,17 +1,18 @@
-"""MLlib estimators with their settings. Each is fitted to a table of ``features`` vectors and 0/1 ``label`` values."""
+"""MLlib estimators with their settings. They work on *vectors*: a table of row_id, ``features`` and a 0/1 ``target``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import look_up
-from propense.models.ensembles import ForestPruner, first_trees
+from propense.models.ensembles import first_trees, prune_forest, score_forest_variants
 from propense.operators.splitting import SEED
 
 # The deepest tree that MLlib grows; it stands for no limit.
@@ -22,18 +23,29 @@ TREE_BINS = 128
 FOREST_BINS = 32
 
 
+def with_probability(model: Model, vectors: DataFrame) -> DataFrame:
+    """Add the model's ``probability`` of target 1."""
+    # A model that has only ever seen target 0 knows no second class.
+    probability = F.coalesce(F.get(vector_to_array(F.col("_classes")), 1), F.lit(0.0))
+    outputs = {model.probabilityCol: "_classes", model.predictionCol: "", model.rawPredictionCol: ""}
+    return model.transform(vectors, outputs).withColumn("probability", probability).drop("_classes")
+
+
 class Learner(ABC):
     @abstractmethod
-    def fit(self, examples: DataFrame) -> Model:
+    def fit(self, vectors: DataFrame) -> Model:
         """Fit on all rows, wherever Spark holds them."""
 
     def covers(self, other: "Learner") -> bool:
         """Whether ``other``'s model can be cut out of this one's, which saves fitting it."""
         return other == self
 
-    def fit_covered(self, examples: DataFrame, covered: Sequence["Learner"]) -> Iterator[tuple["Learner", Model]]:
-        """Fit once and give the model of each learner that this one covers."""
-        yield self, self.fit(examples)
+    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Learner"]) -> DataFrame:
+        """Fit once and score ``validation`` as each covered learner would: (target, variant, probability).
+
+        ``variant`` is the learner's place in ``covered``.
+        """
+        return _scores_of([self.fit(training)], validation)
 
 
 @dataclass(frozen=True)
@@ -44,23 +56,27 @@ class Logistic(Learner):
     max_iterations: int
     tolerance: float
 
-    def fit(self, examples: DataFrame) -> Model:
-        # MLlib averages the loss where the objective sums it, hence the division by the number of rows.
-        penalty = 1 / (self.c * examples.count())
+    def fit(self, vectors: DataFrame) -> Model:
         model = LogisticRegression(
-            regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=self.tolerance, family="binomial"
-        ).fit(examples)
-        # The training summary holds the session, which cannot be sent to tasks once it has served an Observation.
-        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-        return model
+            labelCol="target",
+            family="binomial",
+            # MLlib averages the loss where the objective sums it, hence the division by the number of rows.
+            regParam=1 / (self.c * vectors.count()),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        ).fit(vectors)
+        return _without_summary(model, vectors.sparkSession)
 
 
 @dataclass(frozen=True)
 class Tree(Learner):
+    """One tree, split by Gini impurity."""
+
     depth: int
 
-    def fit(self, examples: DataFrame) -> Model:
-        return DecisionTreeClassifier(maxDepth=self.depth, maxBins=TREE_BINS, impurity="gini", seed=SEED).fit(examples)
+    def fit(self, vectors: DataFrame) -> Model:
+        return DecisionTreeClassifier(labelCol="target", maxDepth=self.depth, maxBins=TREE_BINS, seed=SEED).fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -73,8 +89,11 @@ class Forest(Learner):
     min_leaf_rows: int
     balanced: bool
 
-    def fit(self, examples: DataFrame) -> Model:
-        return next(self.fit_covered(examples, [self]))[1]
+    def fit(self, vectors: DataFrame) -> Model:
+        grown = self._grow(vectors)
+        if self.min_split_rows <= 2 * self.min_leaf_rows:
+            return grown
+        return prune_forest(vectors.sparkSession, grown, self.min_split_rows)
 
     def covers(self, other: Learner) -> bool:
         return (
@@ -85,19 +104,13 @@ class Forest(Learner):
             and other.min_split_rows >= self.min_split_rows
         )
 
-    def fit_covered(self, examples: DataFrame, covered: Sequence["Forest"]) -> Iterator[tuple[Learner, Model]]:
-        def limits(forest: Forest) -> tuple[int, int]:
-            return forest.depth, max(forest.min_split_rows, 2 * forest.min_leaf_rows)
-
-        grown = self._grow(examples)
-        pruner = ForestPruner(examples.sparkSession, grown)
-        for limit, alike in groupby(sorted(covered, key=limits), limits):
-            model = grown if limit == (self.depth, 2 * self.min_leaf_rows) else pruner.prune(*limit)
-            for forest in alike:
-                yield forest, first_trees(model, forest.trees)
+    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Forest"]) -> DataFrame:
+        variants = [(forest.trees, forest.depth, forest.min_split_rows) for forest in covered]
+        return score_forest_variants(self._grow(training), validation, variants)
 
-    def _grow(self, examples: DataFrame) -> Model:
+    def _grow(self, vectors: DataFrame) -> Model:
         estimator = RandomForestClassifier(
+            labelCol="target",
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -107,11 +120,12 @@ class Forest(Learner):
             cacheNodeIds=True,
             seed=SEED,
         )
-        if not self.balanced:
-            return estimator.fit(examples)
-        sizes = dict(examples.groupBy("label").count().collect())
-        weights = {label: sum(sizes.values()) / (2 * size) for label, size in sizes.items()}
-        return estimator.setWeightCol("weight").fit(examples.withColumn("weight", look_up(F.col("label"), weights)))
+        if self.balanced:
+            sizes = dict(vectors.groupBy("target").count().collect())
+            weights = {target: sum(sizes.values()) / (2 * size) for target, size in sizes.items()}
+            vectors = vectors.withColumn("weight", look_up(F.col("target"), weights))
+            estimator.setWeightCol("weight")
+        return _without_summary(estimator.fit(vectors), vectors.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -123,8 +137,9 @@ class Boosting(Learner):
     rate: float
     subsample: float
 
-    def fit(self, examples: DataFrame) -> Model:
+    def fit(self, vectors: DataFrame) -> Model:
         return GBTClassifier(
+            labelCol="target",
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate,
@@ -132,12 +147,25 @@ class Boosting(Learner):
             maxBins=TREE_BINS,
             checkpointInterval=5,
             seed=SEED,
-        ).fit(examples)
+        ).fit(vectors)
 
     def covers(self, other: Learner) -> bool:
         return isinstance(other, Boosting) and other.trees <= self.trees and replace(other, trees=self.trees) == self
 
-    def fit_covered(self, examples: DataFrame, covered: Sequence["Boosting"]) -> Iterator[tuple[Learner, Model]]:
-        model = self.fit(examples)
-        for boosting in covered:
-            yield boosting, first_trees(model, boosting.trees)
+    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Boosting"]) -> DataFrame:
+        model = self.fit(training)
+        return _scores_of([first_trees(training.sparkSession, model, stage.trees) for stage in covered], validation)
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    # A training summary holds the session, which cannot be sent to tasks once it has served an Observation.
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
+def _scores_of(models: Sequence[Model], vectors: DataFrame) -> DataFrame:
+    scores = [
+        with_probability(model, vectors).select("target", F.lit(variant).alias("variant"), "probability")
+        for variant, model in enumerate(models)
+    ]
+    return reduce(DataFrame.unionByName, scores)

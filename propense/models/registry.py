@@ -99,16 +99,24 @@ class Registry:
         """The model_version, run_id and finished_at of the version being served."""
         return read_document(self.spark, self._pointer) if exists(self.spark, self._pointer) else None
 
+    def latest_entry(self) -> dict:
+        """The metrics, parameters and shapes of the version being served."""
+        version = self._serving()["model_version"]
+        return self.entries().where(F.col("model_version") == version).first().asDict(recursive=True)
+
     def load_latest(self) -> PublishedModel:
-        pointer = self.latest()
-        if pointer is None:
-            raise NothingPublished(f"No model has been published to {self.folder}")
+        pointer = self._serving()
         folder = self._model_folder(pointer["model_version"], pointer["run_id"])
         if not exists(self.spark, folder):
             raise NothingPublished(f"Version {pointer['model_version']} was registered without a saved model")
         vocabulary = Vocabulary.load(self.spark, f"{folder}/vocabulary")
         return PublishedModel(pointer["model_version"], Classifier.load(f"{folder}/model"), vocabulary)
 
+    def _serving(self) -> dict:
+        if (pointer := self.latest()) is None:
+            raise NothingPublished(f"No model has been published to {self.folder}")
+        return pointer
+
     @property
     def _pointer(self) -> str:
         return f"{self.folder}/latest.json"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propense.concurrency import map_concurrently
-from propense.models.classifier import Classifier, arrange, feature_columns
+from propense.models.classifier import Classifier, arrange, feature_columns, vectorize
 from propense.models.learners import Learner
 from propense.models.spec import TrainingSpec
 from propense.operators.evaluation import Thresholds, binary_metrics
@@ -31,10 +31,12 @@ class Folds:
         """The examples outside a fold; ``None`` gives them all."""
         return self._rows.where(~F.col("fold").eqNullSafe(fold)).drop("fold")
 
+    def only(self, fold: int) -> DataFrame:
+        return self._rows.where(F.col("fold") == fold).drop("fold")
+
     def metrics(self, classifier: Classifier, fold: int) -> dict:
         """A classifier's confusion counts, accuracy, precision, recall and F1 on one fold."""
-        scored = classifier.score(self._rows.where(F.col("fold") == fold))
-        return {"fold": fold} | binary_metrics(scored).first().asDict()
+        return {"fold": fold} | binary_metrics(classifier.score(self.only(fold))).first().asDict()
 
 
 def measure(classifier: Classifier, examples: DataFrame) -> dict:
@@ -113,21 +115,21 @@ def grid_search(
     shallow forest is a deep one pruned.
     """
     dealt = Folds(examples, folds)
-    settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    settings = grid_settings(grid)
     learners = [spec.with_parameters(setting).learner() for setting in settings]
-    families = _by_covering_learner(learners)
+    families = by_covering_learner(learners)
 
     def validate(trial: tuple[Learner, int]) -> list[tuple[Learner, float]]:
         largest, fold = trial
-        fitted = Classifier.fit_covered(largest, dealt.without(fold), families[largest])
-        return [(learner, dealt.metrics(classifier, fold)["f1_score"]) for learner, classifier in fitted]
+        scored = largest.try_covered(vectorize(dealt.without(fold)), vectorize(dealt.only(fold)), families[largest])
+        return [(families[largest][row.variant], row.f1_score) for row in binary_metrics(scored, ["variant"]).collect()]
 
     scores = {learner: [] for learner in learners}
     trials = itertools.product(families, dealt.numbers)
     for learner, f1 in itertools.chain(*map_concurrently(examples.sparkSession, validate, trials)):
         scores[learner].append(f1)
 
-    means = [statistics.fmean(scores[learner]) for learner in learners]
+    means = [sum(scores[learner]) / folds for learner in learners]
     best = means.index(max(means))
     return SearchResult(
         [setting | {"cv_f1_mean": means[place], "is_best": place == best} for place, setting in enumerate(settings)],
@@ -136,7 +138,11 @@ def grid_search(
     )
 
 
-def _by_covering_learner(learners: Sequence[Learner]) -> dict[Learner, list[Learner]]:
+def grid_settings(grid: Mapping[str, Sequence]) -> list[dict]:
+    return [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+
+
+def by_covering_learner(learners: Sequence[Learner]) -> dict[Learner, list[Learner]]:
     """The distinct learners, grouped under those that no other one covers."""
     distinct = list(dict.fromkeys(learners))
     families = {one: [] for one in distinct if not any(other != one and other.covers(one) for other in distinct)}

@@ -1,4 +1,4 @@
-"""How columns relate to each other and to the label."""
+"""How categorical features relate to the label."""
 
 from collections.abc import Sequence
 
@@ -6,46 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propense.functions.p_values import SIGNIFICANCE_LEVEL, chi_square_tail
-from propense.operators.frequencies import value_counts, value_of
+from propense.operators.frequencies import value_counts
 from propense.operators.joins import broadcast_if_small
 from propense.sources.workspace import checkpoint
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for every ordered pair of numeric columns, over the rows where both have a value.
-
-    It is null if either column is constant among those rows. Each task reduces its rows to one set of moments per
-    pair of columns, so the shuffle does not grow with the table.
-    """
-    values, first, a, b = F.col("values"), F.col("first"), F.col("a"), F.col("b")
-    upper_triangle = (
-        df.select(F.array(*[value_of(df, name).cast("double") for name in columns]).alias("values"))
-        .select(values, F.posexplode(values).alias("first", "a"))
-        .select(first, a, F.posexplode(values).alias("second", "b"))
-        .where(first <= F.col("second"))
-        .groupBy((first * len(columns) + F.col("second")).alias("cell"))
-        .agg(
-            F.regr_count(a, b).alias("pair_count"),
-            F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias("correlation"),
-        )
-    )
-    names, correlation = F.lit(list(columns)), F.col("correlation")
-    cells = (
-        df.sparkSession.range(0, 1, 1, 1)
-        .select(F.posexplode(names).alias("first", "column_a"))
-        .select("*", F.posexplode(names).alias("second", "column_b"))
-        .withColumn("cell", F.least(first, "second") * len(columns) + F.greatest(first, "second"))
-    )
-    # Rounding can leave a perfect correlation a hair away from 1.
-    is_perfect = (first == F.col("second")) | (F.abs(correlation) > 1)
-    return cells.join(upper_triangle, "cell", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-        F.when(is_perfect, F.signum(correlation)).otherwise(correlation).alias("correlation"),
-    )
-
-
 def crosstab(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """(feature, category, ``label``, row_count) for every category and label of a feature's non-null rows."""
     observed = _observed_cells(df, features, label)

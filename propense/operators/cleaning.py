@@ -40,7 +40,9 @@ def parse_lines(lines: DataFrame, layout: Layout, keep: Sequence[str | Column],
     ``field_count`` stops at one more than the layout has, which is enough to tell that a line has extras.
     """
     pieces = F.col("_pieces")
-    split = lines.withColumn("_pieces", F.split("line_text", re.escape(separator), len(layout.fields) + 1))
+    # Exploding a list of one keeps later filters from being pushed below this step, where each would split again.
+    once = F.explode(F.array(F.split("line_text", re.escape(separator), len(layout.fields) + 1)))
+    split = lines.withColumn("_pieces", once)
     fields = [_typed(F.get(pieces, place), field) for place, field in enumerate(layout.schema)]
     return split.select(*keep, F.size(pieces).alias("field_count"), *fields)
 

@@ -211,7 +211,7 @@ def _largest_gaps(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 def _with_ks_verdict(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         # The rows are few and small, so Spark would give them to one task, but an exact p-value takes milliseconds.
-        statistics = statistics.repartition(statistics.sparkSession.sparkContext.defaultParallelism, *by, "column_name")
+        statistics = statistics.repartition(statistics.sparkSession.sparkContext.defaultParallelism)
     p_value = ks_tail(F.col("statistic"), F.col("baseline_count"), F.col("current_count"))
     drifted = F.coalesce(F.col("p_value") < SIGNIFICANCE_LEVEL, F.lit(False))
     return statistics.withColumn("p_value", p_value).withColumn("drifted", drifted)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from propense.functions.reshaping import look_up, named
 from propense.operators.frequencies import melt
 from propense.operators.joins import broadcast_if_small
 from propense.operators.ordering import row_numbers
-from propense.sources.tables import write_table
+from propense.sources.tables import small_table, write_table
 from propense.sources.workspace import checkpoint
 
 # A column with at most this many categories is encoded by an expression; one with more needs a join.
@@ -22,8 +23,8 @@ _SCHEMA = "column_name string, category string, code int"
 class Vocabulary:
     """The categories of some text columns, coded 0..k-1 in code point order.
 
-    ``table`` has the columns column_name, category and code. It stays on Spark, so a column may have any number of
-    categories. Values compare exactly, and null is no category.
+    ``table`` has the columns column_name, category and code. A long one is numbered and applied on Spark, so a column
+    may have any number of categories. Values compare exactly, and null is no category.
     """
 
     def __init__(self, table: DataFrame):
@@ -31,11 +32,18 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        if not columns:
-            return cls(df.sparkSession.createDataFrame([], _SCHEMA))
         categories = melt(df, columns).withColumnRenamed("value", "category").dropna().distinct()
-        numbered = row_numbers(categories, ["column_name"], ["category"], "code")
-        return cls(checkpoint(numbered.withColumn("code", (F.col("code") - 1).cast("int"))))
+        short_limit = INLINE_CATEGORIES * len(columns)
+        first = categories.orderBy("column_name", "category").take(short_limit + 1)
+        if len(first) > short_limit:
+            numbered = row_numbers(categories, ["column_name"], ["category"], "code")
+            return cls(checkpoint(numbered.withColumn("code", (F.col("code") - 1).cast("int"))))
+        entries = [
+            row.asDict() | {"code": code}
+            for _, of_column in groupby(first, key=lambda row: row.column_name)
+            for code, row in enumerate(of_column)
+        ]
+        return cls(small_table(df.sparkSession, entries, _SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":

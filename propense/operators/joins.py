@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from propense.functions.reshaping import named, total
 from propense.sources.workspace import checkpoint
@@ -13,13 +14,14 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a flat lookup table, measure it, and mark it for broadcast if it is small enough.
+    """Compute a lookup table, measure it, and mark it for broadcast if it is small enough.
 
     Spark estimates a filtered or aggregated table by its source, and would shuffle the large side of the join before
     learning better. A lookup that is too large gets a sort-merge join, whose hot keys adaptive execution splits.
     """
     stored = checkpoint(lookup)
-    texts = [F.coalesce(F.octet_length(named(name)), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
+    varying = [field.name for field in stored.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
+    texts = [F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in varying]
     size = stored.agg(F.sum(total(texts) + 8 * (len(stored.columns) + 1))).first()[0] or 0
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(stored) if size <= limit else stored.hint("merge")

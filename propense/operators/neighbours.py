@@ -4,8 +4,8 @@
 2. Each row searches its own cell, which gives it a radius that its true neighbours cannot exceed.
 3. It then visits only those other cells that the radius reaches into, and the answers are merged.
 
-Many copies of one point are no burden: only the k + 1 with the smallest keys can be anyone's neighbours, so the rest are
-never searched. A crowded cell is salted on both sides, which bounds every task's memory without dropping anything.
+Many copies of one point are no burden: only the k + 1 with the smallest keys can be anyone's neighbours, so the rest
+are never shuffled. A crowded cell is salted on both sides, which bounds every task's memory and drops nothing.
 """
 
 import math
@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import named
+from propense.operators.joins import broadcast_if_small
 from propense.operators.kd_tree import KdTree, choose_cuts, nearest
 from propense.sources.workspace import checkpoint
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_CELL_ROWS = 2_000
+MIN_CELL_ROWS = 10_000
 MAX_CELL_ROWS = 200_000
 
 # The cuts between the cells are broadcast, at 24 bytes each. Past this many, cells grow and are salted instead.
@@ -49,28 +50,41 @@ def nearest_neighbours(
     ``reach`` below 1 the search skips regions beyond that share of its radius. It is then faster and approximate: the
     distances stay true, and none is more than ``1 / reach`` times that of the true neighbour of the same rank.
     """
-    context = df.sparkSession.sparkContext
-    point = F.array(*[named(name).cast("double") for name in features])
-    rows = df.select(F.col(key).alias("id"), point.alias("point"))
-    row_count = rows.count()
-    if cell_rows is None:
-        cell_rows = min(max(row_count // (2 * context.defaultParallelism), MIN_CELL_ROWS), MAX_CELL_ROWS)
+    columns = [named(name) for name in features]
+    point = F.array(*[column.cast("double") for column in columns]).alias("point")
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(key)).alias("copy_no")
+    first_copies = checkpoint(df.select(F.col(key).alias("id"), *columns, copy_no).where(F.col("copy_no") <= k + 1))
+    searched = _search(first_copies.select("id", point), k, reach, cell_rows)
+
+    # The neighbours of every further copy of a point are simply its first k copies.
+    crowds = first_copies.join(broadcast_if_small(first_copies.where(F.col("copy_no") > k)), features, "left_semi")
+    first_ids = crowds.groupBy(*columns).agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
+    further = (
+        df.select(F.col(key).alias("id"), *columns)
+        .join(broadcast_if_small(first_ids), features)
+        .where(F.col("id") > F.col("first_ids")[k])
+        .select("id", F.posexplode(F.slice("first_ids", 1, k)).alias("place", "neighbour_id"))
+        .select("id", (F.col("place") + 1).alias("neighbour_rank"), "neighbour_id", F.lit(0.0).alias("distance"))
+    )
+    return searched.unionByName(further).withColumnRenamed("id", key)
+
 
+def _search(rows: DataFrame, k: int, reach: float, cell_rows: int | None) -> DataFrame:
+    """(id, neighbour_rank, neighbour_id, distance) for stored rows of (id, point)."""
+    row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    cell_rows = cell_rows or min(max(row_count // (4 * cores), MIN_CELL_ROWS), MAX_CELL_ROWS)
     cells = _cut_into_cells(rows, row_count, max(cell_rows, row_count // MAX_CELLS))
     placed = checkpoint(rows.withColumn("cell", _cell_of(cells)))
-    copy_no = F.row_number().over(Window.partitionBy("cell", "point").orderBy("id"))
-    candidates = checkpoint(placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"))
 
     # One more than k, because a row also finds itself.
-    search = _CellSearch(candidates, k + 1, reach, _CROWDING * cell_rows, math.ceil(row_count / cell_rows) or 1)
+    search = _CellSearch(placed, k + 1, reach, _CROWDING * cell_rows, tasks=row_count // cell_rows + 1)
     at_home = checkpoint(search.run(placed.withColumn("limit", F.lit(math.inf)), onward=cells))
     abroad = search.run(at_home.select("id", "point", "limit", F.explode("visits").alias("cell")))
 
     answers = at_home.unionByName(abroad).select("id", F.inline("neighbours")).where("id <> neighbour_id")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("squared_distance", "neighbour_id"))
-    return answers.select(
-        F.col("id").alias(key), rank.alias("neighbour_rank"), "neighbour_id", F.sqrt("squared_distance").alias("distance")
-    ).where(F.col("neighbour_rank") <= k)
+    ranked = answers.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
+    return ranked.select("id", "neighbour_rank", "neighbour_id", F.sqrt("squared_distance").alias("distance"))
 
 
 def _cut_into_cells(rows: DataFrame, row_count: int, cell_rows: int) -> Broadcast:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from propense.sources.workspace import checkpoint
 
 _SLICE = ["_group", "_slice"]
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def running_totals(
@@ -25,33 +26,49 @@ def running_totals(
     ``w_next`` is the next row's weight, or null in the last row. Null is a group like any other.
     """
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
-
     in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
-    group = Window.partitionBy("_group")
-    slices = group.orderBy("_slice")
-    subtotals, local, offsets, results = [], {}, {}, {}
+    totals = {}
     for name in weights:
-        subtotals.append(F.sum(name).alias(name))
-        local[f"_{name}_running"] = F.sum(name).over(in_slice)
-        local[f"_{name}_tied"] = F.sum(name).over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
-        offsets[f"_{name}_offset"] = F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-        offsets[f"_{name}_total"] = F.sum(name).over(group)
-        through = F.coalesce(f"_{name}_offset", F.lit(0)) + F.col(f"_{name}_running")
-        results[f"{name}_before"] = through - F.col(f"_{name}_tied")
-        results[f"{name}_through"] = through
-        results[f"{name}_total"] = F.col(f"_{name}_total")
+        through = F.sum(name).over(in_slice)
+        totals[f"{name}_before"] = through - F.sum(name).over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
+        totals[f"{name}_through"] = through
+        totals[f"{name}_total"] = F.sum(name).over(in_slice.rowsBetween(*_ALL_ROWS))
         if look_ahead:
-            subtotals.append(F.min_by(name, F.struct(*order)).alias(f"_{name}_first"))
-            local[f"_{name}_next"] = F.lead(name).over(in_slice)
-            offsets[f"_{name}_beyond"] = F.lead(f"_{name}_first").over(slices)
-            results[f"{name}_next"] = F.coalesce(f"_{name}_next", f"_{name}_beyond")
+            totals[f"{name}_next"] = F.lead(name).over(in_slice)
 
-    slice_offsets = sliced.groupBy(*_SLICE).agg(*subtotals).withColumns(offsets).select(*_SLICE, *offsets)
-    return sliced.withColumns(local).join(slice_offsets, _SLICE).withColumns(results).select(*df.columns, *results)
+    grouped = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    slice_count = sliced.rdd.getNumPartitions()
+    counted = grouped.repartitionById(max(slice_count, 1), "_slice").withColumns(totals)
+    # Adaptive execution leaves a small table in one slice, which has nothing to be offset by.
+    if slice_count > 1:
+        counted = _across_slices(counted, grouped, order, weights, look_ahead)
+    return counted.select(*df.columns, *totals)
 
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, which must have no ties."""
     counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
     return counted.select(*df.columns, F.col("_one_through").alias(name))
+
+
+def _across_slices(
+    counted: DataFrame, grouped: DataFrame, order: Sequence[str], weights: Sequence[str], look_ahead: bool
+) -> DataFrame:
+    """Turn totals within each slice into totals within its group."""
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    subtotals, outside, corrected = [], {"_slices": F.count("*").over(slices.rowsBetween(*_ALL_ROWS))}, {}
+    for name in weights:
+        subtotals.append(F.sum(name).alias(name))
+        outside[f"_{name}_offset"] = F.sum(name).over(slices) - F.col(name)
+        outside[f"_{name}_total"] = F.sum(name).over(slices.rowsBetween(*_ALL_ROWS))
+        for edge in ("before", "through"):
+            corrected[f"{name}_{edge}"] = F.col(f"{name}_{edge}") + F.coalesce(f"_{name}_offset", F.lit(0))
+        corrected[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
+        if look_ahead:
+            subtotals.append(F.min_by(name, F.struct(*order) if len(order) > 1 else order[0]).alias(f"_{name}_first"))
+            outside[f"_{name}_beyond"] = F.lead(f"_{name}_first").over(slices)
+            corrected[f"{name}_next"] = F.coalesce(f"{name}_next", f"_{name}_beyond")
+    per_slice = grouped.groupBy(*_SLICE).agg(*subtotals).withColumns(outside).select(*_SLICE, *outside)
+    # A slice can share only its first and its last group with another, so this has at most two rows per partition.
+    divided = F.broadcast(per_slice.where(F.col("_slices") > 1))
+    return counted.join(divided, _SLICE, "left").withColumns(corrected)

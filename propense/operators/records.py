@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propense.functions.reshaping import count_true, present
 from propense.rules import INTEGER, ColumnRule
 
 MALFORMED = "malformed"
@@ -36,34 +37,27 @@ def parse_records(
 
     Store the result before filtering it: a filter pushed into these expressions would repeat the parsing.
     """
-    ids = [*keep, "record_no"]
-    record, entries = F.col("record"), F.col("entries")
+    record, texts = F.col("record"), [F.col("texts")[_MARK + rule.name] for rule in rules]
+    as_text = ", ".join(f"`{_MARK}{rule.name}` string" for rule in rules)
     objects = _split_payloads(requests, keep, payload).withColumn(
-        "entries", F.when(record.startswith("{"), F.from_json(record, "map<string,string>", _STRICT_JSON))
-    )
-    listed = objects.select(
-        *ids,
-        "record_text",
-        entries.isNull().alias("is_malformed"),
-        F.reverse(F.map_keys(entries)).alias("names"),
-        F.reverse(F.map_values(entries)).alias("texts"),
+        "texts", F.when(record.startswith("{"), F.from_json(record, as_text, _STRICT_JSON))
     )
 
-    places, texts, values, fields, faults = {}, {}, {}, [], []
-    for number, rule in enumerate(rules):
-        place, text, value = (F.col(f"{step}_{number}") for step in ("place", "text", "value"))
-        places[f"place_{number}"] = F.array_position("names", _MARK + rule.name).cast("int")
-        texts[f"text_{number}"] = F.get("texts", place - 1)
+    # A missing field and a JSON null both parse as null, so the few records that have either are read for their names.
+    values = {"names": F.when(count_true(text.isNull() for text in texts) > 0, F.json_object_keys(record))}
+    fields, faults = [], []
+    for number, (rule, text) in enumerate(zip(rules, texts)):
         values[f"value_{number}"] = _whole_number(text) if rule.data_type == INTEGER else _string(text)
+        value = F.col(f"value_{number}")
         fields.append(F.when(~rule.out_of_range(value), value).alias(rule.name))
         faults.append(
-            F.when(place == 0, f"{rule.name}:missing")
+            F.when(~F.array_contains("names", _MARK + rule.name), f"{rule.name}:missing")
             .when(value.isNull(), f"{rule.name}:type")
             .when(rule.out_of_range(value), f"{rule.name}:range")
         )
-    errors = F.when(F.col("is_malformed"), MALFORMED).otherwise(F.concat_ws(",", *faults))
-    decoded = listed.withColumns(places).withColumns(texts).withColumns(values)
-    return decoded.select(*ids, *fields, errors.alias("errors"), "record_text")
+    # With concat_ws here, Spark would fuse all these steps into one method that is too long for the JVM to compile.
+    errors = F.when(F.col("texts").isNull(), MALFORMED).otherwise(F.array_join(present(faults), ","))
+    return objects.withColumns(values).select(*keep, "record_no", *fields, errors.alias("errors"), "record_text")
 
 
 def _split_payloads(requests: DataFrame, keep: Sequence[str], payload: str) -> DataFrame:

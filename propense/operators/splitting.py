@@ -10,20 +10,19 @@ from collections import Counter
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import count_true, look_up
-from propense.operators.ordering import row_numbers
-from propense.sources.tables import small_table
 from propense.sources.workspace import checkpoint
 
 SEED = 42
 TEST_SHARE = 0.2
 TRAIN, TEST = "train", "test"
 
-# The leading bits of the hash cut a class into this many bits' worth of buckets; only boundary buckets get sorted.
+# The search for the boundaries narrows by this many bits of the hash at a time, until so few rows are left to sort.
 _BUCKET_BITS = 10
+_BOUNDARY_ROWS = 20_000
 
 
 def held_out_quotas(class_sizes: dict[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
@@ -59,40 +58,49 @@ class _RandomOrder:
     def __init__(self, df: DataFrame, key: str, salt: str):
         self._key = F.col(key)
         self._draw = F.xxhash64(F.lit(salt), self._key)
-        bucket = F.shiftright(self._draw, 64 - _BUCKET_BITS)
-        self._draws = df.select("target", bucket.alias("bucket"), self._draw.alias("draw"), self._key.alias("key"))
-        self._bucket_sizes = sorted(self._draws.groupBy("target", "bucket").count().collect())
+        self._buckets = _Buckets(df.select("target", self._draw.alias("draw"), self._key.alias("key")), _BUCKET_BITS)
         self.class_sizes: dict[int, int] = Counter()
-        for target, _, size in self._bucket_sizes:
+        for target, _, size in self._buckets.sizes:
             self.class_sizes[target] += size
 
     def cut(self, ends: Callable[[int], list[int]]) -> Column:
         """Each row's part, from 0, if the parts of a class end after ``ends(target)`` rows."""
         wanted = [(target, rank) for target in self.class_sizes for rank in ends(target)]
-        last_rows = self._rows_at(set(wanted))
+        last_rows = self._buckets.rows_at({spot for spot in wanted if spot[1] > 0})
 
         def is_past(target: int, rank: int) -> Column:
             if rank == 0:
                 return F.col("target") == target
-            draw, key = last_rows[target, rank]
+            _, draw, key = last_rows[target, rank]
             return (F.col("target") == target) & ((self._draw > draw) | ((self._draw == draw) & (self._key > key)))
 
         return count_true(is_past(target, rank) for target, rank in wanted)
 
-    def _rows_at(self, wanted: set[tuple[int, int]]) -> dict[tuple[int, int], tuple]:
-        """The (draw, key) of the row with each wanted (target, rank), counting from 1."""
-        spots, passed = [], Counter()
-        for target, bucket, size in self._bucket_sizes:
-            spots += [
-                {"target": target, "bucket": bucket, "place": rank - passed[target], "rank": rank}
-                for wanted_target, rank in wanted
-                if wanted_target == target and 0 < rank - passed[target] <= size
-            ]
+
+class _Buckets:
+    """Rows of (target, draw, key), counted by target and the leading ``bits`` of their draw."""
+
+    def __init__(self, draws: DataFrame, bits: int):
+        self._draws, self._bits, self._bucket = draws, bits, F.shiftright("draw", 64 - bits)
+        self.sizes = sorted(draws.groupBy("target", self._bucket).count().collect())
+
+    def rows_at(self, wanted: set[tuple[int, int]]) -> dict[tuple[int, int], Row]:
+        """The row with each wanted (target, rank), counting from 1. Only the buckets that hold one are read on."""
+        passed, kept, is_kept, new_spots = Counter(), Counter(), F.lit(False), {}
+        for target, bucket, size in self.sizes:
+            ranks = [rank for of_target, rank in wanted if of_target == target and 0 < rank - passed[target] <= size]
+            if ranks:
+                new_spots |= {(target, rank): (target, rank - passed[target] + kept[target]) for rank in ranks}
+                is_kept |= (F.col("target") == target) & (self._bucket == bucket)
+                kept[target] += size
             passed[target] += size
-        boundaries = small_table(self._draws.sparkSession, spots, "target int, bucket long, place long, rank long")
-        nearby = checkpoint(self._draws.join(boundaries, ["target", "bucket"], "left_semi"))
-        ranked = row_numbers(nearby, ["target", "bucket"], ["draw", "key"], "place")
-        found = ranked.join(boundaries, ["target", "bucket", "place"]).distinct().collect()
-        if len(found) != len(spots):
+
+        nearby = self._draws.where(is_kept)
+        if kept.total() <= _BOUNDARY_ROWS:
+            rows = sorted(nearby.collect())
+            ranked = {target: [row for row in rows if row.target == target] for target in kept}
+            return {spot: ranked[target][rank - 1] for spot, (target, rank) in new_spots.items()}
+        if self._bits + _BUCKET_BITS > 64:
             raise ValueError("Splitting needs a key that is unique in the table")
-        return {(row.target, row.rank): (row.draw, row.key) for row in found}
+        found = _Buckets(checkpoint(nearby), self._bits + _BUCKET_BITS).rows_at(set(new_spots.values()))
+        return {spot: found[new_spot] for spot, new_spot in new_spots.items()}

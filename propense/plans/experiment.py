@@ -13,7 +13,7 @@ from propense.layout import Layout
 from propense.models.classifier import Classifier, arrange
 from propense.models.selection import SearchResult, compare_models, grid_search, measure
 from propense.models.spec import MODEL_DEFAULTS, TUNING_GRIDS, TrainingSpec
-from propense.operators import association, profiling
+from propense.operators import association, correlation, profiling
 from propense.operators.encoding import INLINE_CATEGORIES
 from propense.operators.evaluation import METRICS, Thresholds, confusion_matrix
 from propense.operators.quality import side_by_side
@@ -103,7 +103,7 @@ def profile(table: DataFrame, encoded: EncodedTable, layout: Layout = CONTACTS)
     reports = {
         "columns": lambda: profiling.table_profile(table.select(*map(named, layout.fields)), layout.label),
         "class_balance": lambda: profiling.class_balance(encoded.rows, "target"),
-        "correlations": lambda: association.correlation_matrix(encoded.rows, [*layout.features, "target"]),
+        "correlations": lambda: correlation.correlation_matrix(encoded.rows, [*layout.features, "target"]),
     }
     if layout.numeric:
         reports["numeric_features"] = lambda: profiling.describe(table, layout.numeric)

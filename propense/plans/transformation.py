@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from propense.concurrency import run_concurrently
 from propense.contacts import CONTACTS
@@ -82,7 +81,7 @@ def run_transformation(
         "target_name": layout.label,
         "train_shape": [train_rows, len(layout.features)],
         "test_shape": [test_rows, len(layout.features)],
-        "file_schema": test.schema.jsonValue(),
+        "file_schema": ", ".join(f"`{name}` {data_type}" for name, data_type in test.dtypes),
     }
     write_document(run.spark, run.preparation_report, report)
 
@@ -105,6 +104,6 @@ def run_encoding(table: DataFrame, vocabulary: Vocabulary, columns: list[str], q
 
 def read_prepared(run: RunFolder) -> tuple[DataFrame, DataFrame]:
     """The training and test examples that :func:`run_transformation` wrote."""
-    schema = StructType.fromJson(read_document(run.spark, run.preparation_report)["file_schema"])
+    schema = read_document(run.spark, run.preparation_report)["file_schema"]
     train, test = (read_csv(run.spark, path, schema, line_breaks=False) for path in (run.train_files, run.test_files))
     return train, test

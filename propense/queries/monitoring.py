@@ -33,6 +33,12 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Kolmogorov-Smirnov test of each numeric feature of all recent contacts against the history."""
+    counts = [value_counts(table, CONTACTS.numeric) for table in _history_and_recent(spark, data_dir)]
+    return drift.ks_test(*counts).withColumnRenamed("column_name", "feature")
+
+
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each day's numeric features against the history."""
     history, recent = _history_and_recent(spark, data_dir)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.contacts import CONTACTS
-from propense.operators import association, profiling
+from propense.operators import association, correlation, profiling
 from propense.operators.encoding import Vocabulary
-from propense.operators.joins import spread
 from propense.queries.inputs import load
 
 _QUARTILES = ["q25", "median", "q75"]
@@ -64,8 +63,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of fields, label included, once the categories are coded."""
     contacts, texts = _recent(spark, data_dir).select(*CONTACTS.fields), [*CONTACTS.categorical, CONTACTS.label]
-    coded = Vocabulary.fit(contacts, texts).encode(spread(contacts), texts)
-    return association.correlation_matrix(coded, CONTACTS.fields)
+    coded = Vocabulary.fit(contacts, texts).encode(contacts, texts)
+    return correlation.correlation_matrix(coded, CONTACTS.fields)
 
 
 def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,7 +38,8 @@ def read_table(
     if csv_types is None:
         return spark.read.options(**_CSV_DIALECT, multiLine=True, inferSchema=True).csv(path)
     names = spark.read.options(**_CSV_DIALECT).csv(path).columns
-    return read_csv(spark, path, ", ".join(f"`{name}` {csv_types.get(name, 'string')}" for name in names))
+    schema = ", ".join(f"`{name}` {csv_types.get(name, 'string')}" for name in names)
+    return _csv_reader(spark, schema).csv(path, multiLine=True)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -56,9 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_brea
 
     Pass ``line_breaks=False`` when no value holds one, so that Spark may split large files among tasks.
     """
-    # With its default null marker the reader also turns "" into null. A marker found in no file keeps the two apart.
-    reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=line_breaks, enforceSchema=False)
-    return reader.schema(schema).csv(path)
+    return _csv_reader(spark, schema).csv(path, multiLine=line_breaks, lineSep="\n")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -70,3 +70,8 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
 def as_dicts(report: DataFrame) -> list[dict]:
     """The rows of a report whose length is set by the number of columns, folds or models, not by the data."""
     return [row.asDict(recursive=True) for row in report.collect()]
+
+
+def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    # With its default null marker the reader also turns "" into null. A marker found in no file keeps the two apart.
+    return spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False)
