@@ -50,7 +50,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "contacts": {"required": True, "help": "production contacts, with observed_at"},
     "baseline": {"help": "table to measure drift against; by default the project's baseline"},
     "format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the tables of contacts"},
-    "rules": {"required": True, "help": "Parquet table of column rules"},
+    "rules": {"required": True, "help": "column rules, as a Parquet table or a .json document"},
     "spec": {"help": "JSON training spec; by default the project's experiment's, or else the production default"},
     "strict": {"action": "store_true", "help": "let a validation WARNING stop the run too"},
     "date": {"type": date.fromisoformat, "help": "delivery date to run; by default every date, oldest first"},
@@ -94,7 +94,7 @@ class Call:
         return self.contacts(self.options.contacts), log, outcomes
 
     def rules(self) -> TableRules:
-        return TableRules.from_table(read_table(self.spark, self.options.rules))
+        return TableRules.load(self.spark, self.options.rules)
 
     def spec(self) -> TrainingSpec:
         return TrainingSpec.load(self.spark, self.options.spec) if self.options.spec else self.project.spec()

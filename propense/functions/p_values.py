@@ -1,16 +1,15 @@
 """Tail probabilities of test statistics. They run on one aggregated row per test, never on the data."""
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from propense.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 SIGNIFICANCE_LEVEL = 0.05
 

@@ -4,22 +4,20 @@ A split is chosen without regard to what grows below it, so turning splits back
 limits would have grown. That also supplies a limit which MLlib lacks: the least rows that a node needs to be split.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.operators.joins import broadcast_if_small
+from propense.shipping import ship_with_tasks
 from propense.sources.workspace import new_work_folder
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:

@@ -1,4 +1,4 @@
-"""MLlib estimators with their settings. They work on *vectors*: a table of row_id, ``features`` and a 0/1 ``target``."""
+"""MLlib estimators with their settings. They take *vectors*: a table of row_id, ``features`` and a 0/1 ``target``."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence

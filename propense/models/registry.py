@@ -68,9 +68,10 @@ class Registry:
         last = versioned.agg(F.max(F.struct("finished_at", "run_id", "model_version"))).first()[0]
         if last is None:
             return
-        entries = versioned.groupBy("model_version").agg(F.max_by(F.struct(*runs.columns), _finishing_order()).alias("run"))
         (
-            entries.select("model_version", "run.*")
+            versioned.groupBy("model_version")
+            .agg(F.max_by(F.struct(*runs.columns), _finishing_order()).alias("run"))
+            .select("model_version", "run.*")
             .repartition(self.spark.sparkContext.defaultParallelism, "model_version")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -1,6 +1,7 @@
 """Cross-validation, model comparison and grid search. Every fit is distributed, and independent fits overlap."""
 
 import itertools
+import logging
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from propense.operators.evaluation import Thresholds, binary_metrics
 from propense.operators.resampling import ORIGINAL, Resampler
 from propense.operators.splitting import stratified_folds
 
+logger = logging.getLogger(__name__)
+
 FOLDS = 5
 TUNING_FOLDS = 3
 
@@ -85,6 +88,7 @@ def compare_models(
 
     def fit_and_measure(trial: tuple[tuple[str, TrainingSpec], int | None]) -> dict:
         (sampler, spec), fold = trial
+        logger.info("Fitting %s on the %s rows, leaving out fold %s", spec.model_name, sampler, fold)
         classifier = Classifier.fit(spec.learner(), dealt[sampler].without(fold))
         return measure(classifier, test) if fold is None else dealt[sampler].metrics(classifier, fold)
 
@@ -121,6 +125,7 @@ def grid_search(
 
     def validate(trial: tuple[Learner, int]) -> list[tuple[Learner, float]]:
         largest, fold = trial
+        logger.info("Fitting %s for %d settings, leaving out fold %d", largest, len(families[largest]), fold)
         scored = largest.try_covered(vectorize(dealt.without(fold)), vectorize(dealt.only(fold)), families[largest])
         return [(families[largest][row.variant], row.f1_score) for row in binary_metrics(scored, ["variant"]).collect()]
 

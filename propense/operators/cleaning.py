@@ -34,7 +34,9 @@ def drop_headers(lines: DataFrame, whole_files: DataFrame | None = None) -> Data
     return mark_headers(lines, whole_files).where(~F.col("is_header")).drop("is_header")
 
 
-def parse_lines(lines: DataFrame, layout: Layout, keep: Sequence[str | Column], separator: str = SEPARATOR) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layout: Layout, keep: Sequence[str | Column], separator: str = SEPARATOR
+) -> DataFrame:
     """(``keep``, field_count, the typed fields). Missing and unparsable fields are null; extra ones are ignored.
 
     ``field_count`` stops at one more than the layout has, which is enough to tell that a line has extras.
@@ -52,7 +54,9 @@ def is_complete(layout: Layout) -> Column:
     return count_true(named(name).isNull() for name in layout.required) == 0
 
 
-def clean_lines(lines: DataFrame, layout: Layout, keep: Sequence[str | Column], separator: str = SEPARATOR) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, layout: Layout, keep: Sequence[str | Column], separator: str = SEPARATOR
+) -> DataFrame:
     """(``keep``, the typed fields) of every line that is no header and has its required fields."""
     return parse_lines(drop_headers(lines), layout, keep, separator).where(is_complete(layout)).drop("field_count")
 

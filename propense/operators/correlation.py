@@ -1,25 +1,23 @@
 """Pairwise-complete correlations in one scan.
 
-Built-in aggregates would update some 1,700 running values per row for 17 columns. Here each task reduces its rows to one
-set of centred moments per pair of columns with NumPy, and Spark merges those.
+Built-in aggregates keep eleven running values for each pair of columns and update them all for every row. Here each
+task reduces its rows to one set of centred moments per pair with NumPy, and Spark merges those.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propense.operators.frequencies import value_of
+from propense.shipping import ship_with_tasks
 from propense.sources.tables import small_table
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _PARTIAL_SCHEMA = "cell long, rows long, mean_a double, mean_b double, aa double, bb double, ab double"
 

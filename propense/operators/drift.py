@@ -22,15 +22,19 @@ from propense.sources.workspace import checkpoint
 # Retraining is due when more than this percentage of the features has drifted.
 RETRAIN_PERCENTAGE = 30
 
-# How the drift report chooses and judges its measures: the most distinct values of a number that is treated as a
-# category, the most baseline values for which tests are used instead of distances, the distance from which a column has
-# drifted, the least standard deviation that a distance is divided by, and the share of drifted columns in a drifted table.
+# The drift report treats a number as a category if it has at most this many distinct values.
 MAX_DISCRETE_VALUES = 5
+
+# It uses tests against a baseline of up to this many values, and distances against a larger one.
 MAX_TESTED_BASELINE = 1_000
+
+# A column has drifted from this distance on, and a table once this share of its columns has.
 DRIFT_DISTANCE = 0.1
-MIN_DEVIATION = 0.001
 DRIFTED_TABLE_SHARE = 0.5
 
+# The least standard deviation that a Wasserstein distance is divided by.
+MIN_DEVIATION = 0.001
+
 
 def ks_statistics(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(``by``, column_name, baseline_count, current_count, statistic), which is null if a sample is empty."""
@@ -254,11 +258,9 @@ def _areas_between(ranked: DataFrame, shared: Sequence[str], by: Sequence[str])
         as_rows({"level": level, "factor": factor} for level, factor in ((lower, 1), (upper, 1), (crossing, -2))),
         F.lit(0.0).alias("slope"),
     )
+    edges = {"before": value, "through": -value}
     changes = present.where(~F.col("is_current")).select(
-        *own,
-        as_rows(
-            {"level": _share("baseline", edge), "slope": slope} for edge, slope in (("before", value), ("through", -value))
-        ),
+        *own, as_rows({"level": _share("baseline", edge), "slope": slope} for edge, slope in edges.items())
     )
     level = F.col("level")
     events = look_ups.unionByName(changes, allowMissingColumns=True).withColumn("intercept", -F.col("slope") * level)

@@ -43,7 +43,9 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_metrics(confusion_counts(scored, by))
 
 
-def confusion_matrix(counts: DataFrame, by: Sequence[str] = (), positive: str = "yes", negative: str = "no") -> DataFrame:
+def confusion_matrix(
+    counts: DataFrame, by: Sequence[str] = (), positive: str = "yes", negative: str = "no"
+) -> DataFrame:
     """Confusion counts as four rows per group, each with its percentage of the group."""
     tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
     cells = [(negative, negative, tn), (negative, positive, fp), (positive, negative, fn), (positive, positive, tp)]

@@ -1,14 +1,13 @@
 """The NumPy side of the neighbour join: cutting space into boxes, and searching one bounded block of points."""
 
-import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from propense.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROOT = 1
 
@@ -96,15 +95,9 @@ def nearest(
     members = dict(_groups(tree.leaf_of(points), np.arange(len(points))))
     homes = tree.leaf_of(queries)
     for chunk in np.array_split(np.argsort(homes), len(queries) // _QUERY_CHUNK + 1):
-        asked, bounds, hits = queries[chunk], limits[chunk], []
-
-        def scan(asking: np.ndarray, leaves: np.ndarray) -> None:
-            for leaf, visitors in _groups(leaves, asking):
-                rows, columns, bounds[visitors] = _shortlist(points[members[leaf]], asked[visitors], bounds[visitors], k)
-                hits.append((visitors[rows], members[leaf][columns]))
-
-        scan(np.arange(len(chunk)), homes[chunk])
-        scan(*tree.other_leaves_within(asked, bounds * reach**2))
+        asked, bounds = queries[chunk], limits[chunk]
+        hits = _visit(points, members, asked, bounds, k, np.arange(len(chunk)), homes[chunk])
+        hits += _visit(points, members, asked, bounds, k, *tree.other_leaves_within(asked, bounds * reach**2))
 
         asking, found = map(np.concatenate, zip(*hits))
         distances = np.square(asked[asking] - points[found]).sum(axis=1)
@@ -117,6 +110,23 @@ def nearest(
         yield chunk, asking[kept], found[kept], distances[kept]
 
 
+def _visit(
+    points: np.ndarray,
+    members: dict[int, np.ndarray],
+    queries: np.ndarray,
+    bounds: np.ndarray,
+    k: int,
+    asking: np.ndarray,
+    leaves: np.ndarray,
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Shortlist the points of each leaf for the queries that ask there, tightening ``bounds`` in place."""
+    hits = []
+    for leaf, visitors in _groups(leaves, asking):
+        rows, columns, bounds[visitors] = _shortlist(points[members[leaf]], queries[visitors], bounds[visitors], k)
+        hits.append((visitors[rows], members[leaf][columns]))
+    return hits
+
+
 def _shortlist(points: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, point) pairs that may be among the k nearest, by one matrix product, and the tightened bounds."""
     points, queries = points - points[0], queries - points[0]

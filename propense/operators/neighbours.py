@@ -9,22 +9,21 @@ are never shuffled. A crowded cell is salted on both sides, which bounds every t
 """
 
 import math
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import named
 from propense.operators.joins import broadcast_if_small
 from propense.operators.kd_tree import KdTree, choose_cuts, nearest
+from propense.shipping import ship_with_tasks
 from propense.sources.workspace import checkpoint
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MIN_CELL_ROWS = 10_000
 MAX_CELL_ROWS = 200_000
@@ -44,7 +43,7 @@ _FAN_OUT = 1_000
 def nearest_neighbours(
     df: DataFrame, key: str, features: list[str], k: int, reach: float = 1.0, cell_rows: int | None = None
 ) -> DataFrame:
-    """(``key``, neighbour_rank, neighbour_id, distance): each row's ``k`` nearest other rows, or all if there are fewer.
+    """(``key``, neighbour_rank, neighbour_id, distance): each row's ``k`` nearest other rows, or all if fewer.
 
     Distance is Euclidean over the non-null ``features``, and ties go to the smaller ``key``, which must be unique. With
     ``reach`` below 1 the search skips regions beyond that share of its radius. It is then faster and approximate: the

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propense.operators.joins import join_groups
 from propense.sources.workspace import checkpoint
 
-_SLICE = ["_group", "_slice"]
 _ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
+_TIED_ROWS = Window.currentRow, Window.currentRow
 
 
 def running_totals(
@@ -25,23 +26,23 @@ def running_totals(
     those that tie with it, and ``w_total`` covers the group. With ``look_ahead``, which needs an order without ties,
     ``w_next`` is the next row's weight, or null in the last row. Null is a group like any other.
     """
+    # The slice boundaries come from a sample, so they are stored to be the same for everything that follows.
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
-    totals = {}
+    slice_count = sliced.rdd.getNumPartitions()
+
+    in_slice, totals = Window.partitionBy(*by, "_slice").orderBy(*order), {}
     for name in weights:
         through = F.sum(name).over(in_slice)
-        totals[f"{name}_before"] = through - F.sum(name).over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
+        totals[f"{name}_before"] = through - F.sum(name).over(in_slice.rangeBetween(*_TIED_ROWS))
         totals[f"{name}_through"] = through
         totals[f"{name}_total"] = F.sum(name).over(in_slice.rowsBetween(*_ALL_ROWS))
         if look_ahead:
             totals[f"{name}_next"] = F.lead(name).over(in_slice)
 
-    grouped = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    slice_count = sliced.rdd.getNumPartitions()
-    counted = grouped.repartitionById(max(slice_count, 1), "_slice").withColumns(totals)
+    counted = sliced.repartitionById(max(slice_count, 1), "_slice").withColumns(totals)
     # Adaptive execution leaves a small table in one slice, which has nothing to be offset by.
     if slice_count > 1:
-        counted = _across_slices(counted, grouped, order, weights, look_ahead)
+        counted = _across_slices(counted, sliced, by, order, weights, look_ahead)
     return counted.select(*df.columns, *totals)
 
 
@@ -52,10 +53,15 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: st
 
 
 def _across_slices(
-    counted: DataFrame, grouped: DataFrame, order: Sequence[str], weights: Sequence[str], look_ahead: bool
+    counted: DataFrame,
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    look_ahead: bool,
 ) -> DataFrame:
     """Turn totals within each slice into totals within its group."""
-    slices = Window.partitionBy("_group").orderBy("_slice")
+    slices = Window.partitionBy(*by).orderBy("_slice")
     subtotals, outside, corrected = [], {"_slices": F.count("*").over(slices.rowsBetween(*_ALL_ROWS))}, {}
     for name in weights:
         subtotals.append(F.sum(name).alias(name))
@@ -68,7 +74,7 @@ def _across_slices(
             subtotals.append(F.min_by(name, F.struct(*order) if len(order) > 1 else order[0]).alias(f"_{name}_first"))
             outside[f"_{name}_beyond"] = F.lead(f"_{name}_first").over(slices)
             corrected[f"{name}_next"] = F.coalesce(f"{name}_next", f"_{name}_beyond")
-    per_slice = grouped.groupBy(*_SLICE).agg(*subtotals).withColumns(outside).select(*_SLICE, *outside)
+    per_slice = sliced.groupBy(*by, "_slice").agg(*subtotals).withColumns(outside).select(*by, "_slice", *outside)
     # A slice can share only its first and its last group with another, so this has at most two rows per partition.
     divided = F.broadcast(per_slice.where(F.col("_slices") > 1))
-    return counted.join(divided, _SLICE, "left").withColumns(corrected)
+    return join_groups(counted, divided, [*by, "_slice"], "left").withColumns(corrected)

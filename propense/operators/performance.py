@@ -50,7 +50,9 @@ def pair_with_outcomes(log: DataFrame, outcomes: DataFrame, carry: Sequence[str
     return attach_outcomes(log, outcomes, carry).where(F.col("target").isNotNull())
 
 
-def with_degradation(df: DataFrame, baseline_f1: Column, current_f1: Column, max_drop: float = MAX_F1_DROP) -> DataFrame:
+def with_degradation(
+    df: DataFrame, baseline_f1: Column, current_f1: Column, max_drop: float = MAX_F1_DROP
+) -> DataFrame:
     """Add f1_drop, drop_percentage and degraded, which is false where either F1 is unknown."""
     drop = baseline_f1 - current_f1
     return df.withColumns(

@@ -126,7 +126,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
     )
 
 
-def approx_percentiles(df: DataFrame, columns: Sequence[str], percent_levels: Sequence[int] = (25, 50, 75)) -> DataFrame:
+def approx_percentiles(
+    df: DataFrame, columns: Sequence[str], percent_levels: Sequence[int] = (25, 50, 75)
+) -> DataFrame:
     """Values of each feature within 0.01% in rank of the given percentiles. Only fixed-size sketches are shuffled."""
     levels = [level / 100 for level in percent_levels]
     sketches = [

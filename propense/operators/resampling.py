@@ -39,8 +39,8 @@ def kept_examples(rebalanced: DataFrame, features: list[str]) -> DataFrame:
 class Resampler:
     """The rebalanced versions of one table with a unique ``key``, numeric ``features`` and a 0/1 ``target``.
 
-    The table is read several times, so pass one that is stored. The synthetic rows are made once and shared between the
-    samplers. Every draw is a hash of the seed and the draw's number, so results depend on neither row order nor retries.
+    The table is read several times, so pass one that is stored. The samplers share one set of synthetic rows.
+    Every draw is a hash of the seed and the draw's number, so results depend on neither row order nor retries.
     """
 
     def __init__(self, df: DataFrame, key: str, features: list[str], seed: int = SEED):

@@ -13,12 +13,14 @@ _POINTS = f"""(
         (sum(hits) OVER (PARTITION BY candidate_id))::BIGINT AS positives,
         (sum(misses) OVER (PARTITION BY candidate_id))::BIGINT AS negatives
     FROM (
-        SELECT candidate_id, probability AS threshold, count(*) FILTER (actual) AS hits, count(*) FILTER (NOT actual) AS misses
+        SELECT candidate_id, probability AS threshold,
+            count(*) FILTER (actual) AS hits, count(*) FILTER (NOT actual) AS misses
         FROM {_SCORES} GROUP BY ALL)
     {_DOWNWARD})"""
 
 CANDIDATE_METRICS = f"""
-    SELECT candidate_id, tp, fp, fn, tn, {METRICS}, roc_auc, coalesce(f1_score >= 0.3 AND roc_auc >= 0.7, false) AS accepted
+    SELECT candidate_id, tp, fp, fn, tn, {METRICS}, roc_auc,
+        coalesce(f1_score >= 0.3 AND roc_auc >= 0.7, false) AS accepted
     FROM {counts_and_roc_auc(_SCORES, "candidate_id")}
 """
 
@@ -34,7 +36,8 @@ BEST_COMBINATION = f"""
 CONFUSION_MATRIX = f"""
     SELECT * EXCLUDE (total), 100 * row_count / total AS percentage
     FROM (
-        SELECT candidate_id, unnest(['yes', 'no', 'yes', 'no']) AS actual, unnest(['yes', 'yes', 'no', 'no']) AS predicted,
+        SELECT candidate_id, unnest(['yes', 'no', 'yes', 'no']) AS actual,
+            unnest(['yes', 'yes', 'no', 'no']) AS predicted,
             unnest([tp, fp, fn, tn]) AS row_count, tp + fp + fn + tn AS total
         FROM {_COUNTS})
 """

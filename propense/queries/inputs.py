@@ -25,7 +25,7 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_rules(spark: SparkSession, data_dir: str) -> TableRules:
-    return TableRules.from_table(load(spark, data_dir, "column_rules"))
+    return TableRules.load(spark, table_path(data_dir, "column_rules"))
 
 
 def encoded_history(spark: SparkSession, data_dir: str) -> EncodedTable:

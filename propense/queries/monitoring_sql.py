@@ -51,8 +51,10 @@ WEEKLY_DISTANCES = f"""
 BRANCH_CATEGORY_TESTS = f"""
     WITH {_SIDES},
     counts AS (
-        SELECT branch_id, column_name, value, count(*) FILTER (side = 'baseline') AS a, count(*) FILTER (side = 'current') AS b
-        FROM {cells("sides", TEXT_FIELDS, "side", "branch_id")} WHERE branch_id IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+        SELECT branch_id, column_name, value,
+            count(*) FILTER (side = 'baseline') AS a, count(*) FILTER (side = 'current') AS b
+        FROM {cells("sides", TEXT_FIELDS, "side", "branch_id")}
+        WHERE branch_id IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
     sized AS (
         SELECT *, sum(a) OVER whole AS n, sum(b) OVER whole AS m
         FROM counts WINDOW whole AS (PARTITION BY branch_id, column_name) QUALIFY n > 0 AND m > 0),
@@ -102,7 +104,8 @@ PERFORMANCE_BY_TERRITORY = f"""
 
 PERFORMANCE_DEGRADATION = f"""
     SELECT run_id, report_date, tp + fp + fn + tn AS pairs, nullif(test_metrics.f1_score, 'NaN'::DOUBLE) AS baseline_f1,
-        {F1} AS current_f1, baseline_f1 - current_f1 AS f1_drop, 100 * f1_drop / nullif(baseline_f1, 0) AS drop_percentage,
+        {F1} AS current_f1, baseline_f1 - current_f1 AS f1_drop,
+            100 * f1_drop / nullif(baseline_f1, 0) AS drop_percentage,
         coalesce(f1_drop > 0.05::DOUBLE, false) AS degraded
     FROM (SELECT run_id, scored_at::DATE AS report_date, {CONFUSION_COUNTS} FROM {PAIRS} GROUP BY ALL)
     LEFT JOIN training_runs USING (run_id)

@@ -7,14 +7,16 @@ _ROLES = dict.fromkeys(CONTACTS.numeric, "numeric") | {CONTACTS.label: "target"}
 
 _FIELD_PROFILES = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {place} AS field_no, '{data_type}' AS data_type,
-        '{_ROLES.get(name, "categorical")}' AS column_role, count(*) - count({name}) AS null_count, count(*) AS row_count
+        '{_ROLES.get(name, "categorical")}' AS column_role,
+            count(*) - count({name}) AS null_count, count(*) AS row_count
     FROM recent_contacts"""
     for place, (name, data_type) in enumerate(CONTACTS.types.items(), 1)
 )
 
 TABLE_PROFILE = f"SELECT *, (sum(null_count) OVER ())::BIGINT AS total_nulls FROM ({_FIELD_PROFILES})"
 
-_NUMBERS = f"(SELECT branch_id, column_name AS feature, value FROM {cells('recent_contacts', CONTACTS.numeric, 'branch_id')})"
+_NUMBERS = f"""(
+    SELECT branch_id, column_name AS feature, value FROM {cells("recent_contacts", CONTACTS.numeric, "branch_id")})"""
 
 
 def _with_fences(group: str) -> str:
@@ -116,6 +118,7 @@ CHI_SQUARE = f"""
         SELECT feature, sum(greatest(gap - if(dof = 1, 0.5, 0), 0) ** 2 / expected) AS chi2, dof
         FROM table_cells GROUP BY ALL)
     SELECT *, p_value < 0.05 AS significant,
-        CASE WHEN p_value < 0.001 THEN '***' WHEN p_value < 0.01 THEN '**' WHEN p_value < 0.05 THEN '*' ELSE '' END AS stars
+        CASE WHEN p_value < 0.001 THEN '***' WHEN p_value < 0.01 THEN '**' WHEN p_value < 0.05 THEN '*'
+            ELSE '' END AS stars
     FROM (SELECT *, {chi_square_tail("chi2", "dof")} AS p_value FROM statistics)
 """

@@ -2,11 +2,14 @@
 
 PUSH_REPORT = """
     SELECT run_id, published,
-        if(published, 'v_' || strftime(finished_at, '%Y%m%d_%H%M%S') || printf('_f1_%.4f', f1), 'not_pushed') AS model_version,
-        published AND row_number() OVER (PARTITION BY published ORDER BY finished_at DESC, run_id DESC) = 1 AS is_latest,
+        if(published, 'v_' || strftime(finished_at, '%Y%m%d_%H%M%S') || printf('_f1_%.4f', f1),
+            'not_pushed') AS model_version,
+        published AND row_number() OVER (PARTITION BY published ORDER BY finished_at DESC, run_id DESC) = 1
+            AS is_latest,
         list_avg(folds) AS cv_f1_mean, list_stddev_pop(folds) AS cv_f1_std
     FROM (
         SELECT *, test_metrics.f1_score AS f1, [score FOR score IN cv_f1_scores IF NOT isnan(score)] AS folds,
-            coalesce(f1 >= 0.3 AND test_metrics.roc_auc >= 0.7 AND NOT isnan(f1 + test_metrics.roc_auc), false) AS published
+            coalesce(f1 >= 0.3 AND test_metrics.roc_auc >= 0.7
+                AND NOT isnan(f1 + test_metrics.roc_auc), false) AS published
         FROM training_runs)
 """

@@ -4,7 +4,8 @@ from propense.contacts import ADVICE
 from propense.queries.shared_sql import LATEST_OUTCOMES, PREDICTIONS
 
 _TIERED = f"""(
-    SELECT *, CASE WHEN probability >= 0.7 THEN 'High' WHEN probability >= 0.5 THEN 'Medium' ELSE 'Low' END AS confidence
+    SELECT *,
+        CASE WHEN probability >= 0.7 THEN 'High' WHEN probability >= 0.5 THEN 'Medium' ELSE 'Low' END AS confidence
     FROM {PREDICTIONS})"""
 
 CONFIDENCE_TIERS = f"""

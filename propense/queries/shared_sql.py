@@ -43,7 +43,8 @@ def counts_and_roc_auc(scores: str, group: str) -> str:
     """Confusion counts and ROC-AUC per group, the latter from the positives' mean ranks."""
     return f"""(
         SELECT {group}, {CONFUSION_COUNTS},
-            (sum(mean_rank) FILTER (actual) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
+            (sum(mean_rank) FILTER (actual) - (tp + fn) * (tp + fn + 1) / 2)
+                / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
         FROM (
             SELECT *, rank() OVER (PARTITION BY {group} ORDER BY probability)
                 + (count(*) OVER (PARTITION BY {group}, probability) - 1) / 2 AS mean_rank
@@ -63,7 +64,8 @@ LATEST_OUTCOMES = """(
 PAIRS = f"(SELECT * FROM {PREDICTIONS} JOIN {LATEST_OUTCOMES} USING (prediction_id))"
 
 VOCABULARY = f"""(
-    SELECT column_name, value AS category, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code
+    SELECT column_name, value AS category,
+        (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code
     FROM (SELECT DISTINCT * FROM {cells("contact_history", TEXT_FIELDS)}))"""
 
 _CODED_FEATURES = ", ".join(
@@ -79,7 +81,8 @@ RULED_CELLS = f"""(
     SELECT *, CASE
         WHEN value IS NULL THEN 'null'
         WHEN column_name IN {tuple(CONTACTS.numeric)}
-            THEN CASE WHEN try_cast(value AS BIGINT) < min_value OR try_cast(value AS BIGINT) > max_value THEN 'range' END
+            THEN CASE WHEN try_cast(value AS BIGINT) < min_value OR try_cast(value AS BIGINT) > max_value
+                THEN 'range' END
         WHEN NOT list_contains(allowed_values, value) THEN 'category' END AS fault
     FROM {cells("numbered", CONTACTS.fields, "row_no", "contact_id", "observed_at", "arrived_at", cast="::VARCHAR")}
     JOIN column_rules USING (column_name))"""

@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from propense.sources.documents import read_document
+from propense.sources.tables import read_table
+
 INTEGER, STRING, OTHER = "integer", "string", "other"
 
 # A rule describes a column, so a longer list than this is some other table passed by mistake.
@@ -29,6 +32,12 @@ class ColumnRule:
     max_value: int | None = None
     allowed_values: tuple[str, ...] | None = None
 
+    @classmethod
+    def from_entry(cls, entry: dict) -> "ColumnRule":
+        listed = entry.get("allowed_values")
+        allowed = None if listed is None else tuple(value for value in listed if value is not None)
+        return cls(entry["column_name"], entry["data_type"], entry.get("min_value"), entry.get("max_value"), allowed)
+
     def too_low(self, value: Column) -> Column:
         return F.lit(False) if self.min_value is None else value < self.min_value
 
@@ -54,17 +63,20 @@ class TableRules:
     max_rows: int = 50_000
 
     @classmethod
-    def from_table(cls, table: DataFrame, **row_limits: int) -> "TableRules":
-        """Load rules kept as rows of (column_name, field_no, data_type, min_value, max_value, allowed_values)."""
-        rows = table.orderBy("field_no", "column_name").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"A rule table may describe at most {MAX_RULES} columns")
-        columns = []
-        for row in rows:
-            listed = row.allowed_values
-            allowed = None if listed is None else tuple(value for value in listed if value is not None)
-            columns.append(ColumnRule(row.column_name, row.data_type, row.min_value, row.max_value, allowed))
-        return cls(tuple(columns), **row_limits)
+    def load(cls, spark: SparkSession, path: str) -> "TableRules":
+        """Read a Parquet table of (column_name, field_no, data_type, min_value, max_value, allowed_values).
+
+        A path that ends in ``.json`` is a document instead, which lists such entries in field order under ``columns``
+        and may set ``min_rows`` and ``max_rows``.
+        """
+        if path.endswith(".json"):
+            document = read_document(spark, path)
+        else:
+            rows = read_table(spark, path).orderBy("field_no", "column_name").take(MAX_RULES + 1)
+            if len(rows) > MAX_RULES:
+                raise ValueError(f"A rule table may describe at most {MAX_RULES} columns")
+            document = {"columns": [row.asDict() for row in rows]}
+        return cls(**document | {"columns": tuple(map(ColumnRule.from_entry, document["columns"]))})
 
     def for_columns(self, names: list[str]) -> list[ColumnRule]:
         """The rules of those named columns that have one, in the order of ``names``."""

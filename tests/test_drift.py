@@ -51,10 +51,8 @@ def test_category_tests_and_distances(spark):
         "one": ("aa", "a"),
         "no baseline": ("", "a"),
     }
-    counts = [
-        value_counts(table(spark, "g string, x string", *[(g, x) for g in samples for x in samples[g][side]]), ["x"], ["g"])
-        for side in (0, 1)
-    ]
+    sides = [[(group, x) for group, pair in samples.items() for x in pair[side]] for side in (0, 1)]
+    counts = [value_counts(table(spark, "g string, x string", *rows), ["x"], ["g"]) for rows in sides]
     found = {row.g: row for row in drift.compare_categories(*counts, ["g"]).collect()}
     assert {group: (row.categories, row.test_name, row.p_value) for group, row in found.items()} == {
         "lacks one": (3, "chi_square", pytest.approx(math.exp(-1))),

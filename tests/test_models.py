@@ -23,7 +23,8 @@ def splits(spark):
 
 
 def small(model_name: str) -> TrainingSpec:
-    return TrainingSpec(model_name, parameters={"n_estimators": 6} if "n_estimators" in MODEL_DEFAULTS[model_name] else {})
+    is_ensemble = "n_estimators" in MODEL_DEFAULTS[model_name]
+    return TrainingSpec(model_name, parameters={"n_estimators": 6} if is_ensemble else {})
 
 
 def scores_of(learner, train, test) -> list[tuple]:
@@ -50,7 +51,8 @@ def test_a_model_of_one_class_never_says_yes(splits):
 
 
 def test_spec_reads_text_parameters_and_rejects_what_it_does_not_know(spark, tmp_path):
-    spec = TrainingSpec("random_forest", "smote", {"max_depth": "None", "n_estimators": "7", "class_weight": "balanced"})
+    parameters = {"max_depth": "None", "n_estimators": "7", "class_weight": "balanced"}
+    spec = TrainingSpec("random_forest", "smote", parameters)
     spec.save(spark, str(tmp_path / "spec.json"), test_metrics={"f1_score": 0.5})
     assert TrainingSpec.load(spark, str(tmp_path / "spec.json")).learner() == Forest(7, 30, 2, 1, balanced=True)
     for unknown in (("oracle",), ("decision_tree", "random"), ("decision_tree", "smote", {"num_leaves": 3})):
@@ -128,5 +130,5 @@ def test_logistic_weights_reach_the_minimum_that_newtons_method_finds(spark, dat
         return np.logaddexp(0, -sign * (x @ weights)).sum() + (penalized * weights**2).sum() / 2
 
     found = modelling.logistic_weights(spark, data_dir).toPandas().set_index("term")
-    assert found.objective.tolist() == pytest.approx([objective(found.weight[terms].to_numpy())] * len(terms), rel=1e-12)
+    assert found.objective.to_numpy() == pytest.approx(objective(found.weight[terms].to_numpy()), rel=1e-12)
     assert found.objective.iloc[0] == pytest.approx(objective(best), rel=1e-9)

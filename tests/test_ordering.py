@@ -16,7 +16,8 @@ def any_slicing(request):
 
 def test_totals_with_ties_a_hot_group_and_a_null_group(spark, any_slicing):
     draw = random.Random(1)
-    rows = [(draw.choice(["hot", "hot", None, f"g{n % 40}"]), draw.randrange(60), draw.randrange(5)) for n in range(600)]
+    groups = [draw.choice(["hot", "hot", None, f"g{n % 40}"]) for n in range(600)]
+    rows = [(group, draw.randrange(60), draw.randrange(5)) for group in groups]
 
     def summed(group, includes) -> int:
         return sum(weight for other, value, weight in rows if other == group and includes(value))

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 
@@ -48,7 +49,7 @@ def test_daily_runs_resume_after_a_stop_and_serve_only_accepted_models(spark, pr
             patched.setattr(retraining, finished, None)
         assert daily.run(date(2025, 4, 1))["published"]
 
-    days = [(day["validation_status"], day["trained"], day["published"], day["serving_date"]) for day in daily.catch_up()]
+    days = list(map(itemgetter("validation_status", "trained", "published", "serving_date"), daily.catch_up()))
     served = date(2025, 4, 1)
     assert days == [("PASS", True, True, served), ("FAIL", False, False, served), ("PASS", True, False, served)]
     assert (project.registry.entries().count(), project.training_runs().count()) == (1, 2)

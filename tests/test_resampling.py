@@ -53,7 +53,8 @@ def test_neighbour_join_is_exact(spark, as_on_a_cluster, monkeypatch, limits):
 def test_fewer_rows_than_neighbours(spark, count):
     points = awkward_points(4)[:count]
     ids, rows = as_table(spark, points)
-    assert_rows(neighbours.nearest_neighbours(rows, "id", FEATURES, k=5), brute_force.nearest_neighbours(ids, points, 5))
+    found = neighbours.nearest_neighbours(rows, "id", FEATURES, k=5)
+    assert_rows(found, brute_force.nearest_neighbours(ids, points, 5))
 
 
 def test_tomek_removes_only_the_majority_member(spark):

@@ -11,7 +11,6 @@ from propense.sources.text import scan_text
 from propense.streaming import monitoring
 from propense.streaming.batches import StreamFolder, read_stream
 from propense.streaming.ingest import start_ingest
-from tests import brute_force
 from tests.helpers import CONTACT_SCHEMA, RULES, as_line, assert_rows, made_up_contacts, table
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -74,7 +73,8 @@ def test_late_contacts_update_their_dates_violations(feed):
     def start(folder):
         return monitoring.start_rule_violations(feed.stream("recent_contacts"), RULES, folder)
 
-    feed.add("recent_contacts", made_up_contacts(2, observed_at=at(MONDAY)) + made_up_contacts(1, observed_at=at(TUESDAY)))
+    feed.add("recent_contacts", made_up_contacts(2, observed_at=at(MONDAY)))
+    feed.add("recent_contacts", made_up_contacts(1, observed_at=at(TUESDAY)))
     assert feed.catch_up(start).where("status = 'FAIL'").isEmpty()
     feed.add("recent_contacts", made_up_contacts(1, observed_at=at(MONDAY), age=17))
     ages = feed.catch_up(start, after_a_stop=True).where("column_name = 'age'")
@@ -92,9 +92,9 @@ def test_a_dates_drift_is_tested_over_all_its_loads(spark, feed):
     feed.add("recent_contacts", usual + [contact | {"observed_at": at(TUESDAY)} for contact in usual])
     feed.catch_up(start)
     feed.add("recent_contacts", late)
-    days = feed.catch_up(start, after_a_stop=True).select("report_date", "row_count", "max_statistic", "drifted_columns")
-    statistic = brute_force.ks_test([1] * 60, [1] * 60 + [9] * 60)[2]
-    assert_rows(days, [(MONDAY, 120, statistic, "campaign,pdays,previous"), (TUESDAY, 60, 0.0, "")])
+    days = feed.catch_up(start, after_a_stop=True)
+    found = days.select("report_date", "row_count", "max_statistic", "drifted_columns")
+    assert_rows(found, [(MONDAY, 120, 0.5, "campaign,pdays,previous"), (TUESDAY, 60, 0.0, "")])
 
 
 def test_corrections_replace_outcomes_and_stale_reports_do_not(feed):

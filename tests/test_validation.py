@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from propense.operators import validation
 from propense.plans.validation import run_validation
 from propense.rules import ColumnRule, TableRules
-from propense.sources.documents import read_document
+from propense.sources.documents import read_document, write_document
 from propense.sources.tables import small_table
 from tests.helpers import CONTACT_SCHEMA, RULES, assert_rows, made_up_contacts, table
 
@@ -28,6 +28,12 @@ def statuses(report: dict) -> dict[str, tuple]:
     return {check["check_name"]: (check["status"], check["finding"]) for check in report["checks"]}
 
 
+def test_rules_can_be_a_json_document(spark, tmp_path):
+    entry = {"column_name": "kind", "data_type": "string", "allowed_values": ["a", None]}
+    write_document(spark, str(tmp_path / "rules.json"), {"columns": [entry], "min_rows": 5})
+    assert TableRules.load(spark, str(tmp_path / "rules.json")) == TableRules(ODD_RULES.columns[1:2], min_rows=5)
+
+
 def test_schema_check(odd):
     expected = [
         ("size.cm", "integer", "integer", 1, "FAIL"),
