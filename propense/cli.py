@@ -1,6 +1,7 @@
 """The command line: ``python -m propense <job> --project <folder> ...`` runs one job and prints its result as JSON.
 
-The exit status is 0 on success and 1 if a gate said no: validation failed, or no model was accepted.
+The exit status is 0 on success, 2 if an input is missing or unusable, and 3 if a gate said no: validation failed, or no
+model was accepted. Any other status is a crash, after which the job can be run again.
 """
 
 import argparse
@@ -22,7 +23,7 @@ from propense.plans.evaluation import evaluate_saved_model
 from propense.plans.experiment import run_experiment
 from propense.plans.ingest import run_ingest
 from propense.plans.monitoring import BASELINE_F1, run_monitoring
-from propense.plans.project import Project, RunFolder
+from propense.plans.project import Project, RunFolder, StaleStage
 from propense.plans.publishing import publish_trained_model
 from propense.plans.retraining import DailyRetraining, TrainingRun
 from propense.plans.scoring import run_batch_scoring
@@ -39,6 +40,8 @@ from propense.streaming.ingest import start_ingest
 from propense.streaming.monitoring import start_daily_drift, start_performance, start_rule_violations, start_tier_counts
 from propense.streaming.scoring import start_scoring
 
+BAD_INPUT, GATE_CLOSED = 2, 3
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "project": {"required": True, "help": "folder for the baseline, the registry, runs and reports"},
     "run": {"default": "current", "help": "name of the run whose stages hand files to each other"},
@@ -77,8 +80,10 @@ class Call:
     def run(self) -> RunFolder:
         return self.project.run(self.options.run)
 
-    def lines(self) -> DataFrame:
-        return (read_lines if self.options.lines_format == "text" else read_table)(self.spark, self.options.lines)
+    def lines(self, delivered_on: date | None = None) -> DataFrame:
+        if self.options.lines_format == "text":
+            return read_lines(self.spark, self.options.lines, delivered_on)
+        return read_table(self.spark, self.options.lines)
 
     def contacts(self, path: str) -> DataFrame:
         return read_table(self.spark, path, self.options.format, BOOKKEEPING | CONTACTS.types)
@@ -186,8 +191,8 @@ def train_and_publish(call: Call) -> dict:
 @job("lines", "lines_format", "rules", "spec", "strict", "date", passed=lambda days: days and days[-1]["published"])
 def daily(call: Call) -> list[dict]:
     """Take a date's deliveries from text to a published model, resuming where an earlier attempt stopped."""
-    options = call.options
-    runs = DailyRetraining(call.lines(), options.lines, call.rules(), call.spec(), call.project, strict=options.strict)
+    options, lines = call.options, call.lines(call.options.date)
+    runs = DailyRetraining(lines, options.lines, call.rules(), call.spec(), call.project, strict=options.strict)
     return [runs.run(options.date)] if options.date else runs.catch_up()
 
 
@@ -288,10 +293,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     chosen, call = JOBS[options.job], Call(build_session(f"propense {options.job}"), options)
     try:
         result = chosen.work(call)
-    except (FileNotFoundError, NothingPublished) as missing:
-        parser.exit(2, f"{parser.prog} {options.job}: {missing}\n")
+    except (FileNotFoundError, NothingPublished, StaleStage, ValueError) as problem:
+        parser.exit(BAD_INPUT, f"{parser.prog} {options.job}: {problem}\n")
     if isinstance(result, StreamJob):
         result.query.awaitTermination()
         result = {"folder": call.stream_folder().root}
     print(json.dumps(result, indent=2, default=str))
-    return 0 if chosen.passed(result) else 1
+    return 0 if chosen.passed(result) else GATE_CLOSED

@@ -11,6 +11,10 @@ from propense.sources.baseline import BaselineStore
 from propense.sources.documents import exists, read_document, write_document
 
 
+class StaleStage(RuntimeError):
+    """A stage's output is out of date, because an earlier stage of the same run has been repeated since."""
+
+
 @dataclass(frozen=True)
 class Project:
     """The folder of one model: its experiment, drift baseline and registry, and a folder and a record for each run."""
@@ -62,6 +66,7 @@ class RunFolder:
         self.model = f"{self.root}/model"
         self.record = f"{project.root}/training_runs/{name}"
         self.evaluation = f"{self.root}/evaluation"
+        self.decision = f"{self.evaluation}/decision.json"
         self.push_report = f"{self.root}/push_report"
         self.summary = f"{self.root}/summary.json"
 

@@ -1,5 +1,6 @@
 """Transformation: a validated table in, encoded training and test files and their vocabularies out."""
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,7 @@ def run_transformation(
         lambda: encoded.vocabulary.save(run.vocabulary),
     )
     report = {
+        "preparation_id": uuid.uuid4().hex,
         "sampler": spec.sampler,
         "feature_names": layout.features,
         "target_name": layout.label,

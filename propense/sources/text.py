@@ -1,17 +1,27 @@
 """Delivered text files as a table of numbered lines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from propense.functions.periods import day_of
 from propense.operators.joins import broadcast_if_small
 from propense.operators.ordering import running_totals
+from propense.sources.documents import exists
 from propense.sources.workspace import checkpoint
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line_id, file_name, line_no, delivered_at, line_text) for every line of the files at ``path``."""
-    return number_lines(scan_text(spark.read, path))
+def read_lines(spark: SparkSession, path: str, delivered_on: date | None = None) -> DataFrame:
+    """(line_id, file_name, line_no, delivered_at, line_text) for every line of the files at ``path``.
+
+    A file counts as delivered when it was last modified. With ``delivered_on``, files of other dates are not opened.
+    """
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No files at {path}")
+    scanned = scan_text(spark.read, path)
+    return number_lines(scanned.where(day_of("delivered_at") == delivered_on) if delivered_on else scanned)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

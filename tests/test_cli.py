@@ -54,7 +54,7 @@ def test_failed_validation_of_a_csv_table_sets_the_exit_status(run, tmp_path, da
     pd.DataFrame(made_up_contacts(10)).to_csv(tmp_path / "few.csv", index=False)
     options = {"table": tmp_path / "few.csv", "format": "csv", "rules": f"{data_dir}/column_rules.parquet"}
     status, summary = run("train-and-publish", key="contact_id", **options)
-    assert (status, summary["validation_status"], summary["input_rows"]) == (1, "FAIL", 10)
+    assert (status, summary["validation_status"], summary["input_rows"]) == (cli.GATE_CLOSED, "FAIL", 10)
     assert run("quarantine", **options)[1]["faulty_rows"] == 0
 
 

@@ -8,8 +8,13 @@ from propense.contacts import CONTACTS, STREAM_SCHEMAS
 from propense.models.spec import TrainingSpec
 from propense.plans import retraining
 from propense.plans.closed_loop import RetrainingLoop
+from propense.plans.evaluation import evaluate_saved_model
 from propense.plans.experiment import run_experiment
+from propense.plans.project import StaleStage
+from propense.plans.publishing import publish_trained_model
 from propense.plans.retraining import DailyRetraining, TrainingRun
+from propense.plans.training import run_training
+from propense.plans.transformation import run_transformation
 from propense.sources.documents import exists, read_document
 from propense.sources.tables import small_table
 from tests.helpers import CONTACT_SCHEMA, RULES, as_line, made_up_contacts, table, tuples
@@ -26,6 +31,20 @@ def test_validation_gates_training(spark, project):
     assert not exists(spark, project.registry.folder)
 
 
+def test_a_repeated_stage_makes_the_later_ones_stale(spark, project):
+    contacts, run = small_table(spark, made_up_contacts(120), CONTACT_SCHEMA), project.run("by-hand")
+    run_transformation(contacts, "contact_id", QUICK, run)
+    run_training(QUICK, run, folds=0)
+    assert evaluate_saved_model(run)["accepted"]
+
+    run_training(QUICK.with_parameters({"max_depth": 0}), run, folds=0)
+    with pytest.raises(StaleStage, match="evaluate it again"):
+        publish_trained_model(run)
+    run_transformation(contacts, "contact_id", QUICK, run)
+    with pytest.raises(StaleStage, match="train it again"):
+        evaluate_saved_model(run)
+
+
 def test_daily_runs_resume_after_a_stop_and_serve_only_accepted_models(spark, project, monkeypatch):
     deliveries = {1: made_up_contacts(150), 2: made_up_contacts(150, age=5), 3: made_up_contacts(150, y="no")}
     lines = [
@@ -35,10 +54,8 @@ def test_daily_runs_resume_after_a_stop_and_serve_only_accepted_models(spark, pr
     ]
     daily = DailyRetraining(table(spark, STREAM_SCHEMAS["contact_lines"], *lines), "deliveries", RULES, QUICK, project)
 
-    publish = retraining.publish_trained_model
-
     def publish_and_stop(run):
-        publish(run)
+        publish_trained_model(run)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):

@@ -150,7 +150,7 @@ def test_approx_roc_auc(spark, data_dir, database):
 
 def test_approx_quantiles(spark, data_dir, recent):
     estimates = tuples(profiling.approx_quantiles(spark, data_dir))
-    assert len(estimates) == 3 * len(CONTACTS.numeric)
+    assert len(estimates) == 3 * recent[CONTACTS.numeric].notna().any().sum()
     for feature, level, count, estimate in estimates:
         values = recent[feature].dropna()
         assert count == len(values) and (values == estimate).any()
