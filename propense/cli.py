@@ -145,7 +145,7 @@ def ingest(call: Call) -> dict:
 def validate(call: Call) -> dict:
     """Check a table against its rules and the baseline."""
     ignore = [*BOOKKEEPING, call.options.key]
-    return run_validation(call.table(), call.rules(), call.project.baseline, call.run.validation_report, ignore=ignore)
+    return run_validation(call.table(), call.rules(), call.project.baseline, call.run.validation, ignore=ignore)
 
 
 @job("run", "table", "format", "rules")

@@ -58,7 +58,7 @@ class RunFolder:
         self.root = f"{project.root}/runs/{name}"
         self.clean_table = f"{self.root}/ingest/clean"
         self.ingest_metadata = f"{self.root}/ingest/metadata.json"
-        self.validation_report = f"{self.root}/validation/report.json"
+        self.validation = f"{self.root}/validation"
         self.train_files = f"{self.root}/prepared/train"
         self.test_files = f"{self.root}/prepared/test"
         self.vocabulary = f"{self.root}/prepared/vocabulary"

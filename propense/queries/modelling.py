@@ -10,6 +10,7 @@ from propense.functions.classification import CONFUSION_CELLS, predicts_positive
 from propense.models import selection
 from propense.models.classifier import Classifier, arrange
 from propense.models.spec import TUNING_GRIDS, TrainingSpec
+from propense.operators.joins import spread
 from propense.operators.resampling import SMOTE
 from propense.operators.splitting import TEST, TRAIN
 from propense.plans import experiment
@@ -116,15 +117,15 @@ def _scored_by(model_name: str, spark: SparkSession, data_dir: str) -> DataFrame
     history = encoded_history(spark, data_dir).split()
     classifier = Classifier.fit(TrainingSpec(model_name).learner(), arrange(history.examples(TRAIN)))
     prediction = predicts_positive(F.col("probability")).cast("int").alias("prediction")
-    return classifier.score(history.rows).select("contact_id", "target", "split", "probability", prediction)
+    return classifier.score(spread(history.rows)).select("contact_id", "target", "split", "probability", prediction)
 
 
 def _cross_validated(spec: TrainingSpec, spark: SparkSession, data_dir: str) -> DataFrame:
     folds = selection.cross_validate(spec, encoded_history(spark, data_dir).examples())
-    spread = selection.f1_spread(folds)
+    summary = selection.f1_spread(folds)
     overall = {
-        "f1_mean": spread["cv_f1_mean"],
-        "f1_std": spread["cv_f1_std"],
+        "f1_mean": summary["cv_f1_mean"],
+        "f1_std": summary["cv_f1_std"],
         "total_rows": sum(fold[cell] for fold in folds for cell in CONFUSION_CELLS),
         "total_positives": sum(fold["tp"] + fold["fn"] for fold in folds),
     }

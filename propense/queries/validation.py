@@ -20,7 +20,7 @@ def validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "recent_contacts"),
         table_rules(spark, data_dir),
         load(spark, data_dir, "contact_history"),
-        f"{new_work_folder(spark, 'validation')}/report.json",
+        new_work_folder(spark, "validation"),
     )
     return small_table(spark, report["checks"], CHECK_SCHEMA)
 

@@ -26,6 +26,17 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregation merges them first. It passes a row
+    on in every batch that holds a copy, and the row is new if all copies so far bear the same batch time.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table partitioned by ``batch_id``."""
@@ -41,6 +52,19 @@ class BatchTable:
         """The rows of all batches, for a table that is appended to."""
         return self.spark.read.parquet(self.path)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the earlier batches, without what an interrupted attempt at this one left behind."""
+        return self.read().where(F.col("batch_id") < batch_id)
+
+    def add(self, changes: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+        """Upsert the keys of ``changes``, adding its other columns to their stored totals, and return the new rows."""
+        sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+        terms = changes.withColumn("is_changed", F.lit(True))
+        if batch_id > 0:
+            terms = terms.unionByName(latest_versions(self.before(batch_id), key), allowMissingColumns=True)
+        totals = terms.groupBy(*key).agg(*sums, F.max("is_changed").alias("is_changed"))
+        return self.write(totals.where("is_changed").drop("is_changed"), batch_id)
+
     def current(self, key: Sequence[str]) -> DataFrame:
         """The latest row for each key, for a table whose batches are upserts."""
         return latest_versions(self.read(), key)

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propense.contacts import CONTACTS
-from propense.functions.classification import (
-    CONFUSION_CELLS,
-    confidence_tier,
-    confusion_cells,
-    is_probability,
-    predicts_positive,
-)
+from propense.functions.classification import confidence_tier, confusion_cells, is_probability, predicts_positive
 from propense.functions.periods import day_of, hour_of
 from propense.layout import Layout
 from propense.operators.drift import drift_summary, ks_test
@@ -25,7 +19,7 @@ from propense.operators.validation import fails_if, violation_counts
 from propense.plans.monitoring import DAY, daily_counts
 from propense.rules import TableRules
 from propense.sources.workspace import checkpoint
-from propense.streaming.batches import StreamFolder, StreamJob, latest_versions
+from propense.streaming.batches import StreamFolder, StreamJob, first_arrivals, latest_versions
 
 
 def start_rule_violations(
@@ -77,7 +71,7 @@ def start_performance(log: DataFrame, outcomes: DataFrame, folder: StreamFolder)
     The state holds each prediction with its latest reports. A batch upserts the pairs that it changes, takes their
     earlier versions out of the counts and puts the new ones in, so no date is ever counted again from the start.
     """
-    pairs, metrics = folder.table("pairs"), folder.table("metrics")
+    pairs, counts, metrics = map(folder.table, ("pairs", "counts", "metrics"))
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         cells = confusion_cells(F.col("target"), F.col("probability"))
@@ -85,16 +79,11 @@ def start_performance(log: DataFrame, outcomes: DataFrame, folder: StreamFolder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = pairs.write(batch.sortWithinPartitions(*DAY), batch_id)
-        terms = contributions(changed, +1)
+        changes = contributions(changed, +1)
         if batch_id > 0:
-            earlier_pairs, earlier_metrics = (
-                _on_dates_of(changed, table.read().where(F.col("batch_id") < batch_id)) for table in (pairs, metrics)
-            )
-            replaced = latest_versions(earlier_pairs.join(changed, "prediction_id", "left_semi"), ["prediction_id"])
-            so_far = latest_versions(earlier_metrics, DAY).select(*terms.columns)
-            terms = so_far.unionByName(contributions(replaced, -1)).unionByName(terms)
-        counts = terms.groupBy(*DAY).agg(*[F.sum(cell).alias(cell) for cell in CONFUSION_CELLS])
-        metrics.write(with_metrics(counts), batch_id)
+            earlier = _on_dates_of(changed, pairs.before(batch_id)).join(changed, "prediction_id", "left_semi")
+            changes = changes.unionByName(contributions(latest_versions(earlier, ["prediction_id"]), -1))
+        metrics.write(with_metrics(counts.add(changes, DAY, batch_id)), batch_id)
 
     paired = pair_with_outcomes(log, outcomes, [day_of("scored_at").alias("report_date")])
     return folder.start(paired, update, lambda: metrics.current(DAY))
@@ -103,20 +92,22 @@ def start_performance(log: DataFrame, outcomes: DataFrame, folder: StreamFolder)
 def start_tier_counts(log: DataFrame, folder: StreamFolder) -> StreamJob:
     """Keep each hour's predictions by confidence tier and class. Copies of a prediction are ignored."""
     probability = F.when(is_probability(F.col("probability")), F.col("probability"))
-    tiers = {"high_count": "High", "medium_count": "Medium", "low_count": "Low"}
-    counts = (
-        log.select("prediction_id", hour_of("scored_at").alias("hour_start"), "probability")
-        .dropDuplicates(["prediction_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("predictions"),
-            F.count_if(probability.isNull()).alias("failed"),
-            *[F.count_if(confidence_tier(probability) == tier).alias(name) for name, tier in tiers.items()],
-            F.count_if(predicts_positive(probability)).alias("predicted_yes"),
-        )
-    )
+    counted = {
+        "predictions": F.lit(True),
+        "failed": probability.isNull(),
+        "high_count": confidence_tier(probability) == "High",
+        "medium_count": confidence_tier(probability) == "Medium",
+        "low_count": confidence_tier(probability) == "Low",
+        "predicted_yes": predicts_positive(probability),
+    }
     table = folder.table("tier_counts")
-    return folder.start(counts, table.write, lambda: table.current(["hour_start"]))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        ones = [F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()]
+        table.add(batch.select(hour_of("scored_at").alias("hour_start"), *ones), ["hour_start"], batch_id)
+
+    predictions = first_arrivals(log.select("prediction_id", "scored_at", "probability"))
+    return folder.start(predictions, update, lambda: table.current(["hour_start"]))
 
 
 def _on_dates_of(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -73,14 +73,14 @@ def test_row_count_limits_are_inclusive(spark):
 
 
 def test_first_table_becomes_the_baseline_and_every_check_runs_on_the_next(spark, project):
-    path = project.run("check").validation_report
+    path = project.run("check").validation
     first = small_table(spark, made_up_contacts(200), CONTACT_SCHEMA)
     assert statuses(run_validation(first, RULES, project.baseline, path))["overall"] == ("PASS", 0)
 
     changed = small_table(spark, made_up_contacts(50, age=17, y="YES"), CONTACT_SCHEMA)
     broken = changed.drop("pdays").withColumns({"note": F.lit(""), "campaign": F.lit("one")})
     run_validation(broken, RULES, project.baseline, path)
-    assert statuses(read_document(spark, path)) == {
+    assert statuses(read_document(spark, f"{path}/report.json")) == {
         "columns": ("FAIL", 2),
         "types": ("FAIL", 1),
         "ranges": ("FAIL", 1),
@@ -89,4 +89,5 @@ def test_first_table_becomes_the_baseline_and_every_check_runs_on_the_next(spark
         "drift": ("WARNING", 1),
         "overall": ("FAIL", 6),
     }
+    assert_rows(spark.read.parquet(f"{path}/invalid_values"), [("y", "YES", 50, 1)])
     assert statuses(run_validation(first.limit(0), RULES, project.baseline, path))["overall"] == ("FAIL", 1)
