@@ -51,7 +51,7 @@ class Classifier:
     @classmethod
     def load(cls, path: str) -> "Classifier":
         assembler, model = PipelineModel.load(path).stages
-        return cls(assembler.getInputCols(), model)
+        return cls([name.strip("`") for name in assembler.getInputCols()], model)
 
     def save(self, path: str) -> None:
         """Save as a plain MLlib ``PipelineModel``, replacing an earlier one."""
@@ -85,4 +85,4 @@ class Classifier:
 
 
 def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features")
+    return VectorAssembler(inputCols=[f"`{name}`" for name in features], outputCol="features")

@@ -77,10 +77,13 @@ def _search(rows: DataFrame, k: int, reach: float, cell_rows: int | None) -> Dat
 
     # One more than k, because a row also finds itself.
     search = _CellSearch(placed, k + 1, reach, _CROWDING * cell_rows, tasks=row_count // cell_rows + 1)
-    at_home = checkpoint(search.run(placed.withColumn("limit", F.lit(math.inf)), onward=cells))
-    abroad = search.run(at_home.select("id", "point", "limit", F.explode("visits").alias("cell")))
+    found = search.run(placed.withColumn("limit", F.lit(math.inf)), onward=cells)
+    if row_count > cell_rows:
+        at_home = checkpoint(found)
+        visits = at_home.select("id", "point", "limit", F.explode("visits").alias("cell"))
+        found = at_home.unionByName(search.run(visits))
 
-    answers = at_home.unionByName(abroad).select("id", F.inline("neighbours")).where("id <> neighbour_id")
+    answers = found.select("id", F.inline("neighbours")).where("id <> neighbour_id")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("squared_distance", "neighbour_id"))
     ranked = answers.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
     return ranked.select("id", "neighbour_rank", "neighbour_id", F.sqrt("squared_distance").alias("distance"))

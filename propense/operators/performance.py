@@ -45,9 +45,11 @@ def attach_outcomes(
     return merged.where(F.col("probability").isNotNull()).select(*predictions.columns, target.alias("target"))
 
 
-def pair_with_outcomes(log: DataFrame, outcomes: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
+def pair_with_outcomes(
+    log: DataFrame, outcomes: DataFrame, carry: Sequence[str | Column] = (), positive: str = "yes", negative: str = "no"
+) -> DataFrame:
     """The predictions of :func:`attach_outcomes` that have an outcome."""
-    return attach_outcomes(log, outcomes, carry).where(F.col("target").isNotNull())
+    return attach_outcomes(log, outcomes, carry, positive, negative).where(F.col("target").isNotNull())
 
 
 def with_degradation(

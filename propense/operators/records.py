@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import count_true, present
-from propense.rules import INTEGER, ColumnRule
+from propense.rules import INTEGER, NUMBER, STRING, ColumnRule
 
 MALFORMED = "malformed"
 
@@ -47,7 +47,7 @@ def parse_records(
     values = {"names": F.when(count_true(text.isNull() for text in texts) > 0, F.json_object_keys(record))}
     fields, faults = [], []
     for number, (rule, text) in enumerate(zip(rules, texts)):
-        values[f"value_{number}"] = _whole_number(text) if rule.data_type == INTEGER else _string(text)
+        values[f"value_{number}"] = _DECODERS[rule.data_type](text)
         value = F.col(f"value_{number}")
         fields.append(F.when(~rule.out_of_range(value), value).alias(rule.name))
         faults.append(
@@ -101,3 +101,11 @@ def _whole_number(text: Column) -> Column:
     from_string = F.regexp_extract(F.substr(text, F.lit(2)), _WHOLE_NUMBER_TEXT, 1).try_cast("bigint")
     from_fraction = F.when(text.try_cast("double") % 1 == 0, text.try_cast("decimal(38,0)").try_cast("bigint"))
     return F.when(text.startswith(_MARK), from_string).otherwise(F.coalesce(text.try_cast("bigint"), from_fraction))
+
+
+def _finite_number(text: Column) -> Column:
+    number = F.coalesce(_string(text), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+_DECODERS = {INTEGER: _whole_number, NUMBER: _finite_number, STRING: _string}

@@ -44,7 +44,8 @@ class Resampler:
     """
 
     def __init__(self, df: DataFrame, key: str, features: list[str], seed: int = SEED):
-        self._rows, self._key, self._features, self._seed = df.select(key, *features, "target"), key, features, seed
+        self._rows = df.select(key, *map(named, features), "target")
+        self._key, self._features, self._seed = key, features, seed
         self.class_sizes = {0: 0, 1: 0} | dict(df.groupBy("target").count().collect())
         self.minority = 1 if self.class_sizes[1] <= self.class_sizes[0] else 0
 

@@ -52,7 +52,7 @@ class RetrainingLoop:
     def run(self, baseline: DataFrame) -> DataFrame:
         """Write and return the journal. A day's ``action`` is none, resting, invalid_data, rejected or published."""
         counts = checkpoint(daily_counts(self.contacts, self.layout))
-        performance = checkpoint(daily_performance(self.log, self.outcomes))
+        performance = checkpoint(daily_performance(self.log, self.outcomes, self.layout))
 
         def decide(against: DataFrame, after: date | None) -> list[dict]:
             is_open = F.lit(True) if after is None else F.col("report_date") > after

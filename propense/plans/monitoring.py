@@ -26,9 +26,14 @@ def daily_counts(contacts: DataFrame, layout: Layout = CONTACTS) -> DataFrame:
     return value_counts(contacts.withColumn("report_date", day_of("observed_at")), features, DAY)
 
 
-def daily_performance(log: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Confusion counts and metrics of each day's predictions, as far as their outcomes are known."""
-    return binary_metrics(pair_with_outcomes(log, outcomes, [day_of("scored_at").alias("report_date")]), DAY)
+def dated_pairs(log: DataFrame, outcomes: DataFrame, layout: Layout = CONTACTS) -> DataFrame:
+    """Each prediction whose outcome is known, with the date on which it was scored."""
+    reports, date = outcomes.withColumnRenamed(layout.label, "y"), day_of("scored_at").alias("report_date")
+    return pair_with_outcomes(log, reports, [date], layout.positive, layout.negative)
+
+
+def daily_performance(log: DataFrame, outcomes: DataFrame, layout: Layout = CONTACTS) -> DataFrame:
+    return binary_metrics(dated_pairs(log, outcomes, layout), DAY)
 
 
 def retraining_decisions(tests: DataFrame, performance: DataFrame, feature_count: int, baseline_f1: float) -> DataFrame:
@@ -58,7 +63,7 @@ def run_monitoring(
     tests, performance = run_concurrently(
         log.sparkSession,
         lambda: checkpoint(ks_test(value_counts(baseline, layout.numeric), daily_counts(contacts, layout), DAY)),
-        lambda: checkpoint(logged_days.join(daily_performance(log, outcomes), DAY, "left")),
+        lambda: checkpoint(logged_days.join(daily_performance(log, outcomes, layout), DAY, "left")),
     )
     decisions = checkpoint(retraining_decisions(tests, performance, len(layout.numeric), baseline_f1))
 

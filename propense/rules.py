@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 from propense.sources.documents import read_document
 from propense.sources.tables import read_table
 
-INTEGER, STRING, OTHER = "integer", "string", "other"
+INTEGER, NUMBER, STRING, OTHER = "integer", "number", "string", "other"
 
 # A rule describes a column, so a longer list than this is some other table passed by mistake.
 MAX_RULES = 10_000
@@ -24,7 +24,10 @@ def rule_type(data_type: DataType) -> str:
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """A required column that holds no null. Bounds are inclusive, and ``None`` sets no limit."""
+    """A required column that holds no null. Bounds are inclusive, and ``None`` sets no limit.
+
+    ``data_type`` is ``integer``, ``string``, or ``number`` for any numeric type.
+    """
 
     name: str
     data_type: str
@@ -38,6 +41,11 @@ class ColumnRule:
         allowed = None if listed is None else tuple(value for value in listed if value is not None)
         return cls(entry["column_name"], entry["data_type"], entry.get("min_value"), entry.get("max_value"), allowed)
 
+    def accepts(self, data_type: DataType) -> bool:
+        if self.data_type == NUMBER:
+            return isinstance(data_type, NumericType)
+        return self.data_type == rule_type(data_type)
+
     def too_low(self, value: Column) -> Column:
         return F.lit(False) if self.min_value is None else value < self.min_value
 

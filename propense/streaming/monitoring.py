@@ -14,9 +14,8 @@ from propense.layout import Layout
 from propense.operators.drift import drift_summary, ks_test
 from propense.operators.evaluation import with_metrics
 from propense.operators.frequencies import value_counts
-from propense.operators.performance import pair_with_outcomes
 from propense.operators.validation import fails_if, violation_counts
-from propense.plans.monitoring import DAY, daily_counts
+from propense.plans.monitoring import DAY, daily_counts, dated_pairs
 from propense.rules import TableRules
 from propense.sources.workspace import checkpoint
 from propense.streaming.batches import StreamFolder, StreamJob, first_arrivals, latest_versions
@@ -65,7 +64,9 @@ def start_daily_drift(
     return folder.start(contacts.select("observed_at", *layout.numeric), update, lambda: summaries.current(DAY))
 
 
-def start_performance(log: DataFrame, outcomes: DataFrame, folder: StreamFolder) -> StreamJob:
+def start_performance(
+    log: DataFrame, outcomes: DataFrame, folder: StreamFolder, layout: Layout = CONTACTS
+) -> StreamJob:
     """Keep each date's confusion counts and metrics as predictions, outcomes and corrections arrive in any order.
 
     The state holds each prediction with its latest reports. A batch upserts the pairs that it changes, takes their
@@ -85,8 +86,7 @@ def start_performance(log: DataFrame, outcomes: DataFrame, folder: StreamFolder)
             changes = changes.unionByName(contributions(latest_versions(earlier, ["prediction_id"]), -1))
         metrics.write(with_metrics(counts.add(changes, DAY, batch_id)), batch_id)
 
-    paired = pair_with_outcomes(log, outcomes, [day_of("scored_at").alias("report_date")])
-    return folder.start(paired, update, lambda: metrics.current(DAY))
+    return folder.start(dated_pairs(log, outcomes, layout), update, lambda: metrics.current(DAY))
 
 
 def start_tier_counts(log: DataFrame, folder: StreamFolder) -> StreamJob:

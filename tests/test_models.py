@@ -44,6 +44,13 @@ def test_every_model_passes_the_gate_and_scores_the_same_when_reloaded(model_nam
         assert sum(entry["importance"] for entry in ranking) == pytest.approx(1)
 
 
+def test_a_model_of_noise_is_rejected(spark):
+    noise = small_table(spark, made_up_contacts(800, learnable=False), CONTACT_SCHEMA)
+    encoded = EncodedTable.of(noise, "contact_id").split()
+    classifier = Classifier.fit(small("decision_tree").learner(), arrange(encoded.examples("train")))
+    assert not selection.measure(classifier, encoded.examples("test"))["accepted"]
+
+
 def test_a_model_of_one_class_never_says_yes(splits):
     train, test = splits
     classifier = Classifier.fit(small("random_forest").learner(), train.where("target = 0"))

@@ -39,6 +39,15 @@ def test_search_within_a_block_is_exact(count, k, seed):
             assert found[asking == place].tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("dimensions", [1, 3, 8, 16])
+def test_shorter_reach_finds_nearly_all_neighbours_in_any_dimension(dimensions):
+    points = np.random.default_rng(2).normal(size=(5_000, dimensions))
+    exact = np.full(len(points), np.inf)
+    list(kd_tree.nearest(points, points, exact, 6, reach=1.0))
+    ((chunk, asking, _, distances),) = kd_tree.nearest(points, points, np.full_like(exact, np.inf), 6, reach=0.6)
+    assert (distances <= exact[chunk[asking]]).mean() > 0.97
+
+
 @pytest.mark.parametrize("limits", [{"_FAN_OUT": 4}, {"MAX_CELLS": 2}], ids=["cut in passes", "salted cells"])
 def test_neighbour_join_is_exact(spark, as_on_a_cluster, monkeypatch, limits):
     for name, value in limits.items():
