@@ -35,7 +35,7 @@ from propense.session import build_session
 from propense.sources.documents import read_document
 from propense.sources.tables import as_dicts, read_table
 from propense.sources.text import read_lines, scan_text
-from propense.streaming.batches import StreamFolder, StreamJob, read_stream
+from propense.streaming.batches import StreamFolder, StreamJob, read_stream, stream_reader
 from propense.streaming.ingest import start_ingest
 from propense.streaming.monitoring import start_daily_drift, start_performance, start_rule_violations, start_tier_counts
 from propense.streaming.scoring import start_scoring
@@ -61,6 +61,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "predictions": {"required": True, "help": "Parquet log of predictions"},
     "outcomes": {"required": True, "help": "Parquet table of reported outcomes"},
     "baseline_f1": {"type": float, "default": BASELINE_F1, "help": "the F1 that the served model should keep"},
+    "files_per_batch": {"type": int, "help": "the most new files that one batch takes; by default all"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'; by default stop when caught up"},
 }
 
@@ -105,7 +106,7 @@ class Call:
         return TrainingSpec.load(self.spark, self.options.spec) if self.options.spec else self.project.spec()
 
     def stream(self, path: str, kind: str) -> DataFrame:
-        return read_stream(self.spark, path, STREAM_SCHEMAS[kind])
+        return read_stream(self.spark, path, STREAM_SCHEMAS[kind], self.options.files_per_batch)
 
     def stream_folder(self) -> StreamFolder:
         return StreamFolder(self.spark, f"{self.project.root}/{self.options.job}", self.options.interval)
@@ -132,6 +133,7 @@ def job(*options: str, passed: Callable[[Any], bool] = lambda result: True) -> C
 
 
 _TABLE = "run", "table", "format", "key"
+_STREAM = "files_per_batch", "interval"
 _PRODUCTION = "contacts", "baseline", "format", "predictions", "outcomes", "baseline_f1"
 
 
@@ -233,43 +235,44 @@ def retrain_on_drift(call: Call) -> list[dict]:
     return as_dicts(loop.run(call.baseline()).orderBy("report_date"))
 
 
-@job("lines", "lines_format", "interval")
+@job("lines", "lines_format", *_STREAM)
 def stream_ingest(call: Call) -> StreamJob:
     """Clean delivered files as they arrive."""
     if call.options.lines_format == "text":
-        return start_ingest(scan_text(call.spark.readStream, call.options.lines), call.stream_folder())
+        reader = stream_reader(call.spark, call.options.files_per_batch)
+        return start_ingest(scan_text(reader, call.options.lines), call.stream_folder())
     return start_ingest(call.stream(call.options.lines, "contact_lines"), call.stream_folder())
 
 
-@job("requests", "interval")
+@job("requests", *_STREAM)
 def stream_score(call: Call) -> StreamJob:
     """Score requests as they arrive."""
     requests = call.stream(call.options.requests, "score_requests")
     return start_scoring(requests, call.project.registry, call.stream_folder())
 
 
-@job("contacts", "rules", "interval")
+@job("contacts", "rules", *_STREAM)
 def stream_violations(call: Call) -> StreamJob:
     """Keep rule violations per day and column current."""
     contacts = call.stream(call.options.contacts, "recent_contacts")
     return start_rule_violations(contacts, call.rules(), call.stream_folder())
 
 
-@job("contacts", "baseline", "format", "interval")
+@job("contacts", "baseline", "format", *_STREAM)
 def stream_drift(call: Call) -> StreamJob:
     """Keep each day's drift summary current."""
     contacts = call.stream(call.options.contacts, "recent_contacts")
     return start_daily_drift(contacts, call.baseline(), call.stream_folder())
 
 
-@job("predictions", "outcomes", "interval")
+@job("predictions", "outcomes", *_STREAM)
 def stream_performance(call: Call) -> StreamJob:
     """Keep each day's model metrics current."""
     log = call.stream(call.options.predictions, "prediction_log")
     return start_performance(log, call.stream(call.options.outcomes, "outcomes"), call.stream_folder())
 
 
-@job("predictions", "interval")
+@job("predictions", *_STREAM)
 def stream_tiers(call: Call) -> StreamJob:
     """Keep each hour's counts of confidence tiers current."""
     return start_tier_counts(call.stream(call.options.predictions, "prediction_log"), call.stream_folder())

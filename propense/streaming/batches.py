@@ -9,21 +9,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from propense.sources.documents import is_file
 from propense.sources.tables import write_table
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving in a folder, or a single Parquet file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A stream's source must be a folder or a pattern, so the file is named by a pattern that matches only itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
