@@ -1,17 +1,20 @@
 """Each job is fed in loads, stopped before a batch is committed, and started again on the same folder."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from propense.contacts import STREAM_SCHEMAS
+from propense.queries.scoring import registry_with_first_model
 from propense.sources.tables import small_table
 from propense.sources.text import scan_text
 from propense.streaming import monitoring
 from propense.streaming.batches import StreamFolder, read_stream
 from propense.streaming.ingest import start_ingest
-from tests.helpers import CONTACT_SCHEMA, RULES, as_line, assert_rows, made_up_contacts, table
+from propense.streaming.scoring import start_scoring
+from tests.helpers import CONTACT_SCHEMA, CUSTOMER, RULES, as_line, assert_rows, made_up_contacts, table
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -69,6 +72,19 @@ def test_text_files_are_ingested_once(spark, feed, tmp_path):
     assert clean.select("line_id").distinct().count() == 5
 
 
+def test_each_record_is_answered_once(spark, feed, data_dir):
+    registry = registry_with_first_model(spark, data_dir)
+
+    def start(folder):
+        return start_scoring(feed.stream("score_requests"), registry, folder)
+
+    feed.add("score_requests", [{"request_id": 1, "payload": json.dumps([CUSTOMER, {}])}])
+    feed.catch_up(start)
+    feed.add("score_requests", [{"request_id": 2, "payload": json.dumps(CUSTOMER)}, {"request_id": 3}])
+    answers = feed.catch_up(start, after_a_stop=True).select("request_id", "record_no", "status")
+    assert_rows(answers, [(1, 1, "scored"), (1, 2, "invalid"), (2, 1, "scored"), (3, 1, "invalid")])
+
+
 def test_late_contacts_update_their_dates_violations(feed):
     def start(folder):
         return monitoring.start_rule_violations(feed.stream("recent_contacts"), RULES, folder)
