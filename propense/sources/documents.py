@@ -17,6 +17,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, so that it means the same to other libraries as it does to Spark."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

@@ -31,3 +31,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table: compressed, and read back one column at a time."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
