@@ -4,18 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.llm.byte_bpe import ByteBpe
+from propense.llm.decontamination import contamination_report, find_leaks
+from propense.llm.jaccard import JaccardJoin
 from propense.llm.language import fit_language_model
 from propense.llm.lm_scoring import score_documents
 from propense.llm.quality import fit_quality_model
 from propense.llm.segments import tokenizer_file
+from propense.llm.sharding import assign_shards, links_within_groups
+from propense.llm.texts import whole_text
 from propense.llm.token_store import TokenStore
 from propense.operators.joins import spread
 from propense.sources.tables import read_table
-from propense.sources.workspace import new_work_folder
+from propense.sources.workspace import new_work_folder, store
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+SHARDS = 24
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +73,25 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "tokens")
     store = TokenStore.write(load(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER_FILE), END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of partners, where sets of four-word shingles link from a similarity of 0.85."""
+    return JaccardJoin(load(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).documents()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, word for word or with other numbers, names and units."""
+    leaks = find_leaks(documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+    return contamination_report(load(spark, data_dir, "documents"), leaks)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 24 shards whose row counts are at most one apart, with equal texts kept together."""
+    text = whole_text("text")
+    size, checksum = (F.octet_length(text).cast("bigint") + 8).alias("size"), F.crc32(text).alias("text_crc32")
+    docs = load(spark, data_dir, "documents").select("doc_id", size, checksum, F.sha2(text, 256).alias("digest"))
+    docs = store(docs, "digests")
+    placed = docs.join(assign_shards(docs, links_within_groups(docs, "digest"), SHARDS), "doc_id")
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
