@@ -135,9 +135,10 @@ def _windows(templates: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    # A copy that lost its capitals has no names, so each item is also indexed in lower case.
-    wordings = F.explode(F.array(whole_text("text"), F.lower(whole_text("text")))).alias("text")
-    items = _templates(benchmark.select("item_id", wordings).distinct().withColumn("wording", _text_hash()))
+    # A copy that lost its capitals has no names, so each item is also indexed in lower case, for verbatim matches.
+    wordings = F.posexplode(F.array(whole_text("text"), F.lower(whole_text("text")))).alias("is_lowered", "text")
+    items = benchmark.select("item_id", wordings).groupBy("item_id", "text").agg(F.min("is_lowered").alias("lowered"))
+    items = _templates(items.withColumn("wording", _text_hash()))
     items = items.withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
     tokens = F.slice("tokens", "start", "width")
     kinds = F.transform(tokens, _kind)
@@ -150,7 +151,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
         F.col("start").alias("item_start"),
         kinds.alias("kinds"),
         F.transform(tokens, lambda token: F.lower(token)).alias("values"),
-        (2 * F.size(F.filter(kinds, _is_slot)) <= F.col("width")).alias("is_specific"),
+        ((F.col("lowered") == 0) & (2 * F.size(F.filter(kinds, _is_slot)) <= F.col("width"))).alias("is_specific"),
     )
 
 
