@@ -2,7 +2,8 @@
 
 ``from_json`` hands over any JSON value as text, which loses the difference between ``5`` and ``"5"``, and the variant
 type rejects objects that repeat a name. So every string of a payload gets a one-character mark before it is parsed.
-A value is then a JSON string exactly if its text starts with the mark.
+A value is then a JSON string exactly if its text starts with the mark. A field's fraction, which the parser would round
+to a double, is passed through it as a string with another mark.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,9 @@ MALFORMED = "malformed"
 
 _MARK = "~"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+_FRACTION_MARK = "#"
+_FRACTION = r"-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_FRACTION = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 _WHITE_SPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHOLE_NUMBER_TEXT = r"\A\s*+([+-]?+\d++)(?:\.0++)?+\s*+\z"
@@ -72,8 +76,9 @@ def _split_payloads(requests: DataFrame, keep: Sequence[str], payload: str) -> D
         .otherwise(F.array(F.lit(None)))
     )
     trimmed = F.btrim(payload, F.lit(_WHITE_SPACE))
+    strings_marked = F.regexp_replace(trimmed, f'"{_STRING_BODY}', f'"{_MARK}$1')
     exploded = (
-        requests.withColumn("marked", F.regexp_replace(trimmed, f'"{_STRING_BODY}', f'"{_MARK}$1'))
+        requests.withColumn("marked", F.regexp_replace(strings_marked, _UP_TO_FRACTION, f'$1"{_FRACTION_MARK}$2"'))
         .withColumn("is_array", marked.startswith("[") & marked.endswith("]"))
         .withColumn("items", F.from_json(closed, "array<string>", _STRICT_JSON))
         .withColumn("whole_text", F.when(is_array & is_valid, None).otherwise(F.col(payload)))
@@ -90,7 +95,8 @@ def _split_payloads(requests: DataFrame, keep: Sequence[str], payload: str) -> D
 def _unmarked(text: Column) -> Column:
     """A marked JSON value as ordinary JSON."""
     quoted = F.btrim(F.to_json(F.array(_string(text))), F.lit("[]"))
-    return F.when(text.startswith(_MARK), quoted).otherwise(F.regexp_replace(text, f'"{_MARK}{_STRING_BODY}', '"$1'))
+    bare = F.regexp_replace(text, f'(?<=:)"{_FRACTION_MARK}({_FRACTION})"', "$1")
+    return F.when(text.startswith(_MARK), quoted).otherwise(F.regexp_replace(bare, f'"{_MARK}{_STRING_BODY}', '"$1'))
 
 
 def _string(text: Column) -> Column:
@@ -99,12 +105,21 @@ def _string(text: Column) -> Column:
 
 def _whole_number(text: Column) -> Column:
     from_string = F.regexp_extract(F.substr(text, F.lit(2)), _WHOLE_NUMBER_TEXT, 1).try_cast("bigint")
-    from_fraction = F.when(text.try_cast("double") % 1 == 0, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    from_fraction = F.when(text.startswith(_FRACTION_MARK), _if_whole(F.substr(text, F.lit(2))))
     return F.when(text.startswith(_MARK), from_string).otherwise(F.coalesce(text.try_cast("bigint"), from_fraction))
 
 
+def _if_whole(number: Column) -> Column:
+    """A JSON number's value if only zeros follow its decimal point, judged by its digits and so without rounding."""
+    significant = F.length(F.rtrim(F.regexp_replace(number, r"[-.]|[eE].*", ""), F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double"), F.lit(0))
+    is_whole = significant <= F.length(F.regexp_extract(number, r"\d+", 0)) + exponent
+    fits = F.abs(number.try_cast("double")) < 1e19
+    return F.when(significant == 0, 0).when(is_whole & fits, number.try_cast("decimal(38,0)").try_cast("bigint"))
+
+
 def _finite_number(text: Column) -> Column:
-    number = F.coalesce(_string(text), text).try_cast("double")
+    number = F.coalesce(_string(text), F.ltrim(text, F.lit(_FRACTION_MARK))).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

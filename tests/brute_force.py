@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -78,7 +79,7 @@ def parse_payload(payload: str | None) -> list[tuple]:
         raise ValueError(constant)
 
     try:
-        document = json.loads(payload, parse_constant=refuse)
+        document = json.loads(payload, parse_constant=refuse, parse_float=Decimal)
     except (TypeError, ValueError):
         document = None
     records = document if isinstance(document, list) else [document]
@@ -105,6 +106,6 @@ def _parse_record(record) -> tuple:
 def _whole_number(raw) -> int | None:
     if isinstance(raw, str) and re.fullmatch(r"\s*[+-]?\d+(\.0+)?\s*", raw, re.ASCII):
         raw = int(raw.split(".")[0])
-    if isinstance(raw, float) and raw.is_integer():
+    if isinstance(raw, Decimal) and raw.copy_abs() <= 2**63 and raw == raw.to_integral_value():
         raw = int(raw)
     return raw if type(raw) is int and -(2**63) <= raw < 2**63 else None

@@ -19,6 +19,7 @@ def with_last(name: str, text: str) -> str:
 VALUES = [
     *"35 35.0 3.5e1 35.5 -0 -0.0 1e18 1e19 1e400 1e-400 true null [35] {} NaN 035 +35 .5 '35'".split(),
     *"9223372036854775807 9223372036854775808 -9223372036854775808 17 18 100 101".split(),
+    *"4503599627370497.5 17.99999999999999999 9007199254740993.0 3500E-2 3510e-2 0.035e+3 0e400 0.0e-400".split(),
     *map(json.dumps, ["35", "35.0", " 35 ", "+35", "35.5", "1e2", "", "~35", "null", 'a"b\\', "é💼\n", "9" * 30]),
     '{"a": 1, "a": 2}',
     '"' + "long \\n " * 20_000 + '"',
