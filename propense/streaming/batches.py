@@ -1,19 +1,25 @@
 """File streams, and tables that take each micro-batch exactly once.
 
-After a stop Spark replays the unfinished batch with the same number and the same input. Every table here keeps each
-batch in a folder of that number and overwrites it on replay, so nothing is lost and nothing counts twice.
+After a stop Spark replays the unfinished batch with the same number and the same input. Every table here derives its
+folder from that number and overwrites it on replay, so nothing is lost and nothing counts twice. No batch reads more
+than the latest version of what it changes, so its cost does not grow with the number of batches before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from propense.sources.documents import is_file
+from propense.session import STATE_STORE_SETTINGS
+from propense.sources.documents import exists, is_file, read_document, write_document
 from propense.sources.tables import write_table
 
+# A summary's versions take turns in this many folders, which leaves a reader time to finish with the one it opened.
+_KEPT_VERSIONS = 16
+
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
@@ -40,7 +46,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table partitioned by ``batch_id``."""
+    """A Parquet table that is only appended to, partitioned by ``batch_id``."""
 
     spark: SparkSession
     path: str
@@ -50,31 +56,44 @@ class BatchTable:
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
-        """The rows of all batches, for a table that is appended to."""
         return self.spark.read.parquet(self.path)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of the earlier batches, without what an interrupted attempt at this one left behind."""
-        return self.read().where(F.col("batch_id") < batch_id)
 
-    def add(self, changes: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-        """Upsert the keys of ``changes``, adding its other columns to their stored totals, and return the new rows."""
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-        terms = changes.withColumn("is_changed", F.lit(True))
-        if batch_id > 0:
-            terms = terms.unionByName(latest_versions(self.before(batch_id), key), allowMissingColumns=True)
-        totals = terms.groupBy(*key).agg(*sums, F.max("is_changed").alias("is_changed"))
-        return self.write(totals.where("is_changed").drop("is_changed"), batch_id)
+@dataclass(frozen=True)
+class SummaryTable:
+    """A few rows for each period, one per ``key``. Every batch writes the whole table anew from the version before."""
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert rows, or put them in the place of those with their key."""
+        terms = self._with_earlier(rows.withColumn("is_new", F.lit(True)), batch_id).fillna({"is_new": False})
+        latest = [F.max_by(name, "is_new").alias(name) for name in rows.columns if name not in self.key]
+        self._write(terms.groupBy(*self.key).agg(*latest), batch_id)
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the other columns of ``changes`` to their key's totals."""
+        sums = [F.sum(name).alias(name) for name in changes.columns if name not in self.key]
+        self._write(self._with_earlier(changes, batch_id).groupBy(*self.key).agg(*sums), batch_id)
 
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """The latest row for each key, for a table whose batches are upserts."""
-        return latest_versions(self.read(), key)
+    def after(self, batch_id: int) -> DataFrame:
+        """The table as one of the latest batches left it."""
+        return self.spark.read.parquet(self._folder(batch_id))
 
+    def current(self) -> DataFrame:
+        return self.after(read_document(self.spark, f"{self.path}/latest.json")["batch_id"])
 
-def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key, the row with the highest ``batch_id``."""
-    values = [name for name in versions.columns if name not in (*key, "batch_id")]
-    return versions.groupBy(*key).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
+    def _with_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.unionByName(self.after(batch_id - 1), allowMissingColumns=True) if batch_id else rows
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows, self._folder(batch_id))
+        write_document(self.spark, f"{self.path}/latest.json", {"batch_id": batch_id, "table": self._folder(batch_id)})
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/version-{batch_id % _KEPT_VERSIONS}"
 
 
 @dataclass(frozen=True)
@@ -104,10 +123,41 @@ class StreamFolder:
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}")
 
+    def summary(self, name: str, key: Sequence[str]) -> SummaryTable:
+        return SummaryTable(self.spark, f"{self.root}/{name}", key)
+
     def start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object], result: Callable[[], DataFrame]
     ) -> StreamJob:
-        """Hand each batch's new or changed rows to ``on_batch``."""
+        """Hand each batch's new or changed rows to ``on_batch``. A job that ends before any gives an empty result."""
+        marker = f"{self.root}/first-batch.json"
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            on_batch(batch, batch_id)
+            if batch_id == 0:
+                write_document(self.spark, marker, {})
+
+        def result_so_far() -> DataFrame:
+            if not query.isActive and not exists(self.spark, marker):
+                # This creates the tables, and the real first batch will overwrite it as it would any earlier attempt.
+                on_batch(self.spark.createDataFrame([], stream.schema), 0)
+            return result()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-        return StreamJob(writer.option("checkpointLocation", f"{self.root}/checkpoint").start(), result)
+        writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(**trigger)
+        with _state_on_disk(stream.sparkSession):
+            query = writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+        return StreamJob(query, result_so_far)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB and not on the heap, unless the session has chosen a store."""
+    unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_STORE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,10 +1,9 @@
 """Daily and hourly monitoring figures that stay current as rows arrive.
 
-A row counts toward its own period however late it comes, so these jobs set no watermark. Those that keep state for each
-prediction should run with the RocksDB state store, which :func:`propense.session.build_session` selects.
+A row counts toward its own period however late it comes, so these jobs set no watermark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propense.contacts import CONTACTS
@@ -14,11 +13,12 @@ from propense.layout import Layout
 from propense.operators.drift import drift_summary, ks_test
 from propense.operators.evaluation import with_metrics
 from propense.operators.frequencies import value_counts
+from propense.operators.performance import answered_predictions
 from propense.operators.validation import fails_if, violation_counts
-from propense.plans.monitoring import DAY, daily_counts, dated_pairs
+from propense.plans.monitoring import DAY, daily_counts
 from propense.rules import TableRules
 from propense.sources.workspace import checkpoint
-from propense.streaming.batches import StreamFolder, StreamJob, first_arrivals, latest_versions
+from propense.streaming.batches import StreamFolder, StreamJob, first_arrivals
 
 
 def start_rule_violations(
@@ -35,8 +35,8 @@ def start_rule_violations(
         violations.alias("violation_count"),
         fails_if(F.col("null_count") + violations > 0).alias("status"),
     )
-    table = folder.table("violations")
-    return folder.start(counts, table.write, lambda: table.current([*DAY, "column_name"]))
+    table = folder.summary("violations", [*DAY, "column_name"])
+    return folder.start(counts, table.replace, table.current)
 
 
 def start_daily_drift(
@@ -44,24 +44,31 @@ def start_daily_drift(
 ) -> StreamJob:
     """Keep each date's drift summary, tested over all of the date's rows so far.
 
-    Only frequency tables are stored. A batch adds its own, and the dates that it touches are tested again on their sum.
+    Only frequency tables are stored, one per date. A batch adds its counts to those of the dates that it touches and
+    tests them again; a date's summary names the batch that wrote its latest counts.
     """
     baseline_counts = checkpoint(value_counts(baseline, layout.numeric))
-    frequencies, summaries = folder.table("frequencies"), folder.table("summaries")
+    frequencies, summaries = f"{folder.root}/frequencies", folder.summary("summaries", DAY)
+
+    def with_earlier(arrived: DataFrame, batch_id: int) -> DataFrame:
+        touched = summaries.after(batch_id - 1).join(arrived, DAY, "left_semi").select("counted_in", *DAY).collect()
+        paths = [f"{frequencies}/batch_id={counted_in}/date={day}" for counted_in, day in touched]
+        earlier = folder.spark.read.schema(arrived.schema).parquet(*paths)
+        return arrived.union(earlier).groupBy(*DAY, "column_name", "value").agg(F.sum("row_count").alias("row_count"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = frequencies.write(daily_counts(batch, layout).sortWithinPartitions(*DAY), batch_id)
-        counts = (
-            _on_dates_of(arrived, frequencies.read())
-            .groupBy(*DAY, "column_name", "value")
-            .agg(F.sum("row_count").alias("row_count"))
-        )
+        counts = checkpoint(daily_counts(batch, layout))
+        if batch_id > 0:
+            counts = checkpoint(with_earlier(counts, batch_id))
+        by_date = counts.withColumn("date", F.col("report_date")).hint("rebalance", "date")
+        by_date.write.mode("overwrite").partitionBy("date").parquet(f"{frequencies}/batch_id={batch_id}")
         one_feature = counts.where(F.col("column_name") == layout.numeric[0])
         sizes = one_feature.groupBy(*DAY).agg(F.sum("row_count").alias("row_count"))
         summary = drift_summary(ks_test(baseline_counts, counts, DAY), len(layout.numeric), DAY)
-        summaries.write(sizes.join(summary, DAY), batch_id)
+        summaries.replace(sizes.join(summary, DAY).withColumn("counted_in", F.lit(batch_id)), batch_id)
 
-    return folder.start(contacts.select("observed_at", *layout.numeric), update, lambda: summaries.current(DAY))
+    rows = contacts.select("observed_at", *layout.numeric)
+    return folder.start(rows, update, lambda: summaries.current().drop("counted_in"))
 
 
 def start_performance(
@@ -69,24 +76,17 @@ def start_performance(
 ) -> StreamJob:
     """Keep each date's confusion counts and metrics as predictions, outcomes and corrections arrive in any order.
 
-    The state holds each prediction with its latest reports. A batch upserts the pairs that it changes, takes their
-    earlier versions out of the counts and puts the new ones in, so no date is ever counted again from the start.
+    For each prediction that a batch touches, the state gives its outcome before and after. The one is taken out of the
+    counts and the other put in, so nothing but the counts is ever read again.
     """
-    pairs, counts, metrics = map(folder.table, ("pairs", "counts", "metrics"))
-
-    def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        cells = confusion_cells(F.col("target"), F.col("probability"))
-        return rows.select(*DAY, *[(falls_in.cast("long") * sign).alias(cell) for cell, falls_in in cells.items()])
+    counts = folder.summary("counts", DAY)
+    now, before = (confusion_cells(F.col(target), F.col("probability")) for target in ("target", "earlier_target"))
+    changes = [(_as_count(now[cell]) - _as_count(before[cell])).alias(cell) for cell in now]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = pairs.write(batch.sortWithinPartitions(*DAY), batch_id)
-        changes = contributions(changed, +1)
-        if batch_id > 0:
-            earlier = _on_dates_of(changed, pairs.before(batch_id)).join(changed, "prediction_id", "left_semi")
-            changes = changes.unionByName(contributions(latest_versions(earlier, ["prediction_id"]), -1))
-        metrics.write(with_metrics(counts.add(changes, DAY, batch_id)), batch_id)
+        counts.add(batch.select(*DAY, *changes), batch_id)
 
-    return folder.start(dated_pairs(log, outcomes, layout), update, lambda: metrics.current(DAY))
+    return folder.start(_revised_outcomes(log, outcomes, layout), update, lambda: with_metrics(counts.current()))
 
 
 def start_tier_counts(log: DataFrame, folder: StreamFolder) -> StreamJob:
@@ -100,16 +100,34 @@ def start_tier_counts(log: DataFrame, folder: StreamFolder) -> StreamJob:
         "low_count": confidence_tier(probability) == "Low",
         "predicted_yes": predicts_positive(probability),
     }
-    table = folder.table("tier_counts")
+    table = folder.summary("tier_counts", ["hour_start"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        ones = [F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()]
-        table.add(batch.select(hour_of("scored_at").alias("hour_start"), *ones), ["hour_start"], batch_id)
+        ones = [_as_count(counts).alias(name) for name, counts in counted.items()]
+        table.add(batch.select(hour_of("scored_at").alias("hour_start"), *ones), batch_id)
+
+    return folder.start(first_arrivals(log.select("prediction_id", "scored_at", "probability")), update, table.current)
 
-    predictions = first_arrivals(log.select("prediction_id", "scored_at", "probability"))
-    return folder.start(predictions, update, lambda: table.current(["hour_start"]))
+
+def _revised_outcomes(log: DataFrame, outcomes: DataFrame, layout: Layout) -> DataFrame:
+    """The answered predictions that a batch touches, with their ``target`` and their ``earlier_target``, if any.
+
+    Every event is stamped with its batch's time, so the latest stamp of a prediction is that of the running batch.
+    """
+    answer, stamp = F.col(layout.label), F.col("stamp")
+    target = (answer == layout.positive).cast("int").alias("target")
+    reports = outcomes.where(answer.isin(layout.positive, layout.negative)).select("prediction_id", "reported_at", target)
+    predictions = answered_predictions(log, [day_of("scored_at").alias("report_date")])
+    events = predictions.unionByName(reports, allowMissingColumns=True).withColumn("stamp", F.current_timestamp())
+    state = events.groupBy("prediction_id").agg(
+        *[F.max(name).alias(name) for name in ("probability", "report_date", "stamp")],
+        F.min(F.when(F.col("probability").isNotNull(), stamp)).alias("scored_stamp"),
+        F.collect_set(F.when(F.col("target").isNotNull(), F.struct("reported_at", "target", "stamp"))).alias("reports"),
+    )
+    earlier = F.filter("reports", lambda report: F.greatest(report["stamp"], "scored_stamp") < stamp)
+    targets = {"target": F.array_max("reports")["target"], "earlier_target": F.array_max(earlier)["target"]}
+    return state.withColumns(targets).dropna(subset=["probability", "target"]).select(*DAY, "probability", *targets)
 
 
-def _on_dates_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of the dates that a batch touches. As constants, the dates let Parquet skip all others."""
-    return stored.where(F.col("report_date").isin([row[0] for row in batch.select(*DAY).distinct().collect()]))
+def _as_count(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from propense.contacts import STREAM_SCHEMAS
 from propense.queries.scoring import registry_with_first_model
-from propense.sources.tables import small_table
+from propense.sources.tables import small_table, write_table
 from propense.sources.text import scan_text
-from propense.streaming import monitoring
+from propense.streaming import batches, monitoring
 from propense.streaming.batches import StreamFolder, read_stream
 from propense.streaming.ingest import start_ingest
 from propense.streaming.scoring import start_scoring
@@ -144,3 +144,28 @@ def test_copies_of_a_prediction_count_once_however_late(feed):
     feed.add("prediction_log", [(1, 7, at(MONDAY), 0.7), (3, 7, at(MONDAY), 0.5)])
     hours = feed.catch_up(start, after_a_stop=True)
     assert_rows(hours, [(at(MONDAY), 2, 0, 1, 1, 0, 1), (at(TUESDAY), 1, 1, 0, 0, 0, 0)])
+
+
+def test_an_empty_inbox_gives_an_empty_result_and_loses_nothing_later(feed):
+    def start(folder):
+        return monitoring.start_tier_counts(feed.stream("prediction_log"), folder)
+
+    (feed.root / "prediction_log").mkdir()
+    assert feed.catch_up(start).select("hour_start", "predictions").count() == 0
+    feed.add("prediction_log", [(1, 7, at(MONDAY), 0.7)])
+    assert_rows(feed.catch_up(start).select("hour_start", "predictions"), [(at(MONDAY), 1)])
+
+
+def test_a_batch_reads_as_few_files_however_many_came_before(spark, tmp_path, monkeypatch):
+    files_read = []
+
+    def counting(rows, path):
+        files_read.append(len(rows.inputFiles()))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(batches, "write_table", counting)
+    totals = StreamFolder(spark, str(tmp_path)).summary("totals", ["day"])
+    for batch_id in range(20):
+        totals.add(table(spark, "day int, rows bigint", (batch_id % 3, 1)), batch_id)
+    assert files_read == [0] + [1] * 19
+    assert_rows(totals.current(), [(0, 7), (1, 7), (2, 6)])
