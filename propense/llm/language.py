@@ -126,10 +126,11 @@ def _training_sample(docs: DataFrame, limit: int) -> pa.Table:
     # A uniform draw times the language's size estimates the text's rank in its language, without sorting any.
     ranked = labelled.select("lang", "draw").distinct().join(sizes, "lang")
     chosen = ranked.orderBy(F.col("draw").cast("double") * F.col("count"), "lang", "draw").limit(limit)
+    bag = map_texts(_subword_counts, "text", "buckets array<int>, counts array<int>")
     return (
         labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
         .distinct()
-        .select("lang", "draw", map_texts(_subword_counts, "text", "buckets array<int>, counts array<int>").alias("bag"))
+        .select("lang", "draw", bag.alias("bag"))
         .select("lang", "draw", "bag.*")
         .toArrow()
         .sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propense.llm.monotone_trees import FlatTrees, fit_monotone_trees
-from propense.llm.texts import Words, as_lists, as_struct, flat_bytes, map_texts, owners_of, scramble, window_hashes
+from propense.llm.texts import Words, as_lists, as_struct, flat_bytes, map_texts, scramble, window_hashes
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -174,7 +174,7 @@ def _is_repeated(words: Words) -> np.ndarray:
     starts = np.flatnonzero(words.owners[: len(windows)] == words.owners[REPEAT_WINDOW - 1 :])
     starts = starts[np.argsort(windows[starts])]
     equals_next = np.flatnonzero(np.diff(windows[starts]) == 0)
-    repeated_starts, is_repeated = starts[np.concatenate([equals_next, equals_next + 1])], np.zeros(len(words.ids), bool)
+    repeated_starts, is_repeated = starts[np.append(equals_next, equals_next + 1)], np.zeros(len(words.ids), bool)
     for step in range(REPEAT_WINDOW):
         is_repeated[repeated_starts + step] = True
     return is_repeated

@@ -16,7 +16,7 @@ from propense.llm.segments import SPLIT_PATTERN, SegmentEncoder, tokenizer_file
 from tests.helpers import assert_rows, table, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, with_extra_columns
 
-AWKWARD_TEXTS = st.lists(st.text(st.sampled_from("ast'lv1. \n\t\x1c\x85\xa0\u2003\u3000é—日٣") | st.characters(codec="utf-8")))
+AWKWARD_CHARACTERS = st.sampled_from("ast'lv1. \n\t\x1c\x85\xa0\u2003\u3000é—日٣") | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def test_a_perfect_hash_fills_every_slot_once(keys):
 
 
 @settings(deadline=None, max_examples=500)
-@given(AWKWARD_TEXTS)
+@given(st.lists(st.text(AWKWARD_CHARACTERS)))
 def test_segments_never_cut_a_match_of_the_pattern(texts):
     def lengths(text: str) -> list[int]:
         return [len(match) for match in regex.findall(SPLIT_PATTERN, text)]
@@ -72,7 +72,7 @@ def test_a_whole_pre_token_is_found_even_if_no_merge_leads_to_it(spark):
 def test_odd_texts_encode_like_the_library_and_come_back(spark, tokenizer, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT]
     coded = with_extra_columns(documents(spark, texts), "ids decoded").withColumn("ids", tokenizer.encode("text"))
-    expected = [(number, library.encode_ordinary(text or ""), (text or "").encode()) for number, text in enumerate(texts)]
+    expected = [(at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in enumerate(texts)]
     assert sorted(tuples(coded.select("doc_id", "ids", tokenizer.decode("ids")))) == expected
 
 

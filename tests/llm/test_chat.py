@@ -51,8 +51,8 @@ def test_every_order_of_roles_is_judged_as_a_pattern_would(spark, piece_turns):
 
 def test_odd_rows_and_forged_markers_come_back_exactly(spark):
     forged = [*INSTRUCT.markers, "".join(INSTRUCT.markers), "\\", "\\0;\\6;", "<", "[/INST", "<</s>/s>", "\\</s>"]
-    texts = [*ODD_TEXTS, *forged]
-    rows = [(1, 2 * turn + side, role, text) for turn, text in enumerate(texts) for side, role in enumerate(["user", "assistant"])]
+    said = product([*ODD_TEXTS, *forged], ["user", "assistant"])
+    rows = [(1, turn, role, text) for turn, (text, role) in enumerate(said)]
     rows += [(2, 0, "assistant", LONG_TEXT), (None, None, None, None), (None, -3, "[SAYS]<s>", "x")]
     rows += [(3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (3, None, "assistant", "z"), (3, 9, "", "")]
     formatted = format_chats(with_extra_columns(table(spark, TURNS, *rows), "key piece segments"), piece_turns=4)

@@ -14,8 +14,8 @@ SHORT, ARITHMETIC = "which river feeds this lake?", "12 + 13 * 14 - 15 equals 17
 
 
 def benchmark(spark):
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, ARITHMETIC), (4, None), (5, ""), (6, "one"), (7, prose(5, 60))]
-    return with_extra_columns(table(spark, ITEMS, *rows), "doc_id window tokens")
+    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, ARITHMETIC), (4, None), (5, ""), (6, "one")]
+    return with_extra_columns(table(spark, ITEMS, *rows, (7, prose(5, 60))), "doc_id window tokens")
 
 
 def test_copies_and_consistent_rewrites_are_caught_and_lookalikes_are_not(spark):

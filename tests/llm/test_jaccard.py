@@ -13,7 +13,16 @@ from propense.llm.components import connected_components
 from propense.llm.jaccard import JaccardJoin
 from propense.llm.pair_filters import PrefixIndex
 from tests.helpers import assert_rows, table
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, lower_ascii, prose, with_extra_columns, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    lower_ascii,
+    prose,
+    with_extra_columns,
+    words_of,
+)
 
 
 def by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
@@ -49,7 +58,7 @@ def test_the_filters_lose_no_pair(sets, tenths):
     index = PrefixIndex(rows, Fraction(tenths, 10))
     for row, (tokens, _) in enumerate(sets):
         overlaps = [len(tokens & other) for other, _ in sets[:row]]
-        similar = [at for at, common in enumerate(overlaps) if 10 * common >= tenths * (sizes[row] + sizes[at] - common)]
+        similar = [at for at, both in enumerate(overlaps) if 10 * both >= tenths * (sizes[row] + sizes[at] - both)]
         assert index.similar_to(row, before=row).tolist() == similar
 
 
@@ -70,7 +79,8 @@ def test_small_blocks_and_tiles_find_what_all_pairs_find(spark):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, LONG_TEXT), (3, LONG_TEXT + " more"), (7, "twice"), (7, "twice"), (8, "twice"), (None, "twice")]
-    docs = with_extra_columns(table(spark, DOCUMENTS, *rows, (9, None), (10, None), (11, "a"), (11, "b")), "digest rows")
+    rows += [(9, None), (10, None), (11, "a"), (11, "b")]
+    docs = with_extra_columns(table(spark, DOCUMENTS, *rows), "digest rows")
     kept = JaccardJoin(docs).deduplicated()
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "digest"), [(doc_id, "extra") for doc_id in (3, 7, None, 9, 10, 11)])

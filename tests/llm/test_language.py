@@ -18,7 +18,8 @@ def predictions(model, docs):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(lang, prose(seed, 40, SYLLABLES[lang])) for lang in SYLLABLES for seed in range(200 if lang == "aa" else 20)]
+    sizes = {"aa": 200, "bb": 20, "cc": 20}
+    rows = [(lang, prose(seed, 40, SYLLABLES[lang])) for lang in SYLLABLES for seed in range(sizes[lang])]
     odd = [(None, prose(0, 40)), ("aa", None), ("dd", ""), ("ee", "123"), *rows[:1] * 150]
     return with_extra_columns(table(spark, LABELLED, *rows, *odd), "draw count bag score")
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from propense.llm import queries
 from propense.llm.lm_scoring import score_documents
 from tests.helpers import assert_rows, table, tuples
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, lower_ascii, prose, with_extra_columns, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    lower_ascii,
+    prose,
+    with_extra_columns,
+    words_of,
+)
 
 BASELINE = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -54,7 +63,8 @@ class SequentialTree:
 def test_scores_equal_those_of_a_sequential_tree(spark, depth, frequent_keys, monkeypatch):
     monkeypatch.setattr("propense.llm.context_tree._GRAMS_PER_GROUP", 300)
     texts = [*ODD_TEXTS[:-1], *(prose(seed, 25) for seed in range(9)), prose(0, 25)]
-    rows = [(number, number % 3 == 0, text) for number, text in enumerate(texts)] + [(None, False, "x"), (1, False, "y")]
+    rows = [(number, number % 3 == 0, text) for number, text in enumerate(texts)]
+    rows += [(None, False, "x"), (1, False, "y")]
     docs = table(spark, DOCUMENTS, *[(number, text) for number, _, text in rows])
     scored = score_documents(with_extra_columns(docs, "learn key row"), F.col("doc_id") % 3 == 0, depth, frequent_keys)
 
