@@ -34,7 +34,7 @@ def chi_square(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     gap = F.abs(F.col("row_count") - expected)
     sums = (
         observed.join(per_category, ["feature", "category"])
-        .join(per_label, ["feature", label])
+        .join(broadcast_if_small(per_label), ["feature", label])
         .join(F.broadcast(one_row_per_feature), "feature")
         .groupBy("feature")
         .agg(

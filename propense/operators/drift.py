@@ -15,7 +15,7 @@ from propense.functions.numbers import ratio_or_zero
 from propense.functions.p_values import SIGNIFICANCE_LEVEL, chi_square_tail, ks_tail
 from propense.functions.reshaping import as_rows
 from propense.operators.frequencies import moments, numeric_columns, present_rows, quantile_sketch, value_counts
-from propense.operators.joins import join_groups
+from propense.operators.joins import broadcast_per_column, join_groups
 from propense.operators.ordering import running_totals
 from propense.sources.workspace import checkpoint
 
@@ -89,7 +89,7 @@ def compare_categories(baseline: DataFrame, current: DataFrame, by: Sequence[str
     known = baseline.where(F.col("value").isNotNull()).withColumnRenamed("row_count", "baseline_rows")
     baseline_sizes = known.groupBy(*own).agg(F.sum("baseline_rows").alias("n"), F.count("*").alias("known_values"))
     sizes = join_groups(current.groupBy(*keys).agg(F.sum(present_rows()).alias("m")), baseline_sizes, own, "left")
-    cells = join_groups(join_groups(current, known, [*own, "value"], "left"), sizes, keys)
+    cells = join_groups(join_groups(current, known, [*own, "value"], "left"), broadcast_per_column(sizes, by), keys)
     cells = cells.fillna(0, ["n", "known_values", "baseline_rows"])
 
     n, m = F.col("n"), F.col("m")

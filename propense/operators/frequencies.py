@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from propense.functions.numbers import nan_to_null
 from propense.functions.reshaping import as_rows, named
-from propense.operators.joins import join_groups
+from propense.operators.joins import broadcast_per_column, join_groups
 
 # A sketch of this many quantiles, each off by at most 1/SKETCH_ACCURACY in rank, follows the distribution function
 # to within 1/(2*SKETCH_POINTS) + 1/SKETCH_ACCURACY = 0.0011, whatever the values and ties.
@@ -57,7 +57,7 @@ def moments(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys, value = [*by, "column_name"], F.col("value").cast("double")
     mean = F.try_divide(F.sum(value * F.col("row_count")), F.sum(present_rows()))
     return (
-        join_groups(counts, counts.groupBy(*keys).agg(mean.alias("mean")), keys)
+        join_groups(counts, broadcast_per_column(counts.groupBy(*keys).agg(mean.alias("mean")), by), keys)
         .groupBy(*keys)
         .agg(
             F.sum(present_rows()).alias("size"),

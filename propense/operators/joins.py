@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -13,6 +13,10 @@ BROADCAST_BYTES_SETTING = "spark.propense.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table, measure it, and mark it for broadcast if it is small enough.
 
@@ -23,8 +27,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     varying = [field.name for field in stored.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
     texts = [F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in varying]
     size = stored.agg(F.sum(total(texts) + 8 * (len(stored.columns) + 1))).first()[0] or 0
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if size <= broadcast_limit(lookup.sparkSession) else stored.hint("merge")
+
+
+def broadcast_per_column(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mark a table with one row per ``by`` group and column. Without groups it is small and needs no measuring."""
+    return broadcast_if_small(summary) if by else F.broadcast(summary)
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

@@ -25,6 +25,8 @@ from propense.sources.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
+# Cells depend on the rows alone, never on the cluster, because an approximate search depends on the cells.
+_CELLS_WANTED = 32
 MIN_CELL_ROWS = 10_000
 MAX_CELL_ROWS = 200_000
 
@@ -70,8 +72,8 @@ def nearest_neighbours(
 
 def _search(rows: DataFrame, k: int, reach: float, cell_rows: int | None) -> DataFrame:
     """(id, neighbour_rank, neighbour_id, distance) for stored rows of (id, point)."""
-    row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    cell_rows = cell_rows or min(max(row_count // (4 * cores), MIN_CELL_ROWS), MAX_CELL_ROWS)
+    row_count = rows.count()
+    cell_rows = cell_rows or min(max(row_count // _CELLS_WANTED, MIN_CELL_ROWS), MAX_CELL_ROWS)
     cells = _cut_into_cells(rows, row_count, max(cell_rows, row_count // MAX_CELLS))
     placed = checkpoint(rows.withColumn("cell", _cell_of(cells)))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from propense.functions.numbers import percentage
 from propense.functions.reshaping import as_rows
 from propense.operators.frequencies import SKETCH_ACCURACY, present_rows, value_counts, value_of
-from propense.operators.joins import join_groups
+from propense.operators.joins import broadcast_per_column, join_groups
 from propense.operators.ordering import running_totals
 from propense.sources.workspace import checkpoint
 
@@ -67,7 +67,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     value, rows, n = F.col("value"), F.col("row_count"), F.col("value_count").cast("double")
     below, above = value < F.col("lower_fence"), value > F.col("upper_fence")
     measured = (
-        join_groups(counts, location, keys)
+        join_groups(counts, broadcast_per_column(location, by), keys)
         .groupBy(*keys)
         .agg(
             *[F.first(name).alias(name) for name in location.columns if name not in keys],

@@ -27,13 +27,7 @@ _BOUNDARY_ROWS = 20_000
 
 def held_out_quotas(class_sizes: dict[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
     """Share ``ceil(test_share * rows)`` among the classes by largest remainder, the lower class first on a tie."""
-    rows = sum(class_sizes.values())
-    held_out = math.ceil(Fraction(str(test_share)) * rows)
-    quotas = {target: held_out * size // rows for target, size in class_sizes.items()}
-    by_remainder = sorted(class_sizes, key=lambda target: (-(held_out * class_sizes[target] % rows), target))
-    for target in by_remainder[: held_out - sum(quotas.values())]:
-        quotas[target] += 1
-    return quotas
+    return _quotas(class_sizes, math.ceil(Fraction(str(test_share)) * sum(class_sizes.values())))
 
 
 def stratified_split(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -52,6 +46,22 @@ def stratified_folds(df: DataFrame, key: str, folds: int = 5, seed: int = SEED)
     return df.withColumn("fold", part + 1)
 
 
+def stratified_sample(df: DataFrame, key: str, rows: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``rows`` rows, or all if there are fewer, with the classes in proportion."""
+    order = _RandomOrder(df, key, f"sample:{seed}")
+    quotas = _quotas(order.class_sizes, min(rows, sum(order.class_sizes.values())))
+    return df.where(order.cut(lambda target: [quotas[target]]) == 0)
+
+
+def _quotas(class_sizes: dict[int, int], wanted: int) -> dict[int, int]:
+    rows = sum(class_sizes.values())
+    quotas = {target: wanted * size // rows for target, size in class_sizes.items()}
+    by_remainder = sorted(class_sizes, key=lambda target: (-(wanted * class_sizes[target] % rows), target))
+    for target in by_remainder[: wanted - sum(quotas.values())]:
+        quotas[target] += 1
+    return quotas
+
+
 class _RandomOrder:
     """The rows of each class ordered by (hash of the key, key)."""
 

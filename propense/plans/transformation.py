@@ -55,7 +55,8 @@ class EncodedTable:
         return self.part(split).select(row_id, *map(named, self.features), "target")
 
     def resampler(self, split: str | None = None) -> Resampler:
-        return Resampler(self.part(split), self.key, self.features)
+        """A resampler of one split, which is stored already, or of all rows, which are stored for it."""
+        return Resampler(self.part(split) if split else checkpoint(self.rows), self.key, self.features)
 
 
 def run_transformation(

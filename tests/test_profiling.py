@@ -4,6 +4,7 @@ import pytest
 
 from propense.operators import association, profiling, quality
 from propense.operators.correlation import correlation_matrix
+from propense.operators.frequencies import moments, value_counts
 from tests.helpers import assert_rows, table
 
 
@@ -92,3 +93,9 @@ def test_quality(spark):
     ]
     assert_rows(quality.column_quality(rows), expected)
     assert_rows(quality.table_quality(rows), [(4, 2, 6, 4, 1, 1)])
+
+
+def test_per_column_summaries_are_joined_without_a_shuffle(spark, as_on_a_cluster):
+    for summary in (moments(value_counts(spark.range(9), ["id"])), profiling.describe(spark.range(9), ["id"])):
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
