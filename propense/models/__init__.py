@@ -1 +1 @@
-"""Fitting, comparing, tuning and publishing of MLlib classifiers."""
+"""Fitting, comparing, tuning and publishing of classifiers."""

@@ -1,72 +1,62 @@
-"""A fitted model together with the feature columns that it reads.
+"""A fitted model together with the feature columns that it reads."""
 
-Models learn from *examples*: a table of a unique ``row_id``, numeric feature columns and a 0/1 ``target``.
-"""
-
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.functions.reshaping import named, total
-from propense.models.learners import Learner, with_probability
+from propense.models.ensembles import LEAF, TreeEnsemble, load_ensemble, save_ensemble
+from propense.models.examples import assembler, feature_columns, point
+from propense.models.learners import Learner
 from propense.sources.tables import small_table
-from propense.sources.workspace import checkpoint
-
-# A fit runs hundreds of jobs, so partitions must be worth their scheduling, and yet fit into a task's memory.
-_MIN_PARTITION_ROWS = 15_000
-_MAX_PARTITION_ROWS = 500_000
-
-
-def feature_columns(examples: DataFrame) -> list[str]:
-    return [name for name in examples.columns if name not in ("row_id", "target")]
-
-
-def vectorize(examples: DataFrame) -> DataFrame:
-    return _assembler(feature_columns(examples)).transform(examples).select("row_id", "features", "target")
-
-
-def arrange(examples: DataFrame) -> DataFrame:
-    """Store examples in even partitions and a fixed order.
-
-    MLlib seeds its sampling per partition, so this is what makes a fit repeatable, also when lost tasks are rerun.
-    """
-    rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(rows // _MIN_PARTITION_ROWS, cores), math.ceil(rows / _MAX_PARTITION_ROWS), 1)
-    return checkpoint(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
 
 
 @dataclass(frozen=True)
 class Classifier:
     features: list[str]
-    model: Model
+    model: Model | TreeEnsemble
 
     @classmethod
     def fit(cls, learner: Learner, examples: DataFrame) -> "Classifier":
-        return cls(feature_columns(examples), learner.fit(vectorize(examples)))
+        return cls(feature_columns(examples), learner.fit(examples))
 
     @classmethod
-    def load(cls, path: str) -> "Classifier":
-        assembler, model = PipelineModel.load(path).stages
-        return cls([name.strip("`") for name in assembler.getInputCols()], model)
-
-    def save(self, path: str) -> None:
-        """Save as a plain MLlib ``PipelineModel``, replacing an earlier one."""
-        PipelineModel([_assembler(self.features), self.model]).write().overwrite().save(path)
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        if ensemble := load_ensemble(spark, path):
+            return cls(*ensemble)
+        inputs, model = PipelineModel.load(path).stages
+        return cls([name.strip("`") for name in inputs.getInputCols()], model)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at ``path``. An MLlib model is saved as a plain ``PipelineModel``."""
+        if isinstance(self.model, TreeEnsemble):
+            save_ensemble(spark, path, self.features, self.model)
+        else:
+            PipelineModel([assembler(self.features), self.model]).write().overwrite().save(path)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, of target 1, to a table or stream that has the feature columns."""
-        return with_probability(self.model, _assembler(self.features).transform(df)).drop("features")
+        model = self.model
+        if isinstance(model, TreeEnsemble):
+            return df.withColumn("probability", model.probabilities(point(self.features))[0])
+        # A model that has only ever seen target 0 knows no second class.
+        probability = F.coalesce(F.get(vector_to_array(F.col("_classes")), 1), F.lit(0.0))
+        outputs = {model.probabilityCol: "_classes", model.predictionCol: "", model.rawPredictionCol: ""}
+        scored = model.transform(assembler(self.features).transform(df), outputs)
+        return scored.withColumn("probability", probability).drop("_classes", "features")
 
     def importances(self) -> list[dict]:
         """The features by descending share of the splits' gain, ties by name. A linear model gives none."""
-        if not hasattr(type(self.model), "featureImportances"):
+        if isinstance(self.model, TreeEnsemble):
+            shares = self.model.gain_shares(len(self.features))
+        elif hasattr(type(self.model), "featureImportances"):
+            shares = self.model.featureImportances.toArray()
+        else:
             return []
-        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
+        ranked = sorted(zip(self.features, shares.tolist()), key=lambda entry: (-entry[1], entry[0]))
         return [
             {"feature": feature, "importance": share, "importance_rank": rank}
             for rank, (feature, share) in enumerate(ranked, 1)
@@ -76,13 +66,28 @@ class Classifier:
         """(term, weight, objective) of a linear model, with the penalized log loss that it reaches on ``examples``."""
         slopes, intercept = self.model.coefficients.toArray().tolist(), self.model.intercept
         log_odds = total(named(name) * slope for name, slope in zip(self.features, slopes)) + intercept
-        margin = F.when(F.col("target") == 1, log_odds).otherwise(-log_odds)
-        loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-        objective = examples.agg(c * F.sum(loss) + sum(slope * slope for slope in slopes) / 2).scalar()
+        objective = examples.agg(c * F.sum(_log_loss(log_odds)) + sum(slope * slope for slope in slopes) / 2).scalar()
         terms = [*zip(self.features, slopes), ("intercept", intercept)]
         rows = [{"term": term, "weight": weight} for term, weight in terms]
         return small_table(examples.sparkSession, rows, "term string, weight double").withColumn("objective", objective)
 
-
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"`{name}`" for name in features], outputCol="features")
+    def boosting_progress(self, **splits: DataFrame) -> list[dict]:
+        """For each boosted tree: its leaves, depth and training rows, and each split's mean log loss after it."""
+        staged = F.posexplode(self.model.staged_log_odds(point(self.features))).alias("tree", "log_odds")
+        loss = F.avg(_log_loss(F.col("log_odds")))
+        losses = {
+            f"{name}_log_loss": dict(examples.select("target", staged).groupBy("tree").agg(loss).collect())
+            for name, examples in splits.items()
+        }
+        progress = []
+        for place, tree in enumerate(self.model.trees):
+            leaves = tree[tree["feature"] == LEAF]
+            depth, rows = int(leaves["depth"].max()), int(leaves["rows"].sum())
+            shape = {"tree_no": place + 1, "leaves": len(leaves), "depth": depth, "train_rows": rows}
+            progress.append(shape | {name: by_tree.get(place) for name, by_tree in losses.items()})
+        return progress
+
+
+def _log_loss(log_odds: Column) -> Column:
+    margin = F.when(F.col("target") == 1, log_odds).otherwise(-log_odds)
+    return F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))

@@ -1,97 +1,126 @@
-"""Smaller tree ensembles cut out of a fitted one.
+"""Forests and boosted models as arrays of nodes, which score Arrow batches and can be cut down without refitting."""
 
-A split is chosen without regard to what grows below it, so turning splits back into leaves gives the trees that tighter
-limits would have grown. That also supplies a limit which MLlib lacks: the least rows that a node needs to be split.
-"""
-
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from propense.operators.joins import broadcast_if_small
+from propense.models.examples import as_matrix
 from propense.shipping import ship_with_tasks
-from propense.sources.workspace import new_work_folder
+from propense.sources.documents import exists, read_document, write_document
+from propense.sources.tables import small_table, write_table
 
 ship_with_tasks(__name__)
 
+# A tree is an array of these, root first. A row goes to ``left``, or above the threshold to the node after that.
+NODE = np.dtype(
+    [
+        ("feature", "<i2"),
+        ("depth", "<i2"),
+        ("left", "<i4"),
+        ("threshold", "<f8"),
+        ("value", "<f8"),
+        ("gain", "<f8"),
+        ("rows", "<i8"),
+    ]
+)
+LEAF = -1
+
+
+class Limits(NamedTuple):
+    """Where growth stops. A split never depends on what grows after it, so limits can be tightened afterwards."""
+
+    trees: int
+    depth: int
+    min_split_rows: int = 0
+
+
+def descend(tree: np.ndarray, points: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """The leaf that each row of ``points`` reaches from the root, or from its node in ``start``."""
+    feature, left, threshold = tree["feature"].astype(np.intp), tree["left"].astype(np.intp), tree["threshold"].copy()
+    nodes, values = np.zeros(len(points), np.intp) if start is None else start.copy(), points.ravel()
+    moving = np.flatnonzero(feature[nodes] != LEAF)
+    while len(moving):
+        at = nodes[moving]
+        nodes[moving] = at = left[at] + (values[moving * points.shape[1] + feature[at]] > threshold[at])
+        moving = moving[feature[at] != LEAF]
+    return nodes
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Leaf values are probabilities to average or, given a ``bias``, log odds to add to it."""
+
+    trees: list[np.ndarray]
+    bias: float | None = None
+    uid: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def cut(self, limits: Limits) -> "TreeEnsemble":
+        """The ensemble that tighter limits would have grown."""
+        trees = [tree.copy() for tree in self.trees[: limits.trees]]
+        for tree in trees:
+            tree["feature"][(tree["depth"] >= limits.depth) | (tree["rows"] < limits.min_split_rows)] = LEAF
+        return replace(self, trees=trees)
+
+    def probabilities(self, points: Column, variants: Sequence[Limits | None] = (None,)) -> Column:
+        """An array with the probability of target 1 under each variant's limits, ``None`` being the whole ensemble."""
+
+        @F.arrow_udf("array<double>")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for matrix in map(as_matrix, batches):
+                yield _as_lists([(self.cut(limits) if limits else self)._probability(matrix) for limits in variants])
+
+        return score(points)
+
+    def staged_log_odds(self, points: Column) -> Column:
+        """An array with a boosted model's log odds after each of its trees."""
+
+        @F.arrow_udf("array<double>")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for matrix in map(as_matrix, batches):
+                yield _as_lists(self.bias + np.cumsum(list(self._leaf_values(matrix)), axis=0))
+
+        return score(points)
+
+    def gain_shares(self, features: int) -> np.ndarray:
+        """Each feature's share of what all splits gained."""
+        splits = np.concatenate([tree[tree["feature"] != LEAF] for tree in self.trees])
+        return np.bincount(splits["feature"], splits["gain"], features) / (splits["gain"].sum() or 1)
+
+    def _leaf_values(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        return (tree["value"][descend(tree, matrix)] for tree in self.trees)
+
+    def _probability(self, matrix: np.ndarray) -> np.ndarray:
+        total = sum(self._leaf_values(matrix))
+        return total / len(self.trees) if self.bias is None else sigmoid(self.bias + total)
+
+
+def save_ensemble(spark: SparkSession, path: str, features: list[str], ensemble: TreeEnsemble) -> None:
+    """Replace the folder by a Parquet table with a row of packed nodes per tree, and a document that describes it."""
+    rows = [{"tree": number, "nodes": tree.tobytes()} for number, tree in enumerate(ensemble.trees)]
+    write_table(small_table(spark, rows, "tree int, nodes binary"), path)
+    description = {"features": features, "bias": ensemble.bias, "uid": ensemble.uid, "node": NODE.descr}
+    write_document(spark, f"{path}/_ensemble.json", description)
+
+
+def load_ensemble(spark: SparkSession, path: str) -> tuple[list[str], TreeEnsemble] | None:
+    """The features and the ensemble saved at ``path``, or ``None`` if that holds something else."""
+    if not exists(spark, f"{path}/_ensemble.json"):
+        return None
+    description, rows = read_document(spark, f"{path}/_ensemble.json"), sorted(spark.read.parquet(path).collect())
+    trees = [np.frombuffer(row.nodes, NODE) for row in rows]
+    return description["features"], TreeEnsemble(trees, description["bias"], description["uid"])
+
 
-def first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The boosted model as it stood after ``count`` trees."""
-    # PySpark wraps no constructor for this model, so the JVM's is called.
-    whole, construct = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
-
-
-def prune_forest(
-    spark: SparkSession, forest: RandomForestClassificationModel, min_split_rows: int
-) -> RandomForestClassificationModel:
-    """The forest without its splits of fewer than ``min_split_rows`` rows, made by editing its saved nodes."""
-    saved, pruned, node = _save(spark, forest), new_work_folder(spark, "pruned-forest"), F.col("nodeData")
-    as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    edited = F.when(node["rawCount"] < min_split_rows, as_leaf).otherwise(node)
-    spark.read.parquet(f"{saved}/data").withColumn("nodeData", edited).write.parquet(f"{pruned}/data")
-    spark.read.parquet(f"{saved}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
-    spark.read.text(f"{saved}/metadata").write.text(f"{pruned}/metadata")
-    return RandomForestClassificationModel.load(pruned)
-
-
-def score_forest_variants(
-    forest: RandomForestClassificationModel, vectors: DataFrame, variants: Sequence[tuple[int, int, int]]
-) -> DataFrame:
-    """(variant, target, probability) of each row under each variant's (trees, max_depth, min_split_rows).
-
-    The leaf that a row reaches in a full tree fixes its whole path, and so where it would have stopped under any
-    limits. The rows therefore go through the forest once, and a table of leaves does the rest.
-    """
-    spark, names = vectors.sparkSession, [f"variant_{number}" for number in range(len(variants))]
-    tree_counts, max_depths, min_split_rows = np.array(variants).T
-
-    def leaves_of(tree: pa.Table) -> pa.Table:
-        shares = _leaf_shares(tree.sort_by("id"), max_depths, min_split_rows)
-        place = {"tree": tree["treeID"][: len(shares)], "leaf": np.arange(len(shares), dtype=np.int32)}
-        return pa.table(place | dict(zip(names, shares.T)))
-
-    nodes = spark.read.parquet(f"{_save(spark, forest)}/data").select("treeID", "nodeData.*")
-    negatives, positives = F.get("impurityStats", 0), F.coalesce(F.get("impurityStats", 1), F.lit(0.0))
-    share = (positives / (positives + negatives)).alias("share")
-    leaves = (
-        nodes.select("treeID", "id", "leftChild", "rightChild", "rawCount", share)
-        .groupBy("treeID")
-        .applyInArrow(leaves_of, ", ".join(["tree int", "leaf int", *(f"{name} double" for name in names)]))
-    )
-    unwanted = dict.fromkeys([forest.predictionCol, forest.rawPredictionCol], "")
-    reached = forest.transform(vectors, {forest.leafCol: "leaves"} | unwanted).select(
-        "row_id", "target", F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf")
-    )
-    averages = [F.avg(F.when(F.col("tree") < count, F.col(name))) for name, count in zip(names, tree_counts.tolist())]
-    return (
-        reached.join(broadcast_if_small(leaves), ["tree", "leaf"])
-        .groupBy("row_id", "target")
-        .agg(F.array(*averages).alias("probabilities"))
-        .select("target", F.posexplode("probabilities").alias("variant", "probability"))
-    )
-
-
-def _save(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
-    folder = new_work_folder(spark, "forest")
-    forest.save(folder)
-    return folder
-
-
-def _leaf_shares(tree: pa.Table, max_depths: np.ndarray, min_split_rows: np.ndarray) -> np.ndarray:
-    """For each leaf, left to right, and each pair of limits, the share of positives where its path would end."""
-    children, rows = np.column_stack([tree["leftChild"], tree["rightChild"]]), tree["rawCount"].to_numpy()
-    shares = np.repeat(tree["share"].to_numpy()[:, None], len(max_depths), axis=1)
-    is_leaf, is_cut_off = children[:, 0] < 0, np.zeros(shares.shape, dtype=bool)
-    level, depth = np.array([0]), 0
-    while len(level := level[~is_leaf[level]]):
-        ends = is_cut_off[level] | (depth >= max_depths) | (rows[level, None] < min_split_rows)
-        for side in children[level].T:
-            is_cut_off[side], shares[side] = ends, np.where(ends, shares[level], shares[side])
-        level, depth = children[level].ravel(), depth + 1
-    return shares[is_leaf]
+def _as_lists(columns: Sequence[np.ndarray]) -> pa.Array:
+    values = np.column_stack(list(columns)).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns), dtype=np.int32), values)

@@ -1,51 +1,36 @@
-"""MLlib estimators with their settings. They take *vectors*: a table of row_id, ``features`` and a 0/1 ``target``."""
+"""The kinds of model, with their settings. Each fits on a table of examples."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propense.functions.reshaping import look_up
-from propense.models.ensembles import first_trees, prune_forest, score_forest_variants
+from propense.models.bagging import ForestSettings, fit_forest
+from propense.models.boosting import Trial, fit_boosted
+from propense.models.ensembles import Limits, TreeEnsemble
+from propense.models.examples import vectorize
+from propense.models.tree_growth import BoostingSettings
 from propense.operators.splitting import SEED
 
-# The deepest tree that MLlib grows; it stands for no limit.
+# The deepest tree that is grown; it stands for no limit.
 MAX_DEPTH = 30
 
-# Candidate thresholds per feature. A forest keeps statistics for far more nodes at once, so it gets fewer.
-TREE_BINS = 128
-FOREST_BINS = 32
-
-
-def with_probability(model: Model, vectors: DataFrame) -> DataFrame:
-    """Add the model's ``probability`` of target 1."""
-    # A model that has only ever seen target 0 knows no second class.
-    probability = F.coalesce(F.get(vector_to_array(F.col("_classes")), 1), F.lit(0.0))
-    outputs = {model.probabilityCol: "_classes", model.predictionCol: "", model.rawPredictionCol: ""}
-    return model.transform(vectors, outputs).withColumn("probability", probability).drop("_classes")
-
 
 class Learner(ABC):
     @abstractmethod
-    def fit(self, vectors: DataFrame) -> Model:
-        """Fit on all rows, wherever Spark holds them."""
+    def fit(self, examples: DataFrame) -> Model | TreeEnsemble:
+        """Fit on stored examples."""
 
     def covers(self, other: "Learner") -> bool:
-        """Whether ``other``'s model can be cut out of this one's, which saves fitting it."""
+        """Whether ``other``'s model can be cut out of this one's, by its ``limits``, which saves fitting it."""
         return other == self
 
-    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Learner"]) -> DataFrame:
-        """Fit once and score ``validation`` as each covered learner would: (target, variant, probability).
-
-        ``variant`` is the learner's place in ``covered``.
-        """
-        return _scores_of([self.fit(training)], validation)
+    def rows_used(self, rows: int) -> int:
+        """How many of so many examples a fit learns from."""
+        return rows
 
 
 @dataclass(frozen=True)
@@ -56,116 +41,68 @@ class Logistic(Learner):
     max_iterations: int
     tolerance: float
 
-    def fit(self, vectors: DataFrame) -> Model:
+    def fit(self, examples: DataFrame) -> Model:
         model = LogisticRegression(
             labelCol="target",
             family="binomial",
             # MLlib averages the loss where the objective sums it, hence the division by the number of rows.
-            regParam=1 / (self.c * vectors.count()),
+            regParam=1 / (self.c * examples.count()),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(vectors)
-        return _without_summary(model, vectors.sparkSession)
+        ).fit(vectorize(examples))
+        # A training summary holds the session, which cannot be sent to tasks once it has served an Observation.
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return model
 
 
 @dataclass(frozen=True)
 class Tree(Learner):
-    """One tree, split by Gini impurity."""
+    """One tree, split by Gini impurity at up to ``bins`` candidate thresholds per feature."""
 
     depth: int
+    bins: int
 
-    def fit(self, vectors: DataFrame) -> Model:
-        return DecisionTreeClassifier(labelCol="target", maxDepth=self.depth, maxBins=TREE_BINS, seed=SEED).fit(vectors)
+    def fit(self, examples: DataFrame) -> Model:
+        estimator = DecisionTreeClassifier(labelCol="target", maxDepth=self.depth, maxBins=self.bins, seed=SEED)
+        return estimator.fit(vectorize(examples))
 
 
-@dataclass(frozen=True)
-class Forest(Learner):
-    """Bagged trees. ``balanced`` weighs each class by ``rows / (2 * class rows)``."""
+class Forest(ForestSettings, Learner):
+    """Bagged trees."""
 
-    trees: int
-    depth: int
-    min_split_rows: int
-    min_leaf_rows: int
-    balanced: bool
+    @property
+    def limits(self) -> Limits:
+        return Limits(self.trees, self.depth, self.min_split_rows)
 
-    def fit(self, vectors: DataFrame) -> Model:
-        grown = self._grow(vectors)
-        if self.min_split_rows <= 2 * self.min_leaf_rows:
-            return grown
-        return prune_forest(vectors.sparkSession, grown, self.min_split_rows)
+    def fit(self, examples: DataFrame) -> TreeEnsemble:
+        return fit_forest(examples, ForestSettings(**asdict(self)))
 
     def covers(self, other: Learner) -> bool:
         return (
             isinstance(other, Forest)
-            and (other.min_leaf_rows, other.balanced) == (self.min_leaf_rows, self.balanced)
+            and replace(other, **self.limits._asdict()) == self
             and other.trees <= self.trees
             and other.depth <= self.depth
             and other.min_split_rows >= self.min_split_rows
         )
 
-    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Forest"]) -> DataFrame:
-        variants = [(forest.trees, forest.depth, forest.min_split_rows) for forest in covered]
-        return score_forest_variants(self._grow(training), validation, variants)
+    def rows_used(self, rows: int) -> int:
+        return min(rows, self.max_rows)
 
-    def _grow(self, vectors: DataFrame) -> Model:
-        estimator = RandomForestClassifier(
-            labelCol="target",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            maxBins=FOREST_BINS,
-            # Rows remember their nodes, so the growing trees need not be sent out again for every level.
-            cacheNodeIds=True,
-            seed=SEED,
-        )
-        if self.balanced:
-            sizes = dict(vectors.groupBy("target").count().collect())
-            weights = {target: sum(sizes.values()) / (2 * size) for target, size in sizes.items()}
-            vectors = vectors.withColumn("weight", look_up(F.col("target"), weights))
-            estimator.setWeightCol("weight")
-        return _without_summary(estimator.fit(vectors), vectors.sparkSession)
 
+class Boosting(BoostingSettings, Learner):
+    """Boosted trees under log loss."""
 
-@dataclass(frozen=True)
-class Boosting(Learner):
-    """Boosted trees under log loss, each fitted on a random ``subsample`` share of the rows."""
+    @property
+    def limits(self) -> Limits:
+        return Limits(self.trees, self.depth)
 
-    trees: int
-    depth: int
-    rate: float
-    subsample: float
+    def trial(self, left_out: int | None) -> Trial:
+        return Trial(BoostingSettings(**asdict(self)), left_out)
 
-    def fit(self, vectors: DataFrame) -> Model:
-        return GBTClassifier(
-            labelCol="target",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            subsamplingRate=self.subsample,
-            maxBins=TREE_BINS,
-            checkpointInterval=5,
-            seed=SEED,
-        ).fit(vectors)
+    def fit(self, examples: DataFrame) -> TreeEnsemble:
+        return fit_boosted(examples.withColumn("fold", F.lit(1)), [self.trial(None)])[0]
 
     def covers(self, other: Learner) -> bool:
         return isinstance(other, Boosting) and other.trees <= self.trees and replace(other, trees=self.trees) == self
-
-    def try_covered(self, training: DataFrame, validation: DataFrame, covered: Sequence["Boosting"]) -> DataFrame:
-        model = self.fit(training)
-        return _scores_of([first_trees(training.sparkSession, model, stage.trees) for stage in covered], validation)
-
-
-def _without_summary(model: Model, spark: SparkSession) -> Model:
-    # A training summary holds the session, which cannot be sent to tasks once it has served an Observation.
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
-
-
-def _scores_of(models: Sequence[Model], vectors: DataFrame) -> DataFrame:
-    scores = [
-        with_probability(model, vectors).select("target", F.lit(variant).alias("variant"), "probability")
-        for variant, model in enumerate(models)
-    ]
-    return reduce(DataFrame.unionByName, scores)

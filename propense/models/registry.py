@@ -24,6 +24,14 @@ class PublishedModel:
     classifier: Classifier
     vocabulary: Vocabulary
 
+    @property
+    def coded_features(self) -> list[str]:
+        return [name for name in self.classifier.features if name in self.vocabulary.first_codes]
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Replace categories by this model's codes; one that it never saw becomes null."""
+        return self.vocabulary.encode(df, self.coded_features)
+
 
 def run_is_accepted() -> Column:
     return is_accepted(F.col("test_metrics.f1_score"), F.col("test_metrics.roc_auc"))
@@ -88,7 +96,7 @@ class Registry:
         version, run_id = run.select(version_name(), "run_id").first()
         serving = self.latest()
         if serving is None or (serving["model_version"], serving["run_id"]) != (version, run_id):
-            classifier.save(f"{self._model_folder(version, run_id)}/model")
+            classifier.save(self.spark, f"{self._model_folder(version, run_id)}/model")
             vocabulary.save(f"{self._model_folder(version, run_id)}/vocabulary")
             self.register(run)
         return version
@@ -111,7 +119,7 @@ class Registry:
         if not exists(self.spark, folder):
             raise NothingPublished(f"Version {pointer['model_version']} was registered without a saved model")
         vocabulary = Vocabulary.load(self.spark, f"{folder}/vocabulary")
-        return PublishedModel(pointer["model_version"], Classifier.load(f"{folder}/model"), vocabulary)
+        return PublishedModel(pointer["model_version"], Classifier.load(self.spark, f"{folder}/model"), vocabulary)
 
     def _serving(self) -> dict:
         if (pointer := self.latest()) is None:

@@ -1,17 +1,19 @@
-"""Cross-validation, model comparison and grid search. Every fit is distributed, and independent fits overlap."""
+"""Cross-validation, model comparison and grid search. Boosted fits share their passes, and other fits overlap."""
 
 import itertools
 import logging
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propense.concurrency import map_concurrently
-from propense.models.classifier import Classifier, arrange, feature_columns, vectorize
-from propense.models.learners import Learner
+from propense.models.boosting import fit_boosted
+from propense.models.classifier import Classifier
+from propense.models.examples import arrange, feature_columns, point
+from propense.models.learners import Boosting, Learner
 from propense.models.spec import TrainingSpec
 from propense.operators.evaluation import Thresholds, binary_metrics
 from propense.operators.resampling import ORIGINAL, Resampler
@@ -29,6 +31,18 @@ class Folds:
     def __init__(self, examples: DataFrame, count: int = FOLDS):
         self.numbers = range(1, count + 1)
         self._rows = arrange(stratified_folds(examples, "row_id", count))
+        self._boosted = {}
+
+    def boost_together(self, learners: Iterable[Learner], left_out: Sequence[int | None]) -> None:
+        """Fit all boosting ``learners`` without each of the folds in one go, so that :meth:`fit` has them ready."""
+        boosters = [learner for learner in learners if isinstance(learner, Boosting)]
+        for bins in {booster.bins for booster in boosters}:
+            wanted = [(booster, fold) for booster in boosters if booster.bins == bins for fold in left_out]
+            self._boosted |= zip(wanted, fit_boosted(self._rows, [booster.trial(fold) for booster, fold in wanted]))
+
+    def fit(self, learner: Learner, left_out: int | None) -> Classifier:
+        examples = self.without(left_out)
+        return Classifier(feature_columns(examples), self._boosted.get((learner, left_out)) or learner.fit(examples))
 
     def without(self, fold: int | None) -> DataFrame:
         """The examples outside a fold; ``None`` gives them all."""
@@ -63,13 +77,15 @@ def cross_validate(spec: TrainingSpec, examples: DataFrame, folds: int = FOLDS)
     The spec's sampler sees only those others, so no synthetic row is validated on or made from a validated one.
     """
     dealt = Folds(examples, folds)
+    if spec.sampler == ORIGINAL:
+        dealt.boost_together([spec.learner()], dealt.numbers)
 
     def validate(fold: int) -> dict:
+        if spec.sampler == ORIGINAL:
+            return dealt.metrics(dealt.fit(spec.learner(), fold), fold)
         training = dealt.without(fold)
-        if spec.sampler != ORIGINAL:
-            resampler = Resampler(training.withColumnRenamed("row_id", "key"), "key", feature_columns(training))
-            training = arrange(resampler.training_set(spec.sampler))
-        return dealt.metrics(Classifier.fit(spec.learner(), training), fold)
+        resampler = Resampler(training.withColumnRenamed("row_id", "key"), "key", feature_columns(training))
+        return dealt.metrics(Classifier.fit(spec.learner(), arrange(resampler.training_set(spec.sampler))), fold)
 
     return map_concurrently(examples.sparkSession, validate, dealt.numbers)
 
@@ -81,15 +97,20 @@ def compare_models(
 
     ``is_best`` marks the highest test F1, the first on a tie, unless every F1 is 0.
     """
-    spark = test.sparkSession
-    dealt = dict(zip(training_sets, map_concurrently(spark, lambda rows: Folds(rows, folds), training_sets.values())))
+    spark, left_out = test.sparkSession, [None, *range(1, folds + 1)]
+
+    def deal(examples: DataFrame) -> Folds:
+        prepared = Folds(examples, folds)
+        prepared.boost_together([spec.learner() for spec in models], left_out)
+        return prepared
+
+    dealt = dict(zip(training_sets, map_concurrently(spark, deal, training_sets.values())))
     pairs = list(itertools.product(training_sets, models))
-    left_out = [None, *range(1, folds + 1)]
 
     def fit_and_measure(trial: tuple[tuple[str, TrainingSpec], int | None]) -> dict:
         (sampler, spec), fold = trial
         logger.info("Fitting %s on the %s rows, leaving out fold %s", spec.model_name, sampler, fold)
-        classifier = Classifier.fit(spec.learner(), dealt[sampler].without(fold))
+        classifier = dealt[sampler].fit(spec.learner(), fold)
         return measure(classifier, test) if fold is None else dealt[sampler].metrics(classifier, fold)
 
     figures = iter(map_concurrently(spark, fit_and_measure, itertools.product(pairs, left_out)))
@@ -122,11 +143,12 @@ def grid_search(
     settings = grid_settings(grid)
     learners = [spec.with_parameters(setting).learner() for setting in settings]
     families = by_covering_learner(learners)
+    dealt.boost_together(families, dealt.numbers)
 
     def validate(trial: tuple[Learner, int]) -> list[tuple[Learner, float]]:
         largest, fold = trial
         logger.info("Fitting %s for %d settings, leaving out fold %d", largest, len(families[largest]), fold)
-        scored = largest.try_covered(vectorize(dealt.without(fold)), vectorize(dealt.only(fold)), families[largest])
+        scored = score_variants(dealt.fit(largest, fold), families[largest], dealt.only(fold))
         return [(families[largest][row.variant], row.f1_score) for row in binary_metrics(scored, ["variant"]).collect()]
 
     scores = {learner: [] for learner in learners}
@@ -139,10 +161,18 @@ def grid_search(
     return SearchResult(
         [setting | {"cv_f1_mean": means[place], "is_best": place == best} for place, setting in enumerate(settings)],
         spec.with_parameters(settings[best]),
-        Classifier.fit(learners[best], dealt.without(None)),
+        dealt.fit(learners[best], None),
     )
 
 
+def score_variants(classifier: Classifier, family: Sequence[Learner], examples: DataFrame) -> DataFrame:
+    """(target, variant, probability) under each learner of a family, given the model of the one that covers them."""
+    if len(family) == 1:
+        return classifier.score(examples).select("target", F.lit(0).alias("variant"), "probability")
+    probabilities = classifier.model.probabilities(point(classifier.features), [learner.limits for learner in family])
+    return examples.select("target", F.posexplode(probabilities).alias("variant", "probability"))
+
+
 def grid_settings(grid: Mapping[str, Sequence]) -> list[dict]:
     return [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
 

@@ -1,5 +1,6 @@
 """The training spec: which sampler, model and parameters to use. Experiments write it, and training reads it."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -10,20 +11,24 @@ from propense.models.learners import MAX_DEPTH, Boosting, Forest, Learner, Logis
 from propense.operators.resampling import ORIGINAL, SAMPLERS, TOMEK
 from propense.sources.documents import read_document, write_document
 
+_BOOSTING = {"n_estimators": 100, "learning_rate": 0.1, "min_samples_leaf": 1, "max_bins": Boosting.bins}
+
 # The models on offer, in the order in which experiments try them, with their parameters' defaults. None sets no limit.
 MODEL_DEFAULTS: dict[str, dict[str, Any]] = {
     "logistic_regression": {"C": 1.0, "max_iter": 1000, "tol": 1e-6},
-    "decision_tree": {"max_depth": 10},
+    "decision_tree": {"max_depth": 10, "max_bins": 128},
     "random_forest": {
         "n_estimators": 100,
         "max_depth": None,
         "min_samples_split": 2,
         "min_samples_leaf": 1,
         "class_weight": None,
+        "max_bins": Forest.bins,
+        "max_rows": Forest.max_rows,
     },
-    "gradient_boosting": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1},
-    "boosting_subsampled": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 0.8},
-    "boosting_leaf_capped": {"n_estimators": 100, "max_depth": None, "learning_rate": 0.1, "num_leaves": 31},
+    "gradient_boosting": _BOOSTING | {"max_depth": 3},
+    "boosting_subsampled": _BOOSTING | {"max_depth": 6, "learning_rate": 0.3, "subsample": 0.8},
+    "boosting_leaf_capped": _BOOSTING | {"max_depth": None, "num_leaves": 31, "min_samples_leaf": 20},
 }
 
 # The values that tuning tries. Other models keep their defaults.
@@ -49,6 +54,16 @@ TUNING_GRIDS: dict[str, dict[str, list]] = {
     },
 }
 
+_RANGES = {
+    "n_estimators": (1, math.inf),
+    "max_depth": (0, MAX_DEPTH),
+    "num_leaves": (2, math.inf),
+    "min_samples_leaf": (1, math.inf),
+    "subsample": (0, 1),
+    "max_bins": (2, 2**16),
+    "max_rows": (1, math.inf),
+}
+
 
 @dataclass(frozen=True)
 class TrainingSpec:
@@ -87,22 +102,26 @@ class TrainingSpec:
         return replace(self, parameters={**self.parameters, **parameters})
 
     def learner(self) -> Learner:
-        """The MLlib learner for this spec. Specs that come down to the same fit give equal learners."""
+        """The learner for this spec. Specs that come down to the same fit give equal learners."""
         values = {name: _from_text(text) for name, text in self.text_parameters().items()}
         if self.model_name == "logistic_regression":
             return Logistic(values["C"], values["max_iter"], values["tol"])
-        depth = MAX_DEPTH if values["max_depth"] in (None, -1) else min(values["max_depth"], MAX_DEPTH)
+        if values["max_depth"] in (None, -1):
+            values["max_depth"] = MAX_DEPTH
+        for name, (least, most) in _RANGES.items():
+            if values.get(name) is not None and not least <= values[name] <= most:
+                raise ValueError(f"{name} must be from {least} to {most}")
+        depth, bins = values["max_depth"], values["max_bins"]
         if self.model_name == "decision_tree":
-            return Tree(depth)
+            return Tree(depth, bins)
+        trees, leaf_rows = values["n_estimators"], values["min_samples_leaf"]
         if self.model_name == "random_forest":
-            if values["class_weight"] not in (None, "balanced"):
-                raise ValueError("class_weight must be none or balanced")
-            sizes = values["min_samples_split"], values["min_samples_leaf"]
-            return Forest(values["n_estimators"], depth, *sizes, balanced=values["class_weight"] == "balanced")
-        if values.get("num_leaves"):
-            # MLlib grows whole levels, so the cap becomes the greatest depth at which a full tree still respects it.
-            depth = min(depth, values["num_leaves"].bit_length() - 1)
-        return Boosting(values["n_estimators"], depth, values["learning_rate"], values.get("subsample", 1.0))
+            if values["class_weight"] not in (None, "balanced") or values["max_rows"] is None:
+                raise ValueError("A forest needs a class_weight of none or balanced, and a number for max_rows")
+            balanced = values["class_weight"] == "balanced"
+            return Forest(trees, depth, values["min_samples_split"], leaf_rows, balanced, bins, values["max_rows"])
+        subsample, leaves = values.get("subsample", 1.0), values.get("num_leaves")
+        return Boosting(trees, depth, values["learning_rate"], subsample, leaves, leaf_rows, bins)
 
 
 def _from_text(text: str) -> int | float | str | None:

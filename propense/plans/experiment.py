@@ -10,7 +10,8 @@ from propense.concurrency import map_concurrently
 from propense.contacts import CONTACTS
 from propense.functions.reshaping import named
 from propense.layout import Layout
-from propense.models.classifier import Classifier, arrange
+from propense.models.classifier import Classifier
+from propense.models.examples import arrange
 from propense.models.selection import SearchResult, compare_models, grid_search, measure
 from propense.models.spec import MODEL_DEFAULTS, TUNING_GRIDS, TrainingSpec
 from propense.operators import association, correlation, profiling

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from propense.functions.classification import CONFUSION_CELLS, predicts_positive
 from propense.models import selection
-from propense.models.classifier import Classifier, arrange
-from propense.models.spec import TUNING_GRIDS, TrainingSpec
+from propense.models.classifier import Classifier
+from propense.models.examples import arrange
+from propense.models.spec import PRODUCTION_SPEC, TUNING_GRIDS, TrainingSpec
 from propense.operators.joins import spread
 from propense.operators.resampling import SMOTE
 from propense.operators.splitting import TEST, TRAIN
@@ -51,6 +52,17 @@ def boosting_leaf_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_by("boosting_leaf_capped", spark, data_dir)
 
 
+def boosting_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree by tree, how the production booster uses its leaves and how its training and test loss develop."""
+    history = encoded_history(spark, data_dir).split()
+    train, test = history.examples(TRAIN), history.examples(TEST)
+    return small_table(
+        spark,
+        Classifier.fit(PRODUCTION_SPEC.learner(), train).boosting_progress(train=train, test=test),
+        "tree_no int, leaves int, depth int, train_rows bigint, train_log_loss double, test_log_loss double",
+    )
+
+
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the linear classifier, fitted to convergence on all contacts, and the objective they reach."""
     examples = arrange(encoded_history(spark, data_dir).examples())

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propense.functions.classification import confidence_tier
-from propense.models.classifier import Classifier, arrange
+from propense.models.classifier import Classifier
+from propense.models.examples import arrange
 from propense.models.registry import Registry
 from propense.models.selection import measure
 from propense.models.spec import TrainingSpec

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,12 +23,17 @@ _CSV_DIALECT = {
 
 
 def read_table(
-    spark: SparkSession, path: str, file_format: str = "parquet", csv_types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    csv_types: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a Parquet or CSV table, and fail clearly if it is absent.
 
     A CSV table has the columns that its header names, typed by ``csv_types``; columns not listed there are text.
-    Without ``csv_types`` the types are inferred, which costs one more pass.
+    Without ``csv_types`` the types are inferred, which costs one more pass. Pass ``line_breaks=False`` when no value
+    holds one, so that Spark may split large files among tasks.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
@@ -36,10 +42,10 @@ def read_table(
     if file_format != "csv":
         raise ValueError(f"Unknown table format {file_format!r}; use parquet or csv")
     if csv_types is None:
-        return spark.read.options(**_CSV_DIALECT, multiLine=True, inferSchema=True).csv(path)
+        return spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, inferSchema=True).csv(path)
     names = spark.read.options(**_CSV_DIALECT).csv(path).columns
     schema = ", ".join(f"`{name}` {csv_types.get(name, 'string')}" for name in names)
-    return _csv_reader(spark, schema).csv(path, multiLine=True)
+    return _csv_reader(spark, schema).csv(path, multiLine=line_breaks)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -72,6 +78,12 @@ def as_dicts(report: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in report.collect()]
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A short text that changes with a table's rows, but not with their order."""
+    rows, checksum = df.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(38,0)"))).first()
+    return f"{rows}:{checksum}"
+
+
 def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
     # With its default null marker the reader also turns "" into null. A marker found in no file keeps the two apart.
     return spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False)

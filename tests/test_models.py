@@ -2,17 +2,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from propense.contacts import CONTACTS
 from propense.functions.classification import CONFUSION_CELLS
 from propense.models import selection
-from propense.models.classifier import Classifier, arrange, vectorize
-from propense.models.learners import Boosting, Forest, with_probability
+from propense.models.boosting import fit_boosted
+from propense.models.classifier import Classifier
+from propense.models.ensembles import LEAF
+from propense.models.examples import arrange
+from propense.models.learners import Boosting, Forest
 from propense.models.spec import MODEL_DEFAULTS, TUNING_GRIDS, TrainingSpec
+from propense.models.tree_growth import BoostingSettings, Gradients, Growth
 from propense.operators.evaluation import Thresholds
+from propense.operators.neighbours import nearest_neighbours
 from propense.plans.transformation import EncodedTable
 from propense.queries import modelling, shared_sql
-from propense.sources.tables import small_table
+from propense.sources.tables import fingerprint, small_table
 from tests.helpers import CONTACT_SCHEMA, assert_rows, made_up_contacts, tuples
 
 
@@ -28,16 +35,17 @@ def small(model_name: str) -> TrainingSpec:
 
 
 def scores_of(learner, train, test) -> list[tuple]:
-    return tuples(with_probability(learner.fit(vectorize(train)), vectorize(test)).select("target", "probability"))
+    return tuples(Classifier.fit(learner, train).score(test).select("target", "probability"))
 
 
 @pytest.mark.parametrize("model_name", MODEL_DEFAULTS)
-def test_every_model_passes_the_gate_and_scores_the_same_when_reloaded(model_name, splits, tmp_path):
+def test_every_model_passes_the_gate_and_scores_the_same_when_reloaded(model_name, spark, splits, tmp_path):
     train, test = splits
     classifier = Classifier.fit(small(model_name).learner(), train)
     assert selection.measure(classifier, test)["accepted"]
-    classifier.save(str(tmp_path / "model"))
-    assert_rows(Classifier.load(str(tmp_path / "model")).score(test), tuples(classifier.score(test)), tolerance=1e-12)
+    classifier.save(spark, str(tmp_path / "model"))
+    reloaded = Classifier.load(spark, str(tmp_path / "model"))
+    assert_rows(reloaded.score(test), tuples(classifier.score(test)), tolerance=1e-12)
     if model_name != "logistic_regression":
         ranking = classifier.importances()
         assert (ranking[0]["feature"], ranking[-1]["importance"]) == ("duration", 0)
@@ -65,18 +73,71 @@ def test_spec_reads_text_parameters_and_rejects_what_it_does_not_know(spark, tmp
     for unknown in (("oracle",), ("decision_tree", "random"), ("decision_tree", "smote", {"num_leaves": 3})):
         with pytest.raises(ValueError):
             TrainingSpec(*unknown)
-
-
-@pytest.mark.parametrize("leaves, depth, expected", [(31, None, 4), (32, None, 5), (50, 15, 5), (50, 3, 3)])
-def test_leaf_cap_and_depth_are_both_respected(leaves, depth, expected):
-    spec = TrainingSpec("boosting_leaf_capped", parameters={"num_leaves": leaves, "max_depth": depth})
-    assert spec.learner().depth == expected
+    with pytest.raises(ValueError, match="max_depth"):
+        TrainingSpec("random_forest", parameters={"max_depth": 31}).learner()
+
+
+def best_first_values(bins: np.ndarray, targets: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Each row's value in a first tree, found by trying every split of every leaf before each step."""
+
+    def step(rows: np.ndarray) -> float:
+        return (targets[rows] - 0.5).sum() / (len(rows) / 4 + 1)
+
+    def score(rows: np.ndarray) -> float:
+        return step(rows) * (targets[rows] - 0.5).sum()
+
+    leaves = [(0, np.arange(len(targets)))]
+    while len(leaves) != settings.leaves:
+        splits = [
+            (sum(map(score, sides)) - score(rows), place, sides)
+            for place, (depth, rows) in enumerate(leaves)
+            for values in bins[rows].T
+            for sides in ((rows[values <= cut], rows[values > cut]) for cut in np.unique(values))
+            if depth < settings.depth and min(map(len, sides)) >= settings.min_leaf_rows
+        ]
+        gain, place, sides = max(splits, key=lambda split: split[0], default=(0, None, None))
+        if gain < 1e-9:
+            break
+        leaves[place : place + 1] = [(leaves[place][0] + 1, rows) for rows in sides]
+    values = np.zeros(len(targets))
+    for _, rows in leaves:
+        values[rows] = settings.rate * step(rows)
+    return values
+
+
+@pytest.mark.parametrize("depth, leaves", [(0, None), (3, None), (30, 2), (30, 12), (4, 12), (30, 31)])
+def test_growing_by_levels_gives_the_best_first_tree(depth, leaves):
+    draw, widths = np.random.default_rng(1), np.array([9, 2, 6, 1])
+    bins = draw.integers(widths, size=(3_000, 4))
+    targets = draw.random(3_000) < 0.5 + 0.4 * np.sin(bins[:, 0] * bins[:, 2] + bins[:, 1])
+    settings = BoostingSettings(1, depth, 0.5, leaves=leaves, min_leaf_rows=40)
+    growth, gradients = Growth(settings, widths), Gradients(bins, widths, targets, np.zeros(3_000))
+    while len(growth.wanted):
+        growth.take(gradients.histograms(growth.tree, growth.wanted))
+    tips = (tree := growth.finish())[tree["feature"] == LEAF]
+    expected = best_first_values(bins, targets, settings)
+    assert np.sort(np.repeat(tips["value"], tips["rows"])) == pytest.approx(np.sort(expected))
+
+
+def test_boosting_gives_the_same_trees_whether_rows_or_trials_are_spread(splits, setting):
+    examples = splits[0].withColumn("fold", F.pmod(F.hash("row_id"), F.lit(3)) + 1)
+    trials = [Boosting(3, 2, 0.3, 0.8).trial(2), Boosting(2, 4, 0.1, leaves=5).trial(None), Boosting(11, 1, 1).trial(1)]
+    broadcast = fit_boosted(examples, trials)
+    setting("spark.propense.broadcastBytes", -1)
+    for one, other in zip(broadcast, fit_boosted(examples.repartition(3), trials), strict=True):
+        assert [tree.tobytes() for tree in one.trees] == [tree.tobytes() for tree in other.trees]
+
+
+def test_each_boosted_tree_draws_its_own_share_of_the_rows(splits):
+    rows = splits[0].count()
+    whole, half = ({tree["rows"][0] for tree in Boosting(8, 1, 0.1, share).fit(splits[0]).trees} for share in (1, 0.5))
+    assert whole == {rows} and len(half) > 1 and all(0.4 * rows < used < 0.6 * rows for used in half)
 
 
 def test_first_trees_score_like_a_shorter_fit(splits):
     train, test = splits
     longer, shorter = Boosting(5, 2, 0.3, 0.8), Boosting(3, 2, 0.3, 0.8)
-    tried = longer.try_covered(vectorize(train), vectorize(test), [longer, shorter])
+    tried = selection.score_variants(Classifier.fit(longer, train), [longer, shorter], test)
     assert_rows(tried.where("variant = 1").drop("variant"), scores_of(shorter, train, test))
 
 
@@ -84,14 +145,41 @@ def test_forest_variants_score_like_the_forests_they_stand_for(splits):
     train, test = splits
     full = Forest(4, 30, 2, 1, balanced=True)
     variants = [full, replace(full, min_split_rows=40), replace(full, trees=1, depth=1)]
-    tried = full.try_covered(vectorize(train), vectorize(test), variants).checkpoint()
+    tried = selection.score_variants(Classifier.fit(full, train), variants, test).checkpoint()
     whole, pruned, stump = (tried.where(f"variant = {number}").drop("variant") for number in range(3))
-    assert_rows(whole, scores_of(full, train, test))
-    assert_rows(pruned, scores_of(variants[1], train, test))
+    for scores, variant in zip((whole, pruned, stump), variants):
+        assert_rows(scores, scores_of(variant, train, test))
     assert sorted(tuples(whole)) != sorted(tuples(pruned))
     assert stump.select("probability").distinct().count() <= 2
 
 
+def test_balanced_weights_make_the_classes_equally_likely(splits):
+    train, test = splits
+    plain, balanced = (scores_of(Forest(20, 0, balanced=flag), train, test)[0][1] for flag in (False, True))
+    assert plain < 0.3 and balanced == pytest.approx(0.5, abs=0.03)
+
+
+def test_a_forest_is_fitted_on_a_bounded_sample_and_scores_every_row(splits):
+    train, learner = splits[0], small("random_forest").with_parameters({"max_rows": 100, "max_bins": 8}).learner()
+    classifier = Classifier.fit(learner, train)
+    assert {tree["rows"][0] for tree in classifier.model.trees} == {learner.rows_used(train.count())} == {100}
+    assert classifier.score(train).where("probability BETWEEN 0 AND 1").count() == train.count()
+
+
+def test_results_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    features = {name: F.pmod(F.hash("id", F.lit(name)), F.lit(10_000)) for name in "abc"}
+    target = (F.col("a") + F.col("b") > F.col("c") + 7_000).cast("int")
+    examples = spark.range(90_000).withColumns(features).withColumn("target", target).withColumnRenamed("id", "row_id")
+
+    def results(cores: int) -> list[str]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        tree = Classifier.fit(TrainingSpec("decision_tree", parameters={"max_depth": 4}).learner(), arrange(examples))
+        neighbours = nearest_neighbours(examples, "row_id", list(features), k=1, reach=0.3)
+        return [fingerprint(tree.score(examples)), fingerprint(neighbours)]
+
+    assert results(2) == results(8)
+
+
 @pytest.mark.parametrize("model_name, settings, fits", [("random_forest", 48, 4), ("boosting_subsampled", 24, 12)])
 def test_grid_settings_share_fits(model_name, settings, fits):
     grid = selection.grid_settings(TUNING_GRIDS[model_name])
@@ -100,7 +188,9 @@ def test_grid_settings_share_fits(model_name, settings, fits):
 
 
 def test_grid_search_equals_cross_validating_each_setting(splits):
-    spec, grid = TrainingSpec("gradient_boosting"), {"n_estimators": [1, 3], "max_depth": [0, 2]}
+    # Boosting starts from the share of positives, so a single tree needs a full step to predict any.
+    spec = TrainingSpec("gradient_boosting", parameters={"learning_rate": 1.0})
+    grid = {"n_estimators": [1, 3], "max_depth": [0, 2]}
     search = selection.grid_search(spec, grid, splits[0])
     alone = selection.cross_validate(spec.with_parameters({"n_estimators": 1, "max_depth": 2}), splits[0], folds=3)
     means = [setting["cv_f1_mean"] for setting in search.settings]

@@ -30,6 +30,14 @@ def test_csv_table_takes_its_columns_from_the_header(spark, tmp_path):
     assert tuples(read_table(spark, str(tmp_path / "table.csv"), "csv")) == [(5, 41)]
 
 
+def test_a_csv_file_without_line_breaks_in_its_values_is_read_by_several_tasks(spark, tmp_path, setting):
+    (tmp_path / "table.csv").write_text("\n".join(["age", *map(str, range(1_000))]))
+    setting("spark.sql.files.maxPartitionBytes", 1_000)
+    ages = read_table(spark, str(tmp_path / "table.csv"), "csv", {"age": "int"}, line_breaks=False)
+    assert ages.rdd.getNumPartitions() > 1
+    assert_rows(ages, [(age,) for age in range(1_000)])
+
+
 def test_absent_table_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table"):
         read_table(spark, str(tmp_path / "nothing"))
