@@ -18,13 +18,15 @@ from propense.contacts import BOOKKEEPING, CONTACTS, STREAM_SCHEMAS
 from propense.models.registry import NothingPublished
 from propense.models.spec import TrainingSpec
 from propense.operators.validation import FAIL
-from propense.plans.closed_loop import RetrainingLoop
+from propense.plans.challenge import run_challenge
+from propense.plans.closed_loop import REST_DAYS, WINDOW_DAYS, RetrainingLoop
 from propense.plans.evaluation import evaluate_saved_model
 from propense.plans.experiment import run_experiment
 from propense.plans.ingest import run_ingest
+from propense.plans.lineage import run_lineage
 from propense.plans.monitoring import BASELINE_F1, run_monitoring
 from propense.plans.project import Project, RunFolder, StaleStage
-from propense.plans.publishing import publish_trained_model
+from propense.plans.publishing import publish_trained_model, registry_report
 from propense.plans.retraining import DailyRetraining, TrainingRun
 from propense.plans.scoring import run_batch_scoring
 from propense.plans.training import run_training
@@ -53,6 +55,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "contacts": {"required": True, "help": "production contacts, with observed_at"},
     "baseline": {"help": "table to measure drift against; by default the project's baseline"},
     "format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the tables of contacts"},
+    "single_line": {"action": "store_true", "help": "no CSV value holds a line break, so large files may be split"},
     "rules": {"required": True, "help": "column rules, as a Parquet table or a .json document"},
     "spec": {"help": "JSON training spec; by default the project's experiment's, or else the production default"},
     "strict": {"action": "store_true", "help": "let a validation WARNING stop the run too"},
@@ -61,6 +64,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "predictions": {"required": True, "help": "Parquet log of predictions"},
     "outcomes": {"required": True, "help": "Parquet table of reported outcomes"},
     "baseline_f1": {"type": float, "default": BASELINE_F1, "help": "the F1 that the served model should keep"},
+    "window_days": {"type": int, "default": WINDOW_DAYS, "help": "how many days of contacts a retraining learns from"},
+    "rest_days": {"type": int, "default": REST_DAYS, "help": "the fewest days between two retrainings"},
+    "runs": {"help": "Parquet table of training runs; by default the project's own records"},
     "files_per_batch": {"type": int, "help": "the most new files that one batch takes; by default all"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'; by default stop when caught up"},
 }
@@ -87,7 +93,8 @@ class Call:
         return read_table(self.spark, self.options.lines)
 
     def contacts(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, self.options.format, BOOKKEEPING | CONTACTS.types)
+        types, line_breaks = BOOKKEEPING | CONTACTS.types, not self.options.single_line
+        return read_table(self.spark, path, self.options.format, types, line_breaks)
 
     def table(self) -> DataFrame:
         return self.contacts(self.options.table) if self.options.table else read_table(self.spark, self.run.clean_table)
@@ -132,9 +139,10 @@ def job(*options: str, passed: Callable[[Any], bool] = lambda result: True) -> C
     return register
 
 
-_TABLE = "run", "table", "format", "key"
+_FORMAT = "format", "single_line"
+_TABLE = "run", "table", *_FORMAT, "key"
 _STREAM = "files_per_batch", "interval"
-_PRODUCTION = "contacts", "baseline", "format", "predictions", "outcomes", "baseline_f1"
+_PRODUCTION = "contacts", "baseline", *_FORMAT, "predictions", "outcomes", "baseline_f1"
 
 
 @job("run", "lines", "lines_format")
@@ -150,7 +158,7 @@ def validate(call: Call) -> dict:
     return run_validation(call.table(), call.rules(), call.project.baseline, call.run.validation, ignore=ignore)
 
 
-@job("run", "table", "format", "rules")
+@job("run", "table", *_FORMAT, "rules")
 def quarantine(call: Call) -> dict:
     """Separate the rows that break the rules from the sound ones."""
     return {"folder": call.run.root, "faulty_rows": run_quarantine(call.table(), call.rules(), call.run.root).count()}
@@ -204,6 +212,18 @@ def experiment(call: Call) -> dict:
     return run_experiment(call.table(), call.options.key, call.project.experiment)["summary"]
 
 
+@job("run", "contacts", *_FORMAT, "rules", "spec", passed=lambda report: report[-1]["serving"])
+def challenge(call: Call) -> list[dict]:
+    """Train on new contacts, and replace the served model only if the new one beats it on the same held-out rows."""
+    return run_challenge(call.contacts(call.options.contacts), "contact_id", call.rules(), call.spec(), call.run)
+
+
+@job()
+def versions(call: Call) -> list[dict]:
+    """List each date's published model with its sizes, settings and figures."""
+    return as_dicts(registry_report(call.project.registry).orderBy("run_date"))
+
+
 @job()
 def model_info(call: Call) -> dict:
     """Show the registry entry of the version being served."""
@@ -226,12 +246,20 @@ def monitor(call: Call) -> list[dict]:
     return as_dicts(days.select("report_date", "drifted_columns", "f1_score", "reason").orderBy("report_date"))
 
 
-@job(*_PRODUCTION, "rules", "spec")
+@job("predictions", "runs")
+def lineage(call: Call) -> dict:
+    """Trace every logged prediction to its model version, and count the predictions by how current that was."""
+    runs = read_table(call.spark, call.options.runs) if call.options.runs else call.project.training_runs()
+    folder = f"{call.project.root}/lineage"
+    trail = run_lineage(read_table(call.spark, call.options.predictions), runs, folder)
+    return {"folder": folder} | dict(trail.groupBy("status").count().collect())
+
+
+@job(*_PRODUCTION, "rules", "spec", "window_days", "rest_days")
 def retrain_on_drift(call: Call) -> list[dict]:
     """Monitor day by day, and retrain and publish when drift or degradation calls for it."""
-    loop = RetrainingLoop(
-        *call.production(), call.rules(), call.spec(), call.project, baseline_f1=call.options.baseline_f1
-    )
+    settings = {name: getattr(call.options, name) for name in ("baseline_f1", "window_days", "rest_days")}
+    loop = RetrainingLoop(*call.production(), call.rules(), call.spec(), call.project, **settings)
     return as_dicts(loop.run(call.baseline()).orderBy("report_date"))
 
 
@@ -258,7 +286,7 @@ def stream_violations(call: Call) -> StreamJob:
     return start_rule_violations(contacts, call.rules(), call.stream_folder())
 
 
-@job("contacts", "baseline", "format", *_STREAM)
+@job("contacts", "baseline", *_FORMAT, *_STREAM)
 def stream_drift(call: Call) -> StreamJob:
     """Keep each day's drift summary current."""
     contacts = call.stream(call.options.contacts, "recent_contacts")

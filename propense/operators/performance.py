@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propense.functions.classification import HIGH_FROM, is_probability
 from propense.functions.numbers import percentage
+from propense.functions.periods import day_of
 from propense.operators.ordering import row_numbers
 
 # A model has degraded when its F1 is more than this below its baseline.
@@ -52,6 +53,21 @@ def pair_with_outcomes(
     return attach_outcomes(log, outcomes, carry, positive, negative).where(F.col("target").isNotNull())
 
 
+def outcomes_as_known(log: DataFrame, outcomes: DataFrame, positive: str = "yes", negative: str = "no") -> DataFrame:
+    """(prediction_id, known_on, probability, target): a prediction's answer on each day that brought one.
+
+    An answer is known once it is both scored and reported. A correction counts on its own day and changes no earlier.
+    """
+    reports = outcomes.where(F.col("y").isin(positive, negative))
+    report = F.struct("reported_at", (F.col("y") == positive).cast("int").alias("target"))
+    daily = reports.groupBy("prediction_id", day_of("reported_at").alias("day")).agg(F.max(report).alias("report"))
+    return (
+        daily.join(distinct_predictions(log, ["scored_at"]), "prediction_id")
+        .groupBy("prediction_id", F.greatest("day", day_of("scored_at")).alias("known_on"), "probability")
+        .agg(F.max("report")["target"].alias("target"))
+    )
+
+
 def with_degradation(
     df: DataFrame, baseline_f1: Column, current_f1: Column, max_drop: float = MAX_F1_DROP
 ) -> DataFrame:

@@ -10,31 +10,42 @@ from propense.contacts import CONTACTS
 from propense.functions.periods import day_of
 from propense.functions.reshaping import named
 from propense.layout import Layout
+from propense.models.registry import PublishedModel
 from propense.models.spec import TrainingSpec
 from propense.operators.drift import ks_test
+from propense.operators.encoding import Vocabulary
+from propense.operators.evaluation import binary_metrics
 from propense.operators.frequencies import value_counts
+from propense.operators.performance import outcomes_as_known
 from propense.operators.validation import split_by_faults
-from propense.plans.monitoring import BASELINE_F1, DAY, daily_counts, daily_performance, retraining_decisions
+from propense.plans.monitoring import BASELINE_F1, DAY, daily_counts, retraining_decisions
 from propense.plans.project import Project
 from propense.plans.retraining import TrainingRun
+from propense.plans.training import load_trained
 from propense.rules import TableRules
-from propense.sources.tables import as_dicts, small_table, write_table
+from propense.sources.tables import as_dicts, fingerprint, small_table, write_table
 from propense.sources.workspace import checkpoint
 
+WINDOW_DAYS = 7
+REST_DAYS = 7
+
 _JOURNAL_SCHEMA = """
-    report_date date, drifted_features int, f1_score double, reason string, action string,
+    report_date date, drifted_features int, f1_score double, expected_f1 double, reason string, action string,
     training_rows bigint, test_f1 double, test_roc_auc double, serving_version string
 """
 
 
 @dataclass(frozen=True)
 class RetrainingLoop:
-    """Walks through the days of ``contacts`` (with a ``key``, observed_at and arrived_at) and the prediction log.
+    """Walks through the days of ``contacts`` (with a ``key``, observed_at and arrived_at) and of reported outcomes.
+
+    Each day is judged only on what was known by its end: drift on its contacts that had arrived, and F1 on the answers
+    that came in. Until the loop publishes a model, those are the outcomes of logged predictions, held against
+    ``baseline_f1``. Afterwards the new model scores each day's contacts and is held against its own test F1, and its
+    training table is the baseline for drift, so what has been answered stops firing.
 
-    A day that calls for retraining trains on the sound contacts of the last ``window_days`` days that had arrived by
-    then, unless the previous attempt is less than ``rest_days`` old. A published model's training table becomes the
-    baseline of the days after it, so drift that has been answered stops firing. Finished runs are not repeated, so
-    calling :meth:`run` again with more days trains only for those.
+    A day that calls for retraining trains on the sound contacts of the last ``window_days`` days, unless the previous
+    attempt is less than ``rest_days`` old. Calling :meth:`run` again with more days trains only for those.
     """
 
     contacts: DataFrame
@@ -46,22 +57,27 @@ class RetrainingLoop:
     key: str = "contact_id"
     layout: Layout = CONTACTS
     baseline_f1: float = BASELINE_F1
-    window_days: int = 7
-    rest_days: int = 7
+    window_days: int = WINDOW_DAYS
+    rest_days: int = REST_DAYS
 
     def run(self, baseline: DataFrame) -> DataFrame:
         """Write and return the journal. A day's ``action`` is none, resting, invalid_data, rejected or published."""
-        counts = checkpoint(daily_counts(self.contacts, self.layout))
-        performance = checkpoint(daily_performance(self.log, self.outcomes, self.layout))
+        layout, punctual = self.layout, self.contacts.where(day_of("arrived_at") <= day_of("observed_at"))
+        counts = checkpoint(daily_counts(punctual, layout))
 
-        def decide(against: DataFrame, after: date | None) -> list[dict]:
+        def decide(against: DataFrame, scored: DataFrame, expected_f1: float, after: date | None) -> list[dict]:
             is_open = F.lit(True) if after is None else F.col("report_date") > after
-            tests = ks_test(value_counts(against, self.layout.numeric), counts.where(is_open), DAY)
-            days = retraining_decisions(tests, performance.where(is_open), len(self.layout.numeric), self.baseline_f1)
-            return sorted(as_dicts(days), key=lambda day: day["report_date"], reverse=True)
-
-        journal, last_attempt, serving = [], None, None
-        pending = decide(baseline, None)
+            tests = ks_test(value_counts(against, layout.numeric), counts.where(is_open), DAY)
+            performance = binary_metrics(scored.where(is_open), DAY)
+            days = retraining_decisions(tests, performance, len(layout.numeric), expected_f1)
+            return as_dicts(days.withColumn("expected_f1", F.lit(expected_f1)).orderBy(F.desc("report_date")))
+
+        reports = self.outcomes.withColumnRenamed(layout.label, "y")
+        logged = outcomes_as_known(self.log, reports, layout.positive, layout.negative)
+        pending = decide(baseline, logged.withColumnRenamed("known_on", "report_date"), self.baseline_f1, None)
+        # The first walk notes what was being served, since a later one finds the loop's own models in the registry.
+        at_start = self.project.run("loop").once("start", lambda: self.project.registry.latest() or {})
+        journal, last_attempt, serving = [], None, at_start.get("model_version")
         while pending:
             day = pending.pop()
             today = day["report_date"]
@@ -74,24 +90,35 @@ class RetrainingLoop:
                 summary = attempt.complete()
                 day |= _outcome(summary)
                 if summary["published"]:
-                    serving, pending = summary["model_version"], decide(attempt.table, today)
+                    serving = summary["model_version"]
+                    scored = self._scored_by(attempt, serving, punctual)
+                    pending = decide(attempt.table, scored, summary["f1_score"], today)
             journal.append(day | {"serving_version": serving})
         return write_table(small_table(self.project.spark, journal, _JOURNAL_SCHEMA), f"{self.project.root}/journal")
 
     def _attempt(self, today: date) -> TrainingRun:
-        folder = self.project.run(f"triggered-{today}")
-
-        def gather() -> dict:
-            is_recent = day_of("observed_at").between(today - timedelta(days=self.window_days - 1), today)
-            known = self.contacts.where(is_recent & (day_of("arrived_at") <= today))
-            sound, _ = split_by_faults(known, self.rules.for_columns(self.layout.fields))
-            latest_copy = F.max(F.struct("arrived_at", *map(named, self.layout.fields))).alias("latest")
-            rows = sound.groupBy(self.key).agg(latest_copy).select(self.key, "latest.*").drop("arrived_at").dropna()
-            return {"row_count": write_table(rows, folder.clean_table).count()}
-
-        folder.once("gather", gather)
-        table, as_of = folder.spark.read.parquet(folder.clean_table), datetime.combine(today, time(23, 59, 59))
-        return TrainingRun(table, self.key, self.rules, self.spec, folder, self.layout, folds=0, as_of=as_of)
+        is_recent = day_of("observed_at").between(today - timedelta(days=self.window_days - 1), today)
+        rows = self._sound_rows(self.contacts.where(is_recent & (day_of("arrived_at") <= today)), by=[])
+        inputs = fingerprint(rows), self.rules, self.spec.as_document()
+        folder = self.project.run(f"triggered-{today}").on_inputs(*inputs)
+        folder.once("gather", lambda: {"row_count": write_table(rows, folder.clean_table).count()})
+        as_of = datetime.combine(today, time(23, 59)) + timedelta(seconds=folder.revision)
+        table = folder.spark.read.parquet(folder.clean_table)
+        return TrainingRun(table, self.key, self.rules, self.spec, folder, self.layout, as_of=as_of)
+
+    def _scored_by(self, attempt: TrainingRun, version: str, contacts: DataFrame) -> DataFrame:
+        """Each day's contacts that the attempt's model can take, with their target and its probability."""
+        run = attempt.folder
+        model = PublishedModel(version, load_trained(run)[1], Vocabulary.load(run.spark, run.vocabulary))
+        daily = self._sound_rows(contacts.withColumn("report_date", day_of("observed_at")), by=DAY)
+        return model.classifier.score(model.encode(daily.select("*", self.layout.target())).dropna())
+
+    def _sound_rows(self, contacts: DataFrame, by: list[str]) -> DataFrame:
+        """The latest copy that keeps the rules of each contact, within each ``by`` group."""
+        sound, _ = split_by_faults(contacts, self.rules.for_columns(self.layout.fields))
+        latest_copy = F.max(F.struct("arrived_at", *map(named, self.layout.fields))).alias("latest")
+        rows = sound.groupBy(*by, self.key).agg(latest_copy)
+        return rows.select(*by, self.key, "latest.*").drop("arrived_at").dropna()
 
 
 def _outcome(summary: dict) -> dict:

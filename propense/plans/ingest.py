@@ -1,6 +1,7 @@
 """Ingestion: delivered lines in, a typed Parquet table and its metadata out."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -20,15 +21,21 @@ PREVIEW_ROWS = 5
 
 
 def run_ingest(
-    lines: DataFrame, source: str, run: RunFolder, layout: Layout = CONTACTS, whole_files: DataFrame | None = None
+    lines: DataFrame,
+    source: str,
+    run: RunFolder,
+    layout: Layout = CONTACTS,
+    whole_files: DataFrame | None = None,
+    keep: Sequence[str] = ("line_id",),
 ) -> dict:
     """Overwrite the run's clean table with the cleaned ``lines`` of ``source``, and write and return its metadata.
 
-    All counts are taken while the table is being written, so they cost no further pass.
+    The columns in ``keep`` come before the fields. All counts are taken while the table is being written, so they cost
+    no further pass.
     """
     is_data = ~F.col("is_header")
     counts = Observation()
-    parsed = parse_lines(mark_headers(lines, whole_files), layout, ["line_id", "is_header"]).observe(
+    parsed = parse_lines(mark_headers(lines, whole_files), layout, [*keep, "is_header"]).observe(
         counts,
         F.count("*").alias("lines_read"),
         F.count_if("is_header").alias("header_lines"),

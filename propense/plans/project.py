@@ -1,5 +1,6 @@
 """Where the jobs keep their files."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -53,8 +54,8 @@ class Project:
 class RunFolder:
     """The paths through which the stages of one run hand over their results."""
 
-    def __init__(self, project: Project, name: str):
-        self.project, self.spark, self.name = project, project.spark, name
+    def __init__(self, project: Project, name: str, revision: int = 0):
+        self.project, self.spark, self.name, self.revision = project, project.spark, name, revision
         self.root = f"{project.root}/runs/{name}"
         self.clean_table = f"{self.root}/ingest/clean"
         self.ingest_metadata = f"{self.root}/ingest/metadata.json"
@@ -70,9 +71,17 @@ class RunFolder:
         self.push_report = f"{self.root}/push_report"
         self.summary = f"{self.root}/summary.json"
 
+    def on_inputs(self, *inputs: object) -> "RunFolder":
+        """This run for inputs that are known by their ``repr``. If they have changed, no stage counts as finished."""
+        path, digest = f"{self.root}/inputs.json", hashlib.sha256(repr(inputs).encode()).hexdigest()
+        known = read_document(self.spark, path) if exists(self.spark, path) else {"digest": None, "revision": -1}
+        if known["digest"] != digest:
+            write_document(self.spark, path, known := {"digest": digest, "revision": known["revision"] + 1})
+        return RunFolder(self.project, self.name, known["revision"])
+
     def once(self, stage: str, work: Callable[[], dict]) -> dict:
-        """Run a stage unless an earlier attempt finished it, and return its result either way."""
-        marker = f"{self.root}/finished/{stage}.json"
+        """Run a stage unless an earlier attempt at this revision finished it, and return its result either way."""
+        marker = f"{self.root}/finished/{self.revision}/{stage}.json"
         if not exists(self.spark, marker):
             write_document(self.spark, marker, work())
         return read_document(self.spark, marker)

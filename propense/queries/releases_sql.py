@@ -1,4 +1,4 @@
-"""The push report in DuckDB SQL."""
+"""The push report and the audit trail in DuckDB SQL."""
 
 PUSH_REPORT = """
     SELECT run_id, published,
@@ -13,3 +13,19 @@ PUSH_REPORT = """
                 AND NOT isnan(f1 + test_metrics.roc_auc), false) AS published
         FROM training_runs)
 """
+
+PREDICTION_LINEAGE = f"""
+    WITH runs AS (FROM training_runs JOIN ({PUSH_REPORT}) USING (run_id)),
+    predictions AS (
+        SELECT *, (
+            SELECT list(run_id ORDER BY finished_at DESC, run_id DESC) FROM runs
+            WHERE published AND finished_at <= scored_at) AS newest_first
+        FROM (SELECT DISTINCT prediction_id, scored_at, run_id FROM prediction_log))
+    SELECT prediction_id, scored_at, run_id, model_name, hyperparameters, model_version,
+        newest_first[1] AS latest_run_id,
+        CASE WHEN published IS NULL THEN 'unknown' WHEN NOT published THEN 'rejected'
+            WHEN scored_at < finished_at THEN 'early' WHEN run_id = latest_run_id THEN 'current'
+            ELSE 'stale' END AS status,
+        list_position(newest_first, run_id)::BIGINT - 1 AS runs_behind
+    FROM predictions LEFT JOIN runs USING (run_id)
+"""

@@ -116,7 +116,8 @@ def _revised_outcomes(log: DataFrame, outcomes: DataFrame, layout: Layout) -> Da
     """
     answer, stamp = F.col(layout.label), F.col("stamp")
     target = (answer == layout.positive).cast("int").alias("target")
-    reports = outcomes.where(answer.isin(layout.positive, layout.negative)).select("prediction_id", "reported_at", target)
+    answers = outcomes.where(answer.isin(layout.positive, layout.negative))
+    reports = answers.select("prediction_id", "reported_at", target)
     predictions = answered_predictions(log, [day_of("scored_at").alias("report_date")])
     events = predictions.unionByName(reports, allowMissingColumns=True).withColumn("stamp", F.current_timestamp())
     state = events.groupBy("prediction_id").agg(

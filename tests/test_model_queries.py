@@ -1,17 +1,17 @@
-"""The queries that fit many models, end to end on the history. Fewer and smaller trees keep them quick."""
+"""The queries that fit models, end to end on the history, with their full numbers of trees, folds and settings."""
 
+import json
 import math
 import re
 import statistics
 
 import pytest
 
-from propense.models.spec import TrainingSpec
-from propense.plans import experiment
+from propense.models.spec import MODEL_DEFAULTS
+from propense.operators.evaluation import Thresholds
+from propense.operators.resampling import SAMPLERS
 from propense.queries import ingestion_sql, modelling, releases
 
-FEW_TREES = TrainingSpec("boosting_leaf_capped", parameters={"n_estimators": 4})
-
 
 @pytest.fixture(scope="module")
 def sizes(database) -> tuple[int, int, int]:
@@ -20,49 +20,79 @@ def sizes(database) -> tuple[int, int, int]:
     return rows, positives, math.ceil(rows / 5)
 
 
-def test_cross_validation_scores_every_row_once(spark, data_dir, sizes):
-    folds = modelling.cross_validate(spark, data_dir).collect()
+@pytest.mark.parametrize("model_name", MODEL_DEFAULTS)
+def test_every_model_scores_all_contacts_and_passes_the_gate(model_name, spark, data_dir, sizes):
+    scored = getattr(modelling, model_name)(spark, data_dir).checkpoint()
+    assert dict(scored.groupBy("split").count().collect()) == {"train": sizes[0] - sizes[2], "test": sizes[2]}
+    assert scored.where("prediction = int(probability > 0.5) AND probability BETWEEN 0 AND 1").count() == sizes[0]
+    tested = Thresholds(scored.where("split = 'test'")).metrics().first()
+    assert tested.f1_score >= 0.3 and tested.roc_auc >= 0.7
+
+
+def test_duration_is_the_most_important_feature(spark, data_dir):
+    ranking = modelling.feature_importance(spark, data_dir).collect()
+    assert (len(ranking), ranking[0].feature) == (16, "duration")
+    assert sum(entry.importance for entry in ranking) == pytest.approx(1)
+
+
+def test_the_production_booster_spends_its_leaves(spark, data_dir, sizes):
+    trees = modelling.boosting_diagnostics(spark, data_dir).toPandas().sort_values("tree_no")
+    assert list(trees.tree_no) == list(range(1, 101)) and set(trees.train_rows) == {sizes[0] - sizes[2]}
+    assert trees.leaves.max() == trees.leaves.median() == 50 and 6 < trees.depth.median() <= trees.depth.max() <= 15
+    share = sizes[1] / sizes[0]
+    assert trees.train_log_loss.is_monotonic_decreasing
+    assert trees.test_log_loss.iloc[-1] < -share * math.log(share) - (1 - share) * math.log(1 - share)
+
+
+@pytest.mark.parametrize("query", [modelling.cross_validate, modelling.cross_validate_resampled])
+def test_cross_validation_scores_every_row_once(query, spark, data_dir, sizes):
+    folds = query(spark, data_dir).collect()
     scores = [2 * fold.tp / (2 * fold.tp + fold.fp + fold.fn) for fold in folds]
     assert (folds[0].total_rows, folds[0].total_positives) == sizes[:2]
     assert (folds[0].f1_mean, folds[0].f1_std) == pytest.approx((statistics.fmean(scores), statistics.pstdev(scores)))
     assert folds[0].f1_mean >= 0.3
 
 
-def test_comparison_marks_the_best_pair(spark, data_dir, sizes, monkeypatch):
-    monkeypatch.setattr(experiment, "ALL_MODELS", [TrainingSpec("decision_tree", parameters={"max_depth": 3})])
+def test_comparison_marks_the_best_pair(spark, data_dir, sizes):
     pairs = modelling.compare_models(spark, data_dir).collect()
-    assert [pair.sampler for pair in pairs] == ["original", "smote", "tomek", "smote_tomek"]
+    assert [pair[:2] for pair in pairs] == [(sampler, name) for sampler in SAMPLERS for name in MODEL_DEFAULTS]
     (best,) = [pair for pair in pairs if pair.is_best]
     assert best == max(pairs, key=lambda pair: pair.f1_score)
     assert best.test_rows == sizes[2] and best.f1_score >= 0.3 and best.roc_auc >= 0.7
 
 
-def test_only_the_best_setting_of_a_grid_is_tested(spark, data_dir, sizes, monkeypatch):
-    grid = {"n_estimators": [1, 3], "max_depth": [3], "subsample": [0.8, 1.0]}
-    monkeypatch.setitem(modelling.TUNING_GRIDS, "boosting_subsampled", grid)
-    settings = modelling.grid_search_subsampled(spark, data_dir).collect()
+def test_the_experiment_names_a_winner(spark, data_dir, sizes):
+    summary = modelling.experiment_job(spark, data_dir).first()
+    assert (*summary[:4], summary.top_feature) == (*sizes, 24, "duration")
+    assert set(json.loads(summary.hyperparameters)) == set(MODEL_DEFAULTS[summary.model_name])
+    assert summary.f1_score >= 0.3 and summary.roc_auc >= 0.7
+
+
+@pytest.mark.parametrize("kind, count", [("forest", 48), ("subsampled", 24), ("leaf_capped", 24)])
+def test_only_the_best_setting_of_a_grid_is_tested(kind, count, spark, data_dir, sizes):
+    settings = getattr(modelling, f"grid_search_{kind}")(spark, data_dir).collect()
+    shallow, deeper = sorted({setting.max_depth for setting in settings})[:2]
+    by_depth = [[one.cv_f1_mean for one in settings if one.max_depth == depth] for depth in (shallow, deeper)]
+    assert by_depth[0] != by_depth[1]
     (best,) = [setting for setting in settings if setting.test_f1 is not None]
-    assert len(settings) == 4 and best.is_best and best == max(settings, key=lambda setting: setting.cv_f1_mean)
+    assert len(settings) == count and best.is_best and best == max(settings, key=lambda setting: setting.cv_f1_mean)
     assert best.train_rows == sizes[0] - sizes[2] and best.test_f1 >= 0.3 and best.test_roc_auc >= 0.7
 
 
-def test_training_job(spark, data_dir, sizes, monkeypatch):
-    monkeypatch.setattr(releases, "WITHOUT_RESAMPLING", FEW_TREES)
+def test_training_job(spark, data_dir, sizes):
     run = releases.training_job(spark, data_dir).first()
     assert (run.train_rows + run.test_rows, run.tp + run.fp + run.fn + run.tn) == (sizes[0], sizes[2])
     assert run.test_f1 == pytest.approx(2 * run.tp / (2 * run.tp + run.fp + run.fn))
     assert len(run.cv_f1_scores) == 5 and min(run.test_f1, run.cv_f1_mean) >= 0.3 and run.test_roc_auc >= 0.7
 
 
-def test_train_and_publish_job(spark, data_dir, sizes, monkeypatch):
-    monkeypatch.setattr(releases, "PRODUCTION_SPEC", FEW_TREES)
+def test_train_and_publish_job(spark, data_dir, sizes):
     run = releases.train_and_publish_job(spark, data_dir).first()
     assert (run.input_rows, run.test_rows, run.published) == (sizes[0], sizes[2], True)
     assert re.fullmatch(rf"v_\d{{8}}_\d{{6}}_f1_{run.f1_score:.4f}", run.model_version)
 
 
-def test_daily_retraining_job(spark, data_dir, database, monkeypatch):
-    monkeypatch.setattr(releases, "WITHOUT_RESAMPLING", FEW_TREES)
+def test_daily_retraining_job(spark, data_dir, database):
     days = releases.daily_retraining_job(spark, data_dir).collect()
     clean = database.sql(f"SELECT delivered_at::DATE, count(*) FROM {ingestion_sql.CLEAN_LINES} GROUP BY 1 ORDER BY 1")
     assert [(day.run_date, day.clean_rows) for day in days] == clean.fetchall()
@@ -72,3 +102,24 @@ def test_daily_retraining_job(spark, data_dir, database, monkeypatch):
         assert day.trained == (day.validation_status != "FAIL") and day.serving_date == serving
         assert day.published == (day.trained and day.f1_score >= 0.3 and day.roc_auc >= 0.7)
     assert serving is not None
+
+
+def test_the_registry_records_each_daily_model(spark, data_dir):
+    models = releases.registry_report_job(spark, data_dir).orderBy("run_date").collect()
+    assert [model.is_latest for model in models] == [False] * (len(models) - 1) + [True]
+    for model in models:
+        assert (model.n_estimators, model.learning_rate, model.max_depth, model.num_leaves) == (100, 0.1, 15, 50)
+        assert model.model_version == f"v_{model.run_date:%Y%m%d}_000000_f1_{model.test_f1:.4f}"
+        assert model.test_rows == math.ceil((model.train_rows + model.test_rows) / 5)
+        assert len(model.cv_f1_scores) == 5 and 0.3 <= model.cv_f1_mean == pytest.approx(sum(model.cv_f1_scores) / 5)
+
+
+def test_the_better_of_champion_and_challenger_is_served(spark, data_dir, sizes):
+    champion, challenger = releases.champion_challenger_job(spark, data_dir).collect()
+    assert (champion.train_rows, champion.cv_f1_scores, len(challenger.cv_f1_scores)) == (sizes[0], None, 5)
+    assert champion.tp + champion.fn == challenger.tp + challenger.fn
+    for model in (champion, challenger):
+        held_out = math.ceil((challenger.train_rows + model.test_rows) / 5)
+        assert model.tp + model.fp + model.fn + model.tn == model.test_rows == held_out
+        assert model.f1_score >= 0.3 and model.roc_auc >= 0.7
+    assert challenger.serving == (challenger.f1_score > champion.f1_score) != champion.serving

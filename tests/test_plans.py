@@ -7,13 +7,15 @@ import pytest
 from propense.contacts import CONTACTS, STREAM_SCHEMAS
 from propense.models.spec import TrainingSpec
 from propense.plans import retraining
+from propense.plans.challenge import publish_first_champion, run_challenge
 from propense.plans.closed_loop import RetrainingLoop
 from propense.plans.evaluation import evaluate_saved_model
 from propense.plans.experiment import run_experiment
+from propense.plans.lineage import run_lineage
 from propense.plans.project import StaleStage
-from propense.plans.publishing import publish_trained_model
+from propense.plans.publishing import publish_trained_model, registry_report
 from propense.plans.retraining import DailyRetraining, TrainingRun
-from propense.plans.training import run_training
+from propense.plans.training import RUN_SCHEMA, run_training
 from propense.plans.transformation import run_transformation
 from propense.sources.documents import exists, read_document
 from propense.sources.tables import small_table
@@ -72,9 +74,32 @@ def test_daily_runs_resume_after_a_stop_and_serve_only_accepted_models(spark, pr
     assert (project.registry.entries().count(), project.training_runs().count()) == (1, 2)
 
 
+def test_a_date_starts_over_when_more_files_arrive_and_only_then(spark, project):
+    def run(*files: tuple[int, int]) -> tuple:
+        lines = [
+            (hour * 1_000 + number, f"file-{hour}", number, datetime(2025, 4, 1, hour), text)
+            for hour, rows in files
+            for number, text in enumerate(["header", *map(as_line, made_up_contacts(rows, hour))], 1)
+        ]
+        delivered = table(spark, STREAM_SCHEMAS["contact_lines"], *lines)
+        (day,) = DailyRetraining(delivered, "deliveries", RULES, QUICK, project, folds=2).catch_up()
+        return day["input_rows"], day["published"]
+
+    assert run((6, 50)) == (50, False) and registry_report(project.registry).count() == 0
+    assert run((6, 50), (18, 150)) == run((6, 50), (18, 150)) == (200, True)
+    assert project.registry.entries().count() == 1
+    assert run((6, 50), (18, 150), (20, 100)) == (300, True)
+    assert tuples(registry_report(project.registry).select("train_rows", "is_latest")) == [(240, True)]
+
+
 def test_drift_triggers_one_retraining_and_then_counts_as_normal(spark, project):
     drifted = {"campaign": 5, "pdays": 90, "previous": 3}
-    days = {1: made_up_contacts(150), 2: made_up_contacts(150, 2, **drifted), 3: made_up_contacts(150, 3, **drifted)}
+
+    def only_yes_from(job: str, day: int) -> list[dict]:
+        return [row | {"y": "yes" if row["job"] == job else "no"} for row in made_up_contacts(150, 2, **drifted)]
+
+    days = {1: made_up_contacts(150), 2: only_yes_from("student", 2), 3: only_yes_from("student", 3)}
+    days[4] = only_yes_from("retired", 4)
     days[2] += [days[2][0], *made_up_contacts(5, 4, y="maybe", **drifted)]
     rows = [
         contact | dict.fromkeys(["observed_at", "arrived_at"], datetime(2025, 3, day, 12))
@@ -82,17 +107,56 @@ def test_drift_triggers_one_retraining_and_then_counts_as_normal(spark, project)
         for contact in contacts
     ]
     contacts = small_table(spark, rows, f"{CONTACT_SCHEMA}, observed_at timestamp_ntz, arrived_at timestamp_ntz")
-    log = table(spark, STREAM_SCHEMAS["prediction_log"], (1, 1, datetime(2025, 3, 4), 0.9))
-    outcomes = table(spark, STREAM_SCHEMAS["outcomes"], (1, datetime(2025, 3, 5), "no"))
+    # A wrong prediction of the first day, whose outcome is reported only after the last.
+    log = table(spark, STREAM_SCHEMAS["prediction_log"], (1, 1, datetime(2025, 3, 1), 0.9))
+    outcomes = table(spark, STREAM_SCHEMAS["outcomes"], (1, datetime(2025, 3, 30), "no"))
 
     loop = RetrainingLoop(contacts, log, outcomes, RULES, QUICK, project, window_days=1)
     journal = loop.run(small_table(spark, made_up_contacts(150), CONTACT_SCHEMA)).orderBy("report_date")
     version = project.registry.load_latest().version
-    assert tuples(journal.select("reason", "action", "training_rows", "serving_version")) == [
-        ("none", "none", None, None),
-        ("drift", "published", 150, version),
-        ("none", "none", None, version),
-        ("performance", "resting", None, version),
+    decisions = journal.select("reason", "action", "training_rows", "serving_version", "f1_score", "expected_f1")
+    assert tuples(decisions) == [
+        ("none", "none", None, None, None, 0.5),
+        ("drift", "published", 150, version, None, 0.5),
+        ("none", "none", None, version, 1.0, 1.0),
+        ("performance", "resting", None, version, 0.0, 1.0),
+    ]
+
+
+def test_a_challenger_is_published_only_if_it_beats_the_champion(spark, project):
+    history = small_table(spark, made_up_contacts(200), CONTACT_SCHEMA)
+    publish_first_champion(history, "contact_id", QUICK, project.registry)
+    changed = [row | {"y": "yes" if row["job"] == "student" else "no"} for row in made_up_contacts(150, 1)]
+    unusable = [changed[0] | fault for fault in ({"job": "pilot"}, {"age": 5}, {"balance": None})]
+    contacts = small_table(spark, [*changed, changed[0], *unusable], CONTACT_SCHEMA)
+
+    def serving_after(name: str) -> tuple:
+        report = run_challenge(contacts, "contact_id", RULES, QUICK, project.run(name))
+        return [(model["train_rows"], model["serving"]) for model in report], project.registry.latest()
+
+    (won, winner), (tied, still) = serving_after("first"), serving_after("again")
+    assert (won, tied, still) == ([(200, False), (120, True)], [(120, True), (120, False)], winner)
+    assert spark.read.parquet(f"{project.run('first').root}/set_aside").count() == 3
+
+
+def test_lineage_places_each_prediction_among_the_published_runs(spark, tmp_path):
+    finished = {1: (1, 0.5), 2: (3, 0.5), 3: (3, 0.5), 4: (2, float("nan"))}
+    runs = [
+        {"run_id": run_id, "finished_at": datetime(2025, 3, day, 12), "test_metrics": {"f1_score": f1, "roc_auc": 0.9}}
+        for run_id, (day, f1) in finished.items()
+    ]
+    scored = [(1, 1, 11), (1, 1, 12), (1, 3, 11), (1, 3, 12), (2, 9, 0), (4, 2, 13), (5, 2, 0)]
+    log = [(number, run_id, datetime(2025, 3, *moment), None) for number, (run_id, *moment) in enumerate(scored)]
+    log = table(spark, STREAM_SCHEMAS["prediction_log"], *log, log[0])
+    trail = run_lineage(log, small_table(spark, runs, RUN_SCHEMA), str(tmp_path / "trail")).orderBy("prediction_id")
+    assert tuples(trail.select("status", "latest_run_id", "runs_behind")) == [
+        ("early", None, None),
+        ("current", 1, 0),
+        ("current", 1, 0),
+        ("stale", 3, 2),
+        ("stale", 3, 1),
+        ("rejected", 1, None),
+        ("unknown", 1, None),
     ]
 
 
