@@ -124,8 +124,9 @@ def _training_sample(docs: DataFrame, limit: int) -> pa.Table:
     )
     sizes = broadcast_if_small(docs.groupBy(F.col("lang").cast("string").alias("lang")).count())
     # A uniform draw times the language's size estimates the text's rank in its language, without sorting any.
-    ranked = labelled.select("lang", "draw").distinct().join(sizes, "lang")
-    chosen = ranked.orderBy(F.col("draw").cast("double") * F.col("count"), "lang", "draw").limit(limit)
+    rank = F.col("draw") / 2**62 * F.col("count")
+    ranked = labelled.select("lang", "draw").distinct().join(sizes, "lang").where(rank < limit)
+    chosen = ranked.orderBy(rank, "lang", "draw").limit(limit)
     bag = map_texts(_subword_counts, "text", "buckets array<int>, counts array<int>")
     return (
         labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from propense.llm.monotone_trees import FlatTrees, fit_monotone_trees
 from propense.llm.texts import Words, as_lists, as_struct, flat_bytes, map_texts, scramble, window_hashes
+from propense.sources.workspace import store
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -88,12 +89,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     statistics leave the executors. Null ids and labels are ignored, repeated rows count once, and of conflicting
     labels the bad one wins. With no labelled document, the model keeps whatever passes the fixed rules.
     """
-    by_chance = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where(F.col("quality").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.groupBy("doc_id").agg(F.min(F.col("quality").cast("double") > 0).alias("is_good"))
+    known = store(known.groupBy("doc_id").agg(F.min(F.col("quality").cast("double") > 0).alias("is_good")), "labels")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(draw < max_training_rows).orderBy(draw, "doc_id").limit(max_training_rows)
     sample = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen.orderBy(*by_chance).limit(max_training_rows)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "is_good", map_texts(_feature_lists, "text", "array<double>").alias("features"))
         .groupBy("doc_id", "is_good")
         .agg(F.max("features").alias("features"))
