@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from propense.llm.texts import whole_text
 from propense.operators.joins import broadcast_if_small
+from propense.sources.workspace import store
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -51,14 +52,18 @@ def find_leaks(
 
     An item shorter than ``window`` is matched whole. One under ``min_item_tokens``, such as a null or empty one, cannot
     be told from ordinary prose and matches nothing. Null and empty documents hold no leak, and repeated rows on either
-    side count once. The benchmark is broadcast only if it measures small enough.
+    side count once. Only the hashes of the items' windows are broadcast, and only if they measure small enough.
     """
-    items = broadcast_if_small(_item_windows(benchmark, window, min_item_tokens))
+    items = store(_item_windows(benchmark, window, min_item_tokens), "item-windows")
     widths = [width for (width,) in items.select("width").distinct().collect()]
     texts = docs.select("doc_id", _text_hash().alias("text_hash"), whole_text("text").alias("text"))
-    windows = _windows(_templates(texts).withColumn("width", F.explode(F.lit(widths or [window]))))
-    found = F.transform(F.slice("tokens", "start", "width"), lambda token: F.lower(token))
-    matches = windows.join(items, ["window", "width"]).withColumn("found", found)
+    matches = (
+        _windows(_templates(texts).withColumn("width", F.explode(F.lit(widths or [window]))))
+        .select("doc_id", "text_hash", "start", "width", "window", F.slice("tokens", "start", "width").alias("found"))
+        .join(broadcast_if_small(items.select("window").distinct()), "window")
+        .join(items, ["window", "width"])
+        .withColumn("found", F.transform("found", lambda token: F.lower(token)))
+    )
 
     item = ["doc_id", "text_hash", "item_id", "wording", "item_tokens"]
     slots = F.filter(F.arrays_zip("kinds", "values", "found"), lambda slot: _is_slot(slot["kinds"]))
