@@ -10,7 +10,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(doc_id, component_id) for each document that two-column ``links`` connect to a smaller one, the smallest.
 
     A step is a minimum per node and a join, so no node's neighbours are ever gathered, and a chain of n documents
-    takes about log n rounds.
+    takes about log n passes.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = store(links.select(*ends).where(F.col("high") != F.col("low")).distinct(), "edges")

@@ -1,6 +1,6 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in Spark SQL.
 
-Linked documents start in even, arbitrary shards. Round by round, each asks to move to the shard that holds most of its
+Linked documents start in even, arbitrary shards. Pass by pass, each asks to move to the shard that holds most of its
 neighbours, and quotas admit as many as keep every shard within its capacity. Documents without links cut no edge
 wherever they go, so they are placed last and fill what room is left.
 """
@@ -19,12 +19,12 @@ _PLACED = ["doc_id", "weight", "degree", "shard"]
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, weight: Column | None = None, max_rounds: int = 12
+    docs: DataFrame, links: DataFrame, shards: int, weight: Column | None = None, max_passes: int = 12
 ) -> DataFrame:
     """(doc_id, shard, slot) for each document, keeping together the ends of the two-column ``links``.
 
     Without a ``weight``, the shards' row counts are at most one apart. With one, such as bytes, their totals are even
-    but for the last documents admitted. ``slot`` numbers a shard's documents from 0 by id. Rounds end when two in a row
+    but for the last documents admitted. ``slot`` numbers a shard's documents from 0 by id. Passes end when two in a row
     bring no improvement, and the placement with the fewest cut links is returned; a rerun gives the same.
 
     Rows without an id are left out, and rows that share one are one document, of their greatest weight. A weight that
@@ -42,7 +42,7 @@ def assign_shards(
     capacities = _even_shares(total or 0, shards)
 
     placed = store(_pour(nodes.where(is_linked), _even_shares(linked or 0, shards)), "placement")
-    placed = _propagate(placed, edges, capacities, max_rounds)
+    placed = _propagate(placed, edges, capacities, max_passes)
     everything = placed.unionByName(_pour(nodes.where(~is_linked), _room(placed, capacities)))
     numbered = row_numbers(everything.select("doc_id", "shard"), ["shard"], ["doc_id"], "slot")
     return numbered.withColumn("slot", F.col("slot") - 1)
@@ -64,22 +64,22 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return known.select(F.explode(pairs).alias("pair")).select(*ends).distinct()
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, capacities: Sequence[int], max_rounds: int) -> DataFrame:
+def _propagate(placed: DataFrame, edges: DataFrame, capacities: Sequence[int], max_passes: int) -> DataFrame:
     wishes = best = _wishes(placed, edges)
-    fewest_cut, idle_rounds = _cut_links(wishes), 0
-    for round_number in range(max_rounds):
-        if fewest_cut == 0 or idle_rounds == 2:
+    fewest_cut, idle_passes = _cut_links(wishes), 0
+    for pass_number in range(max_passes):
+        if fewest_cut == 0 or idle_passes == 2:
             break
-        idle_rounds += 1
+        idle_passes += 1
         # Two neighbours that both moved would only trade places. So a document follows a better connected one, and
-        # in every other round it may also follow several lesser ones.
-        may_move = F.col("follows_senior") | ((F.col("gain") > 1) & F.lit(round_number % 2 == 1))
+        # in every other pass it may also follow several lesser ones.
+        may_move = F.col("follows_senior") | ((F.col("gain") > 1) & F.lit(pass_number % 2 == 1))
         movers = wishes.where((F.col("gain") > 0) & may_move)
         quotas = broadcast_if_small(_quotas(movers, _room(wishes, capacities)))
         if quotas.count():
             wishes = _wishes(store(_after_moves(wishes, movers, quotas), "placement"), edges)
             if (cut := _cut_links(wishes)) < fewest_cut:
-                best, fewest_cut, idle_rounds = wishes, cut, 0
+                best, fewest_cut, idle_passes = wishes, cut, 0
     return best.select(_PLACED)
 
 

@@ -31,7 +31,7 @@ def test_propagation_finds_communities_and_keeps_counts_even(spark):
     draw = random.Random(0)
     links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(200) for _ in range(3)]
     arguments = spark.range(222).toDF("doc_id"), table(spark, LINKS, *links), 4
-    before, after = (placement(assign_shards(*arguments, max_rounds=rounds), 4) for rounds in (0, 5))
+    before, after = (placement(assign_shards(*arguments, max_passes=passes), 4) for passes in (0, 5))
     cut_before, cut_after = (sum(shard[one] != shard[other] for one, other in links) for shard in (before, after))
     assert len(after) == 222 and spread_of(after, 4) <= 1 and cut_after < cut_before / 3
 
