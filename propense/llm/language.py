@@ -5,10 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from propense.llm.texts import Words, as_lists, as_struct, flat_bytes, map_texts, offsets_of, ranges
+from propense.llm.texts import Words, as_struct, flat_bytes, map_texts, offsets_of, ranges
 from propense.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -78,9 +78,9 @@ def fit_language_model(
     more, from which predictions reach ``precision``. With nothing to learn from, every text is undetermined.
     """
     sample = _training_sample(docs, max_training_rows)
-    if not len(sample):
+    if not sample:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), 1.0)
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     bags, random = _Bags(sample), np.random.default_rng(seed)
     is_spare = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % 5 == 4
     embeddings, weights = _descend(bags, labels, np.flatnonzero(~is_spare), steps, random)
@@ -91,6 +91,9 @@ def fit_language_model(
     excerpts = embeddings[bags.draw(spare, random)].mean(axis=1) @ weights
     temperature = _temperature(np.vstack([whole, excerpts]), np.tile(labels[spare], 2))
     min_score = _least_reliable_score(_softmax(whole / temperature), labels[spare], precision)
+    if len(languages) < _DIMENSIONS:
+        # Averaging is linear, so the output layer can be applied to the embeddings once, which makes them smaller.
+        embeddings, weights = embeddings @ weights.astype(np.float32), np.eye(len(languages))
     return LanguageModel(languages.tolist(), np.ascontiguousarray(embeddings.T), weights / temperature, min_score)
 
 
@@ -105,19 +108,19 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.intp), np.maximum(lengths[:, None] - widths + 1, 0).sum(axis=1)
 
 
-def _subword_counts(texts: pa.Array) -> pa.Array:
+def _packed_bags(texts: pa.Array) -> pa.Array:
+    """For each text, its distinct buckets followed by their running counts, as unsigned 32-bit integers."""
     words = Words.of(pc.utf8_lower(texts))
     buckets, sizes = _subwords(words.distinct)
     starts, bags = offsets_of(sizes), []
     for ids in np.split(words.ids, offsets_of(words.counts)[1:-1]):
-        bags.append(np.unique(buckets[ranges(starts[ids], sizes[ids])], return_counts=True))
-    lengths = np.array([len(found) for found, _ in bags])
-    found, counts = (as_lists(np.concatenate(column, dtype=np.int32), lengths) for column in zip(*bags))
-    return as_struct({"buckets": found, "counts": counts})
+        found, counts = np.unique(buckets[ranges(starts[ids], sizes[ids])], return_counts=True)
+        bags.append(np.array([found, np.cumsum(counts)], np.uint32).tobytes())
+    return pa.array(bags, pa.binary())
 
 
-def _training_sample(docs: DataFrame, limit: int) -> pa.Table:
-    """(lang, buckets, counts) of at most ``limit`` distinct texts, in order of language."""
+def _training_sample(docs: DataFrame, limit: int) -> list[Row]:
+    """(lang, draw, bag) of at most ``limit`` distinct texts, in order of language."""
     text = F.col("text").cast("string")
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         F.col("lang").cast("string"), text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2**62)).alias("draw")
@@ -127,33 +130,26 @@ def _training_sample(docs: DataFrame, limit: int) -> pa.Table:
     rank = F.col("draw") / 2**62 * F.col("count")
     ranked = labelled.select("lang", "draw").distinct().join(sizes, "lang").where(rank < limit)
     chosen = ranked.orderBy(rank, "lang", "draw").limit(limit)
-    bag = map_texts(_subword_counts, "text", "buckets array<int>, counts array<int>")
-    return (
-        labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-        .distinct()
-        .select("lang", "draw", bag.alias("bag"))
-        .select("lang", "draw", "bag.*")
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("draw", "ascending")])
-    )
+    texts = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    return sorted(texts.select("lang", "draw", map_texts(_packed_bags, "text", "binary").alias("bag")).collect())
 
 
 class _Bags:
-    """The subword counts of the sampled documents."""
+    """The subword counts of the sampled documents, read in place."""
 
-    def __init__(self, sample: pa.Table):
-        self.buckets = pc.list_flatten(sample["buckets"]).to_numpy()
-        self.before = offsets_of(pc.list_flatten(sample["counts"]).to_numpy())
-        self.offsets = offsets_of(pc.list_value_length(sample["buckets"]).to_numpy())
+    def __init__(self, sample: list[Row]):
+        self._bags = [np.frombuffer(row.bag, np.uint32).reshape(2, -1) for row in sample]
 
     def draw(self, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        low, high = self.before[self.offsets[rows], None], self.before[self.offsets[rows + 1], None]
-        places = random.integers(low, high, (len(rows), _BATCH_SUBWORDS))
-        return self.buckets[np.searchsorted(self.before, places, "right") - 1]
+        drawn = np.empty((len(rows), _BATCH_SUBWORDS), np.intp)
+        for place, shares in enumerate(random.random(drawn.shape)):
+            buckets, running = self._bags[rows[place]]
+            drawn[place] = buckets[running.searchsorted((shares * running[-1]).astype(np.uint32), "right")]
+        return drawn
 
     def mean(self, row: int, embeddings: np.ndarray) -> np.ndarray:
-        start, end = self.offsets[row : row + 2]
-        return np.average(embeddings[self.buckets[start:end]], axis=0, weights=np.diff(self.before[start : end + 1]))
+        buckets, running = self._bags[row]
+        return np.average(embeddings[buckets], axis=0, weights=np.diff(running, prepend=0))
 
 
 def _descend(
