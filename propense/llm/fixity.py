@@ -33,11 +33,12 @@ class MerkleTree:
         """Read the WARC files under ``replica`` once, and write their tree to the new ``folder``."""
         tree = cls(spark, folder)
         address = F.concat(F.substring(F.sha2("file", 256), 1, 32), F.lpad(F.hex("offset"), 12, "0"))
-        hash_records(spark, replica, split_bytes).withColumn("node", address).write.parquet(tree._path(_LEAVES))
+        tree._write(_LEAVES, hash_records(spark, replica, split_bytes).withColumn("node", address))
         for below, digits in pairwise(reversed(_LEVEL_DIGITS)):
-            children = F.array_join(F.sort_array(F.collect_list(F.concat("node", "digest"))), "")
-            parents = tree.level(below).groupBy(F.substring("node", 1, digits)).agg(F.sha2(children, 256))
-            parents.toDF("node", "digest").write.parquet(tree._path(digits))
+            child = F.unhex(F.concat(F.substr("node", F.lit(digits + 1)), "digest"))
+            digest = F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(child)), F.hex), ""), 256)
+            parents = tree.level(below).groupBy(F.substring("node", 1, digits)).agg(digest)
+            tree._write(digits, parents.toDF("node", "digest"))
         return tree
 
     def root(self) -> str | None:
@@ -46,10 +47,10 @@ class MerkleTree:
         return top and top.digest
 
     def level(self, digits: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(digits))
+        return self.spark.read.parquet(f"{self.folder}/level-{digits}")
 
-    def _path(self, digits: int) -> str:
-        return f"{self.folder}/level-{digits}"
+    def _write(self, digits: int, nodes: DataFrame) -> None:
+        nodes.write.parquet(f"{self.folder}/level-{digits}", compression="zstd")
 
 
 def audit(trees: Mapping[str, MerkleTree]) -> DataFrame:

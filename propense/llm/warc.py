@@ -114,7 +114,7 @@ def _record(page_id: str, url: str, html: str, date: str) -> bytes:
         "Content-Length": len(block),
     }
     lines = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in header.items())])
-    return gzip.compress(lines.encode() + _RECORD_END + block + _RECORD_END, compresslevel=1, mtime=0)
+    return gzip.compress(lines.encode() + _RECORD_END + block + _RECORD_END, compresslevel=6, mtime=0)
 
 
 def _hash_split(file: pa.NativeFile, name: str, start: int, end: int) -> Iterator[dict]:
