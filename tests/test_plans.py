@@ -170,7 +170,8 @@ def test_experiment_leaves_a_spec_for_training(spark, project):
     assert sizes == [400, sum(contact["y"] == "yes" for contact in contacts), 80, 8]
     assert (summary["model_name"], summary["top_feature"]) == ("decision_tree", "duration")
     assert summary["f1_score"] > 0.7
-    assert project.spec() == TrainingSpec("decision_tree", summary["sampler"], {"max_depth": "3"}, CONTACTS.categorical)
+    tuned = {"max_depth": "3", "max_bins": "128"}
+    assert project.spec() == TrainingSpec("decision_tree", summary["sampler"], tuned, CONTACTS.categorical)
 
     results = read_document(spark, f"{project.experiment}/results.json")
     f1_scores = [pair["f1_score"] for pair in results["comparison"]]
