@@ -6,10 +6,10 @@ match is sure to end, and most of the resulting *segments* have been seen before
 
 import os
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from propense.llm.texts import as_binary, as_lists, flat_bytes
 
@@ -29,12 +29,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SegmentEncoder:
     """Turns texts into token ids through ``encode_new``, which gives each segment's ids as packed 32-bit integers.
 
-    It remembers up to about ``capacity`` segments. Frequent ones turn up early, so when it is full it forgets the
-    younger half.
+    Each worker remembers up to ``capacity`` segments. Frequent ones turn up early, so only the youngest are replaced.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], capacity: int = 600_000):
-        self._encode_new, self._capacity, self._known = encode_new, capacity, {}
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], capacity: int = 280_000):
+        self._encode_new, self._capacity = encode_new, capacity
+        # A Python worker keeps its copy of a broadcast value from task to task, and with it what was put in.
+        self._memory = SparkSession.active().sparkContext.broadcast({})
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
@@ -45,15 +46,16 @@ class SegmentEncoder:
         return as_lists(ids.view(np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        packed = list(map(self._known.get, segments))
+        known = self._memory.value
+        while len(known) > 0.99 * self._capacity:
+            known.popitem()
+        packed = list(map(known.get, segments))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(new, self._encode_new([segments[place].decode() for place in new])):
             packed[place] = ids
             # Long segments rarely come again, and would make the memory's size unbounded.
-            if len(segments[place]) <= 32:
-                self._known[segments[place]] = ids
+            if len(known) < self._capacity and len(segments[place]) <= 32:
+                known[segments[place]] = ids
         return packed
 
 

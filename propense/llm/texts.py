@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than the text that they describe.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str) -> Column:
     """A text column with null as the empty text, and U+FFFD in place of bytes that are not UTF-8."""
@@ -27,8 +29,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python two chunks at a time, unless the session sets a size of its own.
+
+    By default it sends ten thousand rows at once, and both sides hold several copies of them outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
 def map_texts(work: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
     """Apply ``work`` to a text column chunk by chunk. It never sees a null and returns one value per text."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from propense.llm.segments import SegmentEncoder
-from propense.llm.texts import as_binary, chunks, offsets_of, whole_text
+from propense.llm.texts import as_binary, chunks, offsets_of, prefer_small_batches, whole_text
 from propense.llm.wavelet_matrix import BitPlane, WaveletMatrix
 from propense.operators.ordering import running_totals
 from propense.sources.documents import exists, qualified
@@ -89,6 +89,7 @@ class TokenStore:
         spark = docs.sparkSession
         if exists(spark, folder):
             raise FileExistsError(f"{folder} exists already")
+        prefer_small_batches(spark)
         store, uri, encode = cls(spark, folder), qualified(spark, folder), _library_encoder(tokenizer_path)
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +207,7 @@ def _library_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
     splits_by_pattern = splitter.get("type") == "ByteLevel" and splitter["use_regex"]
     alters_text = settings["normalizer"] or splitter.get("add_prefix_space")
     if splits_by_pattern and not alters_text and all(token["special"] for token in settings["added_tokens"]):
-        return SegmentEncoder(encode_segments)
+        return SegmentEncoder(encode_segments, capacity=500_000)
     return lambda texts: encode(texts.to_pylist())
 
 

@@ -42,7 +42,7 @@ def test_a_perfect_hash_fills_every_slot_once(keys):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.text(AWKWARD_CHARACTERS)))
-def test_segments_never_cut_a_match_of_the_pattern(texts):
+def test_segments_never_cut_a_match_of_the_pattern(spark, texts):
     def lengths(text: str) -> list[int]:
         return [len(match) for match in regex.findall(SPLIT_PATTERN, text)]
 

@@ -68,7 +68,8 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(connected_components(links), [*((node, 0) for node in range(1, 40)), (51, 50)])
 
 
-def test_small_blocks_and_tiles_find_what_all_pairs_find(spark):
+def test_small_blocks_and_tiles_find_what_all_pairs_find(spark, setting):
+    setting("spark.sql.execution.arrow.maxBytesPerBatch", 1000)
     texts = [*drifting_copies(150), *ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", " One\ntwo "]
     docs = with_extra_columns(documents(spark, texts), "digest size tile block component_id")
     join = JaccardJoin(docs, shingle_words=4, threshold=0.85, block_bytes=9000, tile_documents=16)
