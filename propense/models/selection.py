@@ -3,8 +3,10 @@
 import itertools
 import logging
 import statistics
+from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from propense.models.spec import TrainingSpec
 from propense.operators.evaluation import Thresholds, binary_metrics
 from propense.operators.resampling import ORIGINAL, Resampler
 from propense.operators.splitting import stratified_folds
+from propense.sources.tables import as_dicts
+from propense.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -97,27 +101,48 @@ def compare_models(
 
     ``is_best`` marks the highest test F1, the first on a tie, unless every F1 is 0.
     """
-    spark, left_out = test.sparkSession, [None, *range(1, folds + 1)]
-
-    def deal(examples: DataFrame) -> Folds:
-        prepared = Folds(examples, folds)
-        prepared.boost_together([spec.learner() for spec in models], left_out)
-        return prepared
-
-    dealt = dict(zip(training_sets, map_concurrently(spark, deal, training_sets.values())))
-    pairs = list(itertools.product(training_sets, models))
-
-    def fit_and_measure(trial: tuple[tuple[str, TrainingSpec], int | None]) -> dict:
-        (sampler, spec), fold = trial
-        logger.info("Fitting %s on the %s rows, leaving out fold %s", spec.model_name, sampler, fold)
-        classifier = dealt[sampler].fit(spec.learner(), fold)
-        return measure(classifier, test) if fold is None else dealt[sampler].metrics(classifier, fold)
-
-    figures = iter(map_concurrently(spark, fit_and_measure, itertools.product(pairs, left_out)))
-    results = []
-    for sampler, spec in pairs:
-        on_test, *on_folds = itertools.islice(figures, len(left_out))
-        results.append({"sampler": sampler, "model_name": spec.model_name} | on_test | f1_spread(on_folds))
+    tried = map_concurrently(
+        test.sparkSession, lambda examples: try_models(examples, test, models, folds), training_sets.values()
+    )
+    return with_best_pair(dict(zip(training_sets, tried)))
+
+
+def try_models(examples: DataFrame, test: DataFrame, models: Sequence[TrainingSpec], folds: int = FOLDS) -> list[dict]:
+    """Each model's name, test metrics and cross-validated F1 on one training set.
+
+    A fit is dropped as soon as its scores are stored, and one sort of those gives the ROC-AUC of all models.
+    """
+    spark, dealt, learners = test.sparkSession, Folds(examples, folds), [spec.learner() for spec in models]
+    left_out = [None, *dealt.numbers]
+
+    def fit_and_score(trial: tuple[int, int | None]) -> DataFrame | dict:
+        place, fold = trial
+        logger.info("Fitting %s, leaving out fold %s", models[place].model_name, fold)
+        classifier = dealt.fit(learners[place], fold)
+        if fold is not None:
+            return dealt.metrics(classifier, fold)
+        return checkpoint(classifier.score(test).select(F.lit(place).alias("model"), "target", "probability"))
+
+    def run_trials(boosted: bool) -> dict:
+        places = [place for place, learner in enumerate(learners) if isinstance(learner, Boosting) == boosted]
+        dealt.boost_together([learners[place] for place in places], left_out)
+        trials = list(itertools.product(places, left_out))
+        return dict(zip(trials, map_concurrently(spark, fit_and_score, trials)))
+
+    found = ChainMap(*map_concurrently(spark, run_trials, [True, False]))
+    scored = reduce(lambda one, other: one.union(other), [found[place, None] for place in range(len(models))])
+    on_test = {metrics.pop("model"): metrics for metrics in as_dicts(Thresholds(scored, ["model"]).metrics())}
+    if not on_test:
+        raise ValueError("There are no test rows to compare the models on")
+    return [
+        {"model_name": spec.model_name} | on_test[place] | f1_spread([found[place, fold] for fold in dealt.numbers])
+        for place, spec in enumerate(models)
+    ]
+
+
+def with_best_pair(tried: Mapping[str, Sequence[dict]]) -> list[dict]:
+    """Each sampler's results of :func:`try_models` in one list, with their ``sampler`` and ``is_best``."""
+    results = [{"sampler": sampler} | result for sampler, own in tried.items() for result in own]
     best = max(results, key=lambda result: result["f1_score"])
     return [result | {"is_best": result is best and best["f1_score"] > 0} for result in results]
 

@@ -1,6 +1,6 @@
 """Rebalancing of a training table with SMOTE (Chawla et al., 2002), Tomek links (Tomek, 1976) or both."""
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ class Resampler:
         self._key, self._features, self._seed = key, features, seed
         self.class_sizes = {0: 0, 1: 0} | dict(df.groupBy("target").count().collect())
         self.minority = 1 if self.class_sizes[1] <= self.class_sizes[0] else 0
+        self._oversampled, self._oversampling = None, Lock()
 
     def rebalance(self, sampler: str) -> DataFrame:
         """(row_id, ``key``, source_id, neighbour_id, gap, ``features``, target, linked_id, removed) for every row.
@@ -69,23 +70,25 @@ class Resampler:
     def training_set(self, sampler: str) -> DataFrame:
         return kept_examples(self.rebalance(sampler), self._features)
 
-    def store_all(self, folder: str) -> dict[str, DataFrame]:
-        """Write every sampler's training set as a table under ``folder``."""
-
-        def store(samplers: tuple[str, ...]) -> dict[str, DataFrame]:
-            return {sampler: write_table(self.training_set(sampler), f"{folder}/{sampler}") for sampler in samplers}
+    def store(self, sampler: str, folder: str) -> DataFrame:
+        """Write a sampler's training set as a table under ``folder``."""
+        return write_table(self.training_set(sampler), f"{folder}/{sampler}")
 
-        # The oversampling samplers take turns, so that the second finds the synthetic rows ready.
-        real, synthetic = map_concurrently(self._rows.sparkSession, store, [(ORIGINAL, TOMEK), (SMOTE, SMOTE_TOMEK)])
-        return {sampler: (real | synthetic)[sampler] for sampler in SAMPLERS}
+    def store_all(self, folder: str) -> dict[str, DataFrame]:
+        stored = map_concurrently(self._rows.sparkSession, lambda sampler: self.store(sampler, folder), SAMPLERS)
+        return dict(zip(SAMPLERS, stored))
 
     def minority_neighbours(self) -> DataFrame:
         return nearest_neighbours(self._minority_rows(), self._key, self._features, NEIGHBOURS)
 
-    @cached_property
+    @property
     def oversampled(self) -> DataFrame:
         """The real rows and as many synthetic minority rows as make both classes equally frequent."""
-        return checkpoint(self._real_rows().unionByName(self._synthetic_rows(), allowMissingColumns=True))
+        with self._oversampling:
+            if self._oversampled is None:
+                rows = self._real_rows().unionByName(self._synthetic_rows(), allowMissingColumns=True)
+                self._oversampled = checkpoint(rows)
+        return self._oversampled
 
     def _minority_rows(self) -> DataFrame:
         return self._rows.where(F.col("target") == self.minority)

@@ -6,18 +6,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from propense.concurrency import map_concurrently
+from propense.concurrency import map_concurrently, run_concurrently
 from propense.contacts import CONTACTS
 from propense.functions.reshaping import named
 from propense.layout import Layout
 from propense.models.classifier import Classifier
 from propense.models.examples import arrange
-from propense.models.selection import SearchResult, compare_models, grid_search, measure
+from propense.models.selection import SearchResult, grid_search, measure, try_models, with_best_pair
 from propense.models.spec import MODEL_DEFAULTS, TUNING_GRIDS, TrainingSpec
 from propense.operators import association, correlation, profiling
 from propense.operators.encoding import INLINE_CATEGORIES
 from propense.operators.evaluation import METRICS, Thresholds, confusion_matrix
 from propense.operators.quality import side_by_side
+from propense.operators.resampling import SAMPLERS
 from propense.operators.splitting import TEST, TRAIN
 from propense.plans.transformation import EncodedTable
 from propense.sources.documents import write_document
@@ -47,10 +48,22 @@ def run_experiment(
     curves, which grow with the data, are tables beside them. If every F1 is 0 there is no winner and no spec.
     """
     encoded = EncodedTable.of(table, key, layout).split()
-    encoded.vocabulary.save(f"{folder}/vocabulary")
-    training_sets, test = encoded.resampler(TRAIN).store_all(f"{folder}/training_sets"), encoded.examples(TEST)
-    comparison = compare_models(training_sets, test, models)
-    sizes = encoded.rows.groupBy("split", "target").count().collect()
+    spark, resampler, test = table.sparkSession, encoded.resampler(TRAIN), encoded.examples(TEST)
+
+    def try_sampler(sampler: str) -> tuple[DataFrame, list[dict]]:
+        examples = resampler.store(sampler, f"{folder}/training_sets")
+        return examples, try_models(examples, test, models)
+
+    # A sampler's models start as soon as its rows are stored, while the others still search for neighbours.
+    tried, reports, sizes, _ = run_concurrently(
+        spark,
+        lambda: dict(zip(SAMPLERS, map_concurrently(spark, try_sampler, SAMPLERS))),
+        lambda: profile(table, encoded, layout),
+        encoded.rows.groupBy("split", "target").count().collect,
+        lambda: encoded.vocabulary.save(f"{folder}/vocabulary"),
+    )
+    training_sets = {sampler: examples for sampler, (examples, _) in tried.items()}
+    comparison = with_best_pair({sampler: figures for sampler, (_, figures) in tried.items()})
     results = {
         "summary": {
             "input_rows": sum(size["count"] for size in sizes),
@@ -58,7 +71,7 @@ def run_experiment(
             "test_rows": sum(size["count"] for size in sizes if size.split == TEST),
             "pairs_compared": len(comparison),
         },
-        "profile": profile(table, encoded, layout),
+        "profile": reports,
         # A vocabulary too long for a document is given by the path of its table.
         "vocabularies": {
             name: list(codes) if len(codes) <= INLINE_CATEGORIES else f"{folder}/vocabulary"
@@ -81,7 +94,7 @@ def run_experiment(
             "roc_auc": winner["test_metrics"]["roc_auc"],
             "top_feature": next((entry["feature"] for entry in winner["feature_importances"]), None),
         }
-    write_document(table.sparkSession, f"{folder}/results.json", results)
+    write_document(spark, f"{folder}/results.json", results)
     return results
 
 
@@ -126,13 +139,18 @@ def _finish_winner(
 ) -> dict:
     search, metrics = run_tuning(spec, grid, train, test, f"{folder}/spec.json")
     thresholds = Thresholds(search.classifier.score(test))
-    write_table(thresholds.roc_curve(), f"{folder}/roc_curve")
-    write_table(thresholds.pr_curve(), f"{folder}/pr_curve")
+    area, matrix, *_ = run_concurrently(
+        test.sparkSession,
+        lambda: thresholds.pr_auc().first().pr_auc,
+        lambda: as_dicts(confusion_matrix(thresholds.metrics(), [], layout.positive, layout.negative)),
+        lambda: write_table(thresholds.roc_curve(), f"{folder}/roc_curve"),
+        lambda: write_table(thresholds.pr_curve(), f"{folder}/pr_curve"),
+    )
     return {
         "spec": search.spec.as_document(),
         "tuning": search.settings,
-        "test_metrics": metrics | {"pr_auc": thresholds.pr_auc().first().pr_auc},
-        "confusion_matrix": as_dicts(confusion_matrix(thresholds.metrics(), [], layout.positive, layout.negative)),
+        "test_metrics": metrics | {"pr_auc": area},
+        "confusion_matrix": matrix,
         "roc_curve": f"{folder}/roc_curve",
         "pr_curve": f"{folder}/pr_curve",
         "feature_importances": search.classifier.importances(),
