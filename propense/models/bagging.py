@@ -18,7 +18,8 @@ from propense.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TREES_PER_TASK = 13
+# Trees times rows that make a task worth starting.
+_WORK_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ def fit_forest(examples: DataFrame, settings: ForestSettings) -> TreeEnsemble:
             trees = [_grow_tree(*shared.value, settings, number).tobytes() for number in batch["id"].to_pylist()]
             yield batch.append_column("nodes", pa.array(trees))
 
-    numbers = spark.range(settings.trees, numPartitions=math.ceil(settings.trees / _TREES_PER_TASK))
+    tasks = min(settings.trees, math.ceil(settings.trees * len(rows) / _WORK_PER_TASK))
+    numbers = spark.range(settings.trees, numPartitions=tasks)
     grown = numbers.mapInArrow(grow, "id bigint, nodes binary").toArrow().sort_by("id")
     shared.destroy()
     forest = TreeEnsemble([binning.unbinned(np.frombuffer(nodes, NODE)) for nodes in grown["nodes"].to_pylist()])

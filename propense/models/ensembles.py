@@ -42,13 +42,14 @@ class Limits(NamedTuple):
 
 def descend(tree: np.ndarray, points: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     """The leaf that each row of ``points`` reaches from the root, or from its node in ``start``."""
-    feature, left, threshold = tree["feature"].astype(np.intp), tree["left"].astype(np.intp), tree["threshold"].copy()
-    nodes, values = np.zeros(len(points), np.intp) if start is None else start.copy(), points.ravel()
-    moving = np.flatnonzero(feature[nodes] != LEAF)
-    while len(moving):
-        at = nodes[moving]
-        nodes[moving] = at = left[at] + (values[moving * points.shape[1] + feature[at]] > threshold[at])
-        moving = moving[feature[at] != LEAF]
+    # A leaf leads to itself, so all rows can take every step, which is cheaper than picking out those that still move.
+    is_split, feature = tree["feature"] != LEAF, np.maximum(tree["feature"], 0, dtype=np.intp)
+    left = np.where(is_split, tree["left"], np.arange(len(tree)))
+    threshold = np.where(is_split, tree["threshold"], np.inf)
+    values, row_starts = points.ravel(), np.arange(0, points.size, points.shape[1])
+    nodes = np.zeros(len(points), np.intp) if start is None else start
+    while is_split.take(nodes).any():
+        nodes = left.take(nodes) + (values.take(row_starts + feature.take(nodes)) > threshold.take(nodes))
     return nodes
 
 

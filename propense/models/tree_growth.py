@@ -37,19 +37,22 @@ class Gradients:
 
     def __init__(self, bins: np.ndarray, widths: np.ndarray, targets: np.ndarray, log_odds: np.ndarray):
         predicted = sigmoid(log_odds)
-        self._weights = np.round(np.array([predicted - targets, predicted * (1 - predicted)]) * _GRID) / _GRID
+        gradients, hessians = np.rint(np.array([predicted - targets, predicted * (1 - predicted)]) * _GRID) / _GRID
+        # As the two parts of a complex number, both are summed in one pass.
+        self._weights = gradients + 1j * hessians
         self._bins, self._widths, self._nodes = bins, widths, None
 
     def histograms(self, tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """(gradient, hessian, rows) by wanted node by bin, with the features' bins side by side."""
         self._nodes, slots, width = descend(tree, self._bins, self._nodes), np.full(len(tree), -1), self._widths.sum()
-        slots[wanted] = np.arange(len(wanted))
-        rows = np.flatnonzero(slots[self._nodes] >= 0)
-        cells = self._bins.take(rows, axis=0) + (np.cumsum(self._widths) - self._widths)
-        cells += slots[self._nodes[rows], None] * width
-        weights = [*np.repeat(self._weights[:, rows], len(self._widths), axis=1), None]
-        sums = [np.bincount(cells.ravel(), weight, len(wanted) * width) for weight in weights]
-        return np.array(sums, float).reshape(3, len(wanted), width)
+        slots[wanted] = np.arange(len(wanted)) * width
+        starts = slots.take(self._nodes)
+        rows = np.flatnonzero(starts >= 0)
+        cells = np.add.outer(starts.take(rows), np.cumsum(self._widths) - self._widths).ravel()
+        cells += self._bins.take(rows, axis=0).ravel()
+        sums = np.zeros(len(wanted) * width, complex)
+        np.add.at(sums, cells, self._weights.take(rows).repeat(len(self._widths)))
+        return np.array([sums.real, sums.imag, np.bincount(cells, minlength=len(sums))]).reshape(3, len(wanted), width)
 
 
 class Growth:
