@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propense.concurrency import run_concurrently
 from propense.contacts import CONTACTS
 from propense.functions.periods import day_of
 from propense.functions.reshaping import named
@@ -65,16 +67,21 @@ class RetrainingLoop:
         layout, punctual = self.layout, self.contacts.where(day_of("arrived_at") <= day_of("observed_at"))
         counts = checkpoint(daily_counts(punctual, layout))
 
-        def decide(against: DataFrame, scored: DataFrame, expected_f1: float, after: date | None) -> list[dict]:
-            is_open = F.lit(True) if after is None else F.col("report_date") > after
-            tests = ks_test(value_counts(against, layout.numeric), counts.where(is_open), DAY)
-            performance = binary_metrics(scored.where(is_open), DAY)
+        def later(days: DataFrame, after: date | None) -> DataFrame:
+            return days if after is None else days.where(F.col("report_date") > after)
+
+        def test_drift(against: DataFrame, after: date | None) -> DataFrame:
+            return checkpoint(ks_test(value_counts(against, layout.numeric), later(counts, after), DAY))
+
+        def decide(tests: DataFrame, performance: DataFrame, expected_f1: float) -> list[dict]:
             days = retraining_decisions(tests, performance, len(layout.numeric), expected_f1)
             return as_dicts(days.withColumn("expected_f1", F.lit(expected_f1)).orderBy(F.desc("report_date")))
 
         reports = self.outcomes.withColumnRenamed(layout.label, "y")
         logged = outcomes_as_known(self.log, reports, layout.positive, layout.negative)
-        pending = decide(baseline, logged.withColumnRenamed("known_on", "report_date"), self.baseline_f1, None)
+        answered = binary_metrics(logged.withColumnRenamed("known_on", "report_date"), DAY)
+        found = run_concurrently(self.project.spark, partial(test_drift, baseline, None), partial(checkpoint, answered))
+        pending = decide(*found, self.baseline_f1)
         # The first walk notes what was being served, since a later one finds the loop's own models in the registry.
         at_start = self.project.run("loop").once("start", lambda: self.project.registry.latest() or {})
         journal, last_attempt, serving = [], None, at_start.get("model_version")
@@ -87,12 +94,14 @@ class RetrainingLoop:
                 day["action"] = "resting"
             else:
                 attempt, last_attempt = self._attempt(today), today
-                summary = attempt.complete()
+                # Drift against the new table needs no model, so it is tested while that is being trained.
+                steps = attempt.complete, partial(test_drift, attempt.table, today)
+                summary, tests = run_concurrently(self.project.spark, *steps)
                 day |= _outcome(summary)
                 if summary["published"]:
                     serving = summary["model_version"]
                     scored = self._scored_by(attempt, serving, punctual)
-                    pending = decide(attempt.table, scored, summary["f1_score"], today)
+                    pending = decide(tests, binary_metrics(later(scored, today), DAY), summary["f1_score"])
             journal.append(day | {"serving_version": serving})
         return write_table(small_table(self.project.spark, journal, _JOURNAL_SCHEMA), f"{self.project.root}/journal")
 
