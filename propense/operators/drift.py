@@ -228,13 +228,24 @@ def _compare_numbers(baseline: DataFrame, current: DataFrame, by: Sequence[str],
     deviation = F.greatest(F.sqrt(F.try_divide("squared_deviations", "size")), F.lit(MIN_DEVIATION))
     areas = join_groups(_areas_between(ranked, shared, by), moments(baseline, shared), [*shared, "column_name"])
     distances = areas.select(*keys, (F.col("wasserstein") / deviation).alias("wasserstein"))
-    compared = join_groups(compare_categories(baseline, current, by), distances, keys, "left")
+    compared = join_groups(_compare_if_discrete(baseline, current, by), distances, keys, "left")
     if not with_tests:
         return compared.withColumn("ks_p_value", F.lit(None).cast("double"))
     tests = _with_ks_verdict(_largest_gaps(ranked, by), by).select(*keys, F.col("p_value").alias("ks_p_value"))
     return join_groups(compared, tests, keys, "left")
 
 
+def _compare_if_discrete(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`compare_categories`, but a column that is continuous by its baseline alone only gets that one's sizes."""
+    shared = _shared(baseline, by)
+    own, sizes = [*shared, "column_name"], F.sum(present_rows()).alias("baseline_count")
+    counted = baseline.groupBy(*own).agg(sizes, F.count("value").alias("categories"))
+    continuous = broadcast_per_column(counted.where(F.col("categories") > MAX_DISCRETE_VALUES), shared)
+    discrete = [join_groups(counts, continuous, own, "left_anti") for counts in (baseline, current)]
+    listed = join_groups(current.select(*by, "column_name").distinct(), continuous, own)
+    return compare_categories(*discrete, by).unionByName(listed, allowMissingColumns=True)
+
+
 def _areas_between(ranked: DataFrame, shared: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The Wasserstein distance as the area between the two quantile functions.
 

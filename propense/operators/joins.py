@@ -36,7 +36,7 @@ def broadcast_per_column(summary: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on grouping columns, where null is a group like any other."""
+    """Inner, left or anti join on grouping columns, where null is a group like any other."""
     group = F.struct(*by).alias("_group")
     return left.select("*", group).join(right.select("*", group).drop(*by), "_group", how).drop("_group")
 

@@ -81,6 +81,14 @@ def test_report_picks_its_measure_by_type_and_baseline_size(spark):
     assert_rows(report, expected)
 
 
+def test_a_column_is_continuous_by_the_values_of_both_samples_together(spark):
+    baseline = spark.range(120).selectExpr("id % 3 AS grows", "id % 6 AS shrinks", "id % 3 AS stays")
+    current = spark.range(120).selectExpr("id % 3 + 3 AS grows", "id % 2 AS shrinks", "id % 5 AS stays")
+    report = drift.drift_report(baseline, current, baseline.columns, max_tested_baseline=0)
+    expected = {"grows": "wasserstein", "shrinks": "wasserstein", "stays": "jensen_shannon"}
+    assert_rows(report.where("score > 0").select("column_name", "measure"), expected.items())
+
+
 def test_retraining_needs_more_than_thirty_percent_or_a_drop_in_f1(spark):
     days = [date(2025, 1, day) for day in range(1, 5)]
     drifted = [(day, f"x{n}", 0.5, True) for day, count in zip(days, (3, 4, 4)) for n in range(count)]
