@@ -199,6 +199,17 @@ def test_grid_search_equals_cross_validating_each_setting(splits):
     assert search.spec.parameters["max_depth"] == 2
 
 
+def test_models_compared_together_get_the_figures_that_each_gets_alone(splits):
+    (train, test), models = splits, [small("gradient_boosting"), small("random_forest")]
+    compared = selection.compare_models({"original": train}, test, models, folds=2)
+    for spec, found in zip(models, compared, strict=True):
+        alone = selection.measure(Classifier.fit(spec.learner(), train), test)
+        alone |= selection.f1_spread(selection.cross_validate(spec, train, folds=2))
+        assert found["model_name"] == spec.model_name and {name: found[name] for name in alone} == alone
+    with pytest.raises(ValueError, match="no test rows"):
+        selection.try_models(train, test.limit(0), models[:1], folds=2)
+
+
 def test_oversampling_leaves_the_validated_rows_alone(splits):
     train = splits[0]
     folds = selection.cross_validate(TrainingSpec("decision_tree", "smote", {"max_depth": 2}), train, folds=2)
