@@ -72,29 +72,46 @@ def _grow_tree(bins: np.ndarray, targets: np.ndarray, settings: ForestSettings,
         is_open = (totals.min(axis=0) > 0) & (len(levels) < settings.depth)
         levels.append(level)
         rows, repeats, places = _within(is_open, places, rows, repeats)
-        nodes, totals = np.flatnonzero(is_open), totals[:, is_open, None]
+        nodes, totals = np.flatnonzero(is_open), totals[:, is_open]
 
         tried = random.random((len(nodes), features)).argsort(axis=1)[:, :tries]
-        cells = ((targets[rows] * len(nodes) + places)[:, None] * tries + np.arange(tries)) * width
-        cells += bins.ravel()[rows[:, None] * features + tried.take(places, axis=0)]
-        counts = np.bincount(cells.ravel(), np.repeat(repeats, tries), 2 * tried.size * width)
-        left = counts.reshape(2, *tried.shape, width).cumsum(axis=3).reshape(2, len(nodes), tries * width)
-        right = totals - left
-        gains = _impurity(totals, weights) - _impurity(left, weights) - _impurity(right, weights)
-        gains *= np.minimum(left[0] + left[1], right[0] + right[1]) >= settings.min_leaf_rows
-
-        is_split = gains.max(axis=1) > 1e-9
-        chosen, best = np.flatnonzero(is_split), gains.argmax(axis=1)[is_split]
+        cells = np.add.outer(np.arange(tries) * width, (targets[rows] * len(nodes) + places) * (tries * width))
+        cells += bins.take(rows * features + tried.T.take(places, axis=1))
+        counts = np.bincount(cells.ravel(), np.tile(repeats, tries), 2 * tried.size * width)
+        best, gain, left = _best_splits(counts.reshape(2, *tried.shape, width), totals, weights, settings.min_leaf_rows)
+
+        is_split = gain > 1e-9
+        chosen, best = np.flatnonzero(is_split), best[is_split]
         feature, threshold, nodes = tried[chosen, best // width], best % width, nodes[chosen]
-        level["feature"][nodes], level["threshold"][nodes] = feature, threshold
-        level["gain"][nodes] = gains[chosen, best]
+        level["feature"][nodes], level["threshold"][nodes], level["gain"][nodes] = feature, threshold, gain[chosen]
         level["left"][nodes] = sum(map(len, levels)) + 2 * np.arange(len(nodes))
         rows, repeats, places = _within(is_split, places, rows, repeats)
         places = 2 * places + (bins.ravel()[rows * features + feature[places]] > threshold[places])
-        totals = np.stack([left[:, chosen, best], right[:, chosen, best]], axis=2).reshape(2, -1)
+        totals = np.stack([left, totals - left], axis=2)[:, chosen].reshape(2, -1)
     return np.concatenate(levels, dtype=NODE)
 
 
+def _best_splits(
+    counts: np.ndarray, totals: np.ndarray, weights: np.ndarray, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's first best cell, its gain and what it sends left, from ``counts`` by class, node, feature and bin.
+
+    Most nodes of a deep tree hold a handful of rows, so only the bins that hold one are weighed.
+    """
+    (_, nodes, tries, width), counts = counts.shape, counts.reshape(2, -1)
+    filled = np.flatnonzero(np.logical_or(*counts))
+    owners, per_feature = filled // (tries * width), totals.repeat(tries, axis=1)
+    earlier = (per_feature.cumsum(axis=1) - per_feature).take(filled // width, axis=1)
+    left = counts.take(filled, axis=1).cumsum(axis=1) - earlier
+    right = totals.take(owners, axis=1) - left
+    gains = _impurity(totals, weights)[owners] - _impurity(left, weights) - _impurity(right, weights)
+    gains *= np.minimum(left[0] + left[1], right[0] + right[1]) >= min_leaf_rows
+    firsts = np.searchsorted(owners, np.arange(nodes))
+    peaks = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[owners])
+    best = peaks[np.searchsorted(peaks, firsts)]
+    return filled[best] % (tries * width), gains[best], left[:, best]
+
+
 def _within(is_kept: np.ndarray, places: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The ``columns`` of the rows whose node is kept, and that node's place among the kept ones."""
     staying = np.flatnonzero(is_kept[places])
