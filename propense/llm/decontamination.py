@@ -47,8 +47,9 @@ def find_leaks(
     """(doc_id, text_hash, item_id, coverage, verbatim) for each ``benchmark`` (item_id, text) item in ``docs``.
 
     An item has leaked if matching windows cover ``min_tokens`` of its tokens or ``min_share`` of them. A window counts
-    if it is verbatim, case and punctuation aside; or if at least half of it is fixed words and its alignment is
-    consistent: every value of the item has one replacement, and different names stay different.
+    if it is verbatim, punctuation aside, as written or all in one case; or if at least half of it is fixed words and
+    its alignment is consistent: every value of the item has one replacement, and different names stay different. A
+    window with fewer fixed words is joined on its values too, so a table of numbers does not meet every other one.
 
     An item shorter than ``window`` is matched whole. One under ``min_item_tokens``, such as a null or empty one, cannot
     be told from ordinary prose and matches nothing. Null and empty documents hold no leak, and repeated rows on either
@@ -60,9 +61,10 @@ def find_leaks(
     matches = (
         _windows(_templates(texts).withColumn("width", F.explode(F.lit(widths or [window]))))
         .select("doc_id", "text_hash", "start", "width", "window", F.slice("tokens", "start", "width").alias("found"))
-        .join(broadcast_if_small(items.select("window").distinct()), "window")
-        .join(items, ["window", "width"])
+        .join(broadcast_if_small(items.select("window", "is_vague").distinct()), "window")
         .withColumn("found", F.transform("found", lambda token: F.lower(token)))
+        .withColumn("pinned", _pinned("found"))
+        .join(items.withColumn("pinned", _pinned("values")), ["window", "width", "is_vague", "pinned"])
     )
 
     item = ["doc_id", "text_hash", "item_id", "wording", "item_tokens"]
@@ -116,6 +118,11 @@ def _row_identity() -> Column:
     return F.struct("doc_id", _text_hash().alias("text_hash"))
 
 
+def _pinned(values: str) -> Column:
+    """A hash of the values of a window that is mostly slots, and 0 for any other."""
+    return F.when(F.col("is_vague"), F.xxhash64(values)).otherwise(0)
+
+
 def _kind(token: Column) -> Column:
     word = F.lower(token)
     slot = F.when(token.rlike(r"^\p{N}"), NUMBER).when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
@@ -147,6 +154,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     items = items.withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
     tokens = F.slice("tokens", "start", "width")
     kinds = F.transform(tokens, _kind)
+    is_vague = 2 * F.size(F.filter(kinds, _is_slot)) > F.col("width")
     return _windows(items.where(F.col("item_tokens") >= max(min_item_tokens, 1))).select(
         "window",
         "width",
@@ -156,7 +164,8 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
         F.col("start").alias("item_start"),
         kinds.alias("kinds"),
         F.transform(tokens, lambda token: F.lower(token)).alias("values"),
-        ((F.col("lowered") == 0) & (2 * F.size(F.filter(kinds, _is_slot)) <= F.col("width"))).alias("is_specific"),
+        is_vague.alias("is_vague"),
+        ((F.col("lowered") == 0) & ~is_vague).alias("is_specific"),
     )
 
 

@@ -48,6 +48,16 @@ def test_rows_are_judged_by_their_own_text_also_without_a_broadcast(spark, as_on
     assert_rows(kept, [(*row, "extra", "extra") for row in clean])
 
 
+def test_tables_of_numbers_meet_only_where_their_values_agree(spark):
+    def numbers(first: int, count: int) -> str:
+        return " ".join(map(str, range(first, first + count)))
+
+    # By shape alone, these would make two billion pairs of windows.
+    items = table(spark, ITEMS, *[(number, numbers(1_000 * number, 200)) for number in range(100)])
+    docs = documents(spark, [numbers(500_000, 100_000), f"{prose(1, 20)} {numbers(7_050, 50)}"])
+    assert_rows(find_leaks(docs, items).drop("text_hash"), [(1, 7, 0.25, True)])
+
+
 def test_empty_tables_hold_no_leak(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
     assert find_leaks(documents(spark, [ORIGINAL]), table(spark, ITEMS)).count() == 0
