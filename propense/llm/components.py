@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    """Stored, because Spark does not split a hub's edges over tasks in a join with a running aggregation."""
+    return store(edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest"), "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

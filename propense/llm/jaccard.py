@@ -99,7 +99,7 @@ class JaccardJoin:
         labelled = prefixes.join(broadcast_if_small(chained), "doc_id", "left").withColumn("component_id", component)
         main = F.max_by("component_id", F.struct("count", "component_id")).alias("main")
         spans = labelled.groupBy("token", "component_id").count().groupBy("token").agg(main, F.count("*").alias("n"))
-        contested = store(labelled.join(spans.where(F.col("n") > 1), "token"), "contested")
+        contested = store(labelled.join(broadcast_if_small(spans.where(F.col("n") > 1)), "token"), "contested")
         is_main = F.col("component_id") == F.col("main")
         inside, outside = contested.where(is_main), contested.where(~is_main)
         visits = self._visits(contested, outside).unionByName(self._visits(outside, inside))

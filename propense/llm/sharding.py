@@ -52,13 +52,16 @@ def links_within_groups(docs: DataFrame, group: str) -> DataFrame:
     """A link from each document to the first of those with the same non-null ``group``: a star, not all pairs."""
     members = docs.select("doc_id", F.col(group).alias("group"))
     firsts = members.groupBy("group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return members.join(firsts.where(F.col("first") < F.col("last")), "group").select("doc_id", "first")
+    shared = broadcast_if_small(firsts.where(F.col("first") < F.col("last")).drop("last"))
+    return members.join(shared, "group").select("doc_id", "first")
 
 
 def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     known = links.toDF("doc_id", "neighbour").where(F.col("doc_id") != F.col("neighbour"))
+    # Spark splits a hub's links over tasks only if the other side of the join is not a running aggregation.
+    ids = store(nodes.select("doc_id"), "ids")
     for end in known.columns:
-        known = known.join(nodes.select(F.col("doc_id").alias(end)), end, "left_semi")
+        known = known.join(ids.toDF(end), end, "left_semi")
     pairs = F.array(F.array("doc_id", "neighbour"), F.array("neighbour", "doc_id"))
     ends = F.col("pair")[0].alias("doc_id"), F.col("pair")[1].alias("neighbour")
     return known.select(F.explode(pairs).alias("pair")).select(*ends).distinct()
