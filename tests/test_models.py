@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from propense.contacts import CONTACTS
@@ -166,6 +166,17 @@ def test_a_forest_is_fitted_on_a_bounded_sample_and_scores_every_row(splits):
     assert classifier.score(train).where("probability BETWEEN 0 AND 1").count() == train.count()
 
 
+def test_a_forest_stays_in_the_shared_folder_when_fitted_and_when_reloaded(spark, splits, tmp_path):
+    noise = splits[0].withColumn("target", F.pmod(F.hash("row_id"), F.lit(2)))
+    fitted = Classifier.fit(Forest(12, 30), noise)
+    fitted.save(spark, str(tmp_path / "model"))
+    trees = [tree.tobytes() for tree in fitted.model.trees]
+    for model in (fitted.model, Classifier.load(spark, str(tmp_path / "model")).model):
+        sent_to_tasks = cloudpickle.dumps(model)
+        assert [tree.tobytes() for tree in model.trees] == trees and len(set(trees)) == 12
+        assert not any(tree in sent_to_tasks for tree in trees)
+
+
 def test_results_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
     features = {name: F.pmod(F.hash("id", F.lit(name)), F.lit(10_000)) for name in "abc"}
     target = (F.col("a") + F.col("b") > F.col("c") + 7_000).cast("int")
