@@ -5,3 +5,11 @@ def test_an_exact_search_holds_no_more_rows_at_a_time_as_the_table_grows():
     held = {neighbours._task_and_cell_rows(rows, reach=1.0)[1] for rows in (10**6, 10**7, 10**9)}
     assert len(held) == 1 and held.pop() < 10**6 // 32
     assert neighbours._task_and_cell_rows(10**9, reach=0.6)[1] == neighbours.MAX_CELL_ROWS
+
+
+def test_only_queries_that_visit_other_cells_keep_their_point(spark):
+    rows = spark.range(20).selectExpr("id", "array(int(id)) AS point", "bigint(2 + int(id > 9)) AS cell")
+    cells = spark.sparkContext.broadcast(tuple(neighbours.KdTree.of([(1, 0, 9.5)])))
+    found = neighbours._CellSearch(rows, 2, 1.0, group_rows=100, tasks=2).at_home(cells).collect()
+    assert sorted(row.id for row in found) == list(range(20))
+    assert {row.id: (row.point, row.visits) for row in found if row.point} == {9: ([9], [3]), 10: ([10], [2])}
