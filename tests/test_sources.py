@@ -85,3 +85,15 @@ def test_concurrent_work_keeps_order_and_raises_failures(spark):
     assert map_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda size: 1 / size, [1, 0])
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path, setting):
+    files = 20 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        (tmp_path / f"{number:05}.csv").write_text(f"header\n{number}\n")
+    setting("spark.sql.files.maxPartitionBytes", "16m")
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= files // 10
+    found = tuples(lines.where("line_no = 2").orderBy("line_id").select("line_id", "line_text"))
+    assert found == [(2 * number + 2, str(number)) for number in range(files)]
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
