@@ -1,7 +1,11 @@
+import subprocess
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 
 from propense.models import bagging, ensembles
-from propense.models.ensembles import LEAF, Limits, TreeEnsemble
+from propense.models.ensembles import LEAF, Limits, StoredTrees, TreeEnsemble
 
 
 def walked(tree: np.ndarray, point: np.ndarray) -> float:
@@ -22,3 +26,9 @@ def test_all_variants_of_a_forest_are_scored_in_one_descent_per_tree(monkeypatch
     for scores, limits in zip(found, variants, strict=True):
         cut = [limits.cut(tree) for tree in trees[: limits.trees]]
         assert scores.tolist() == [sum(walked(tree, point) for tree in cut) / len(cut) for point in points]
+
+
+def test_a_stored_forest_reaches_tasks_that_lack_the_package():
+    sent = cloudpickle.dumps(TreeEnsemble(StoredTrees("file:///forest", ("trees.parquet",), 1)))
+    task = "import pickle, sys; sys.modules['propense'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", task], input=sent, check=True)
