@@ -33,3 +33,22 @@ def test_rows_count_against_the_broadcast_limit_by_their_packed_size(examples, s
     setting("spark.propense.broadcastBytes", 2_000 * 20)
     monkeypatch.setattr(boosting, "_spread_rows", None)
     assert len(Boosting(2, 3, 0.1).fit(examples).trees) == 2
+
+
+def test_a_level_over_distributed_rows_takes_one_stage(spark, examples, as_on_a_cluster):
+    context = spark.sparkContext
+
+    def stages(depth: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"boosting to depth {depth}")
+        try:
+            (tree,) = Boosting(1, depth, 0.1).fit(examples).trees
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert tree["depth"].max() == depth
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"boosting to depth {depth}"))
+        planned = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(1 for stage in planned if stage and stage.numCompletedTasks)
+
+    assert stages(4) - stages(1) == 3
