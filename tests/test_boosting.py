@@ -2,10 +2,10 @@ import numpy as np
 import pytest
 
 from propense.models import boosting
-from propense.models.ensembles import sigmoid
+from propense.models.ensembles import descend, sigmoid
 from propense.models.learners import Boosting
 from propense.models.packing import Packing
-from propense.models.tree_growth import BoostingSettings, Gradients, Growth
+from propense.models.tree_growth import BoostingSettings, Gradients, Growth, Routes
 
 
 @pytest.fixture
@@ -52,3 +52,33 @@ def test_a_level_over_distributed_rows_takes_one_stage(spark, examples, as_on_a_
         return sum(1 for stage in planned if stage and stage.numCompletedTasks)
 
     assert stages(4) - stages(1) == 3
+
+
+@pytest.mark.parametrize("depth, leaves", [(3, None), (15, 50), (12, None)])
+def test_every_level_tallies_exactly_the_used_rows_of_its_nodes(depth, leaves):
+    draw, widths = np.random.default_rng(2), np.array([83, 12, 3, 1, 128])
+    bins, targets, log_odds = draw.integers(widths, size=(5_003, 5)), draw.integers(2, size=5_003), draw.random(5_003)
+    is_used, packing = draw.random(5_003) < 0.7, Packing(widths)
+    codes, growth = packing.pack(bins), Growth(BoostingSettings(1, depth, 0.1, leaves=leaves), widths)
+    kept = Gradients(codes, packing, targets, log_odds, is_used)
+    while len(growth.wanted):
+        found, reached = kept.histograms(growth.tree, growth.wanted), descend(growth.tree, bins)
+        afresh = Gradients(codes, packing, targets, log_odds, is_used).histograms(growth.tree, growth.wanted)
+        assert np.array_equal(found, afresh)
+        for node, counts in zip(growth.wanted, found[2], strict=True):
+            members = bins[is_used & (reached == node)].T
+            assert np.array_equal(counts, np.hstack([np.bincount(own, None, n) for own, n in zip(members, widths)]))
+        if len(growth.tree) <= 256:
+            routes = Routes(codes, packing.planes(codes), packing, np.packbits(np.ones(5_003, bool)))
+            assert np.array_equal(routes.leaves(growth.tree), reached)
+        growth.take(found)
+
+
+def test_large_nodes_are_split_without_visiting_their_rows_one_by_one(monkeypatch):
+    draw, widths = np.random.default_rng(3), np.array([2, 2, 2, 2])
+    bins, growth = draw.integers(widths, size=(4_000, 4)), Growth(BoostingSettings(1, 4, 0.1), widths)
+    monkeypatch.setattr(Packing, "above", None)
+    while len(growth.wanted):
+        gradients = Gradients(bins, widths, bins.sum(axis=1) > 1, np.zeros(4_000))
+        growth.take(gradients.histograms(growth.tree, growth.wanted))
+    assert growth.finish()["depth"].max() == 4

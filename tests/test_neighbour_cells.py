@@ -13,3 +13,11 @@ def test_only_queries_that_visit_other_cells_keep_their_point(spark):
     found = neighbours._CellSearch(rows, 2, 1.0, group_rows=100, tasks=2).at_home(cells).collect()
     assert sorted(row.id for row in found) == list(range(20))
     assert {row.id: (row.point, row.visits) for row in found if row.point} == {9: ([9], [3]), 10: ([10], [2])}
+
+
+def test_a_search_reads_its_points_from_tables_stored_by_column(spark, monkeypatch):
+    searched, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda rows, *rest: searched.append(rows) or search(rows, *rest))
+    found = neighbours.nearest_neighbours(spark.range(5).selectExpr("id AS key", "id * id AS x"), "key", ["x"], 1)
+    assert sorted((row.key, row.neighbour_id) for row in found.collect()) == [(0, 1), (1, 0), (2, 1), (3, 2), (4, 3)]
+    assert searched[0].inputFiles() and all(name.endswith(".parquet") for name in searched[0].inputFiles())
