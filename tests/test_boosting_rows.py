@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from propense.models import boosting
+from propense.models.ensembles import descend
 from propense.models.learners import Boosting
 from propense.models.packing import Packing
 
@@ -33,3 +34,12 @@ def test_a_fit_in_one_task_never_visits_the_fold_that_it_leaves_out(block, visit
     trees = list(boosting._boost(block, PACKING, Boosting(3, 2, 0.1).trial(2)))
     assert [tree["rows"][0] for tree in trees] == [600] * 3
     assert [set(one["folds"]) for one in visited] == [{1, 3}] * 3
+
+
+def test_rows_of_a_leaf_are_moved_together_without_changing_the_trees(block, visited, monkeypatch):
+    trial = Boosting(4, 15, 0.1, 0.8, leaves=6).trial(1)
+    trees = list(boosting._boost(block, PACKING, trial))
+    reached = descend(trees[0], PACKING.unpack(visited[1]["codes"]).T).tolist()
+    assert len(set(reached)) == 6 and reached == sorted(reached)
+    monkeypatch.setattr(boosting, "_TREES_PER_SORT", 1)
+    assert [tree.tobytes() for tree in boosting._boost(block, PACKING, trial)] == [tree.tobytes() for tree in trees]
