@@ -43,3 +43,12 @@ def test_rows_of_a_leaf_are_moved_together_without_changing_the_trees(block, vis
     assert len(set(reached)) == 6 and reached == sorted(reached)
     monkeypatch.setattr(boosting, "_TREES_PER_SORT", 1)
     assert [tree.tobytes() for tree in boosting._boost(block, PACKING, trial)] == [tree.tobytes() for tree in trees]
+
+
+def test_distributed_rows_take_every_trials_log_odds_along_when_sorted(block):
+    (tree,), numbers = boosting._boost(block, PACKING, Boosting(1, 3, 0.1).trial(None)), np.arange(900)
+    moved, (_, order), (_, negated) = boosting._sorted_by_leaf(PACKING, tree, [block, (0, numbers), (1, -numbers)])
+    reached = descend(tree, PACKING.unpack(moved["codes"]).T).tolist()
+    assert reached == sorted(reached) and sorted(order) == numbers.tolist() and np.array_equal(negated, -order)
+    assert all(np.array_equal(moved[name], block[name][..., order]) for name in ("codes", "targets", "folds", "draws"))
+    assert np.array_equal(moved["planes"], PACKING.planes(moved["codes"]))
