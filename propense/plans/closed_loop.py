@@ -1,5 +1,6 @@
 """Monitoring that acts on its own decisions: retrain when drift or degradation fires, publish if accepted, go on."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -66,6 +67,7 @@ class RetrainingLoop:
         """Write and return the journal. A day's ``action`` is none, resting, invalid_data, rejected or published."""
         layout, punctual = self.layout, self.contacts.where(day_of("arrived_at") <= day_of("observed_at"))
         counts = checkpoint(daily_counts(punctual, layout))
+        last_day = counts.agg(F.max("report_date")).first()[0]
 
         def later(days: DataFrame, after: date | None) -> DataFrame:
             return days if after is None else days.where(F.col("report_date") > after)
@@ -73,9 +75,15 @@ class RetrainingLoop:
         def test_drift(against: DataFrame, after: date | None) -> DataFrame:
             return checkpoint(ks_test(value_counts(against, layout.numeric), later(counts, after), DAY))
 
-        def decide(tests: DataFrame, performance: DataFrame, expected_f1: float) -> list[dict]:
+        def decide(tests: DataFrame, performance: DataFrame, expected_f1: float) -> Iterator[dict]:
             days = retraining_decisions(tests, performance, len(layout.numeric), expected_f1)
-            return as_dicts(days.withColumn("expected_f1", F.lit(expected_f1)).orderBy(F.desc("report_date")))
+            return iter(as_dicts(days.withColumn("expected_f1", F.lit(expected_f1)).orderBy("report_date")))
+
+        def follow(tests: DataFrame, scored: DataFrame, expected_f1: float, after: date) -> Iterator[dict]:
+            # Days are scored only as the walk reaches them, since the next model would have to score them again.
+            for span in _spans(after, last_day or after, self.rest_days):
+                is_due = F.col("report_date").between(*span)
+                yield from decide(tests.where(is_due), binary_metrics(scored.where(is_due), DAY), expected_f1)
 
         reports = self.outcomes.withColumnRenamed(layout.label, "y")
         logged = outcomes_as_known(self.log, reports, layout.positive, layout.negative)
@@ -85,8 +93,7 @@ class RetrainingLoop:
         # The first walk notes what was being served, since a later one finds the loop's own models in the registry.
         at_start = self.project.run("loop").once("start", lambda: self.project.registry.latest() or {})
         journal, last_attempt, serving = [], None, at_start.get("model_version")
-        while pending:
-            day = pending.pop()
+        while day := next(pending, None):
             today = day["report_date"]
             if not day["should_retrain"]:
                 day["action"] = "none"
@@ -100,8 +107,7 @@ class RetrainingLoop:
                 day |= _outcome(summary)
                 if summary["published"]:
                     serving = summary["model_version"]
-                    scored = self._scored_by(attempt, serving, punctual)
-                    pending = decide(tests, binary_metrics(later(scored, today), DAY), summary["f1_score"])
+                    pending = follow(tests, self._scored_by(attempt, serving, punctual), summary["f1_score"], today)
             journal.append(day | {"serving_version": serving})
         return write_table(small_table(self.project.spark, journal, _JOURNAL_SCHEMA), f"{self.project.root}/journal")
 
@@ -130,6 +136,14 @@ class RetrainingLoop:
         return rows.select(*by, self.key, "latest.*").drop("arrived_at").dropna()
 
 
+def _spans(after: date, last: date, days: int) -> Iterator[tuple[date, date]]:
+    """The first and last day of spans that reach to ``last``, starting with so many ``days`` and doubling."""
+    while after < last:
+        days = min(max(days, 1), (last - after).days)
+        yield after + timedelta(days=1), (after := after + timedelta(days=days))
+        days *= 2
+
+
 def _outcome(summary: dict) -> dict:
     return {
         "action": "published" if summary["published"] else "rejected" if summary["trained"] else "invalid_data",
