@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from propense.models.examples import arrange
+from propense.operators import resampling
 from propense.operators.resampling import SMOTE, Resampler
 
 
@@ -15,3 +17,15 @@ def test_oversampling_reads_the_whole_table_three_times_at_most(spark):
     balanced = Resampler(rows.mapInArrow(counted, rows.schema), "id", ["x"]).training_set(SMOTE)
     assert balanced.agg(F.count("*"), F.sum("target")).first() == (360, 180)
     assert reads.value <= 3 * 200
+
+
+def test_an_oversampled_set_is_arranged_without_storing_or_counting_it_first(spark, monkeypatch):
+    rows = spark.range(200, numPartitions=2).selectExpr("id", "int(id * id % 101) AS x", "int(id % 10 = 0) AS target")
+    resampler = Resampler(rows, "id", ["x"])
+    with monkeypatch.context() as patched:
+        patched.setattr(resampling, "store", None)
+        balanced = resampler.training_set(SMOTE, read_once=True)
+        patched.setattr(type(balanced), "count", None)
+        arranged = arrange(balanced, resampler.known_size(SMOTE)).collect()
+    assert len(arranged) == resampler.known_size(SMOTE) == 360
+    assert arranged == arrange(resampler.training_set(SMOTE)).collect()
