@@ -52,3 +52,16 @@ def test_distributed_rows_take_every_trials_log_odds_along_when_sorted(block):
     assert reached == sorted(reached) and sorted(order) == numbers.tolist() and np.array_equal(negated, -order)
     assert all(np.array_equal(moved[name], block[name][..., order]) for name in ("codes", "targets", "folds", "draws"))
     assert np.array_equal(moved["planes"], PACKING.planes(moved["codes"]))
+
+
+def test_the_fits_with_the_most_levels_start_first():
+    learners = Boosting(20, 5, 0.1), Boosting(20, 15, 0.1, leaves=3), Boosting(20, 15, 0.1), Boosting(10, 15, 0.1)
+    assert boosting._longest_first([learner.trial(1) for learner in learners]) == [2, 3, 0, 1]
+
+
+def test_a_fit_in_one_task_fetches_whole_rows_and_grows_the_same_trees(block, visited, monkeypatch):
+    trial = Boosting(3, 4, 0.1, 0.8).trial(1)
+    trees = [tree.tobytes() for tree in boosting._boost(block, PACKING, trial)]
+    assert all(np.array_equal(one["by_row"].T[: PACKING.codes], one["codes"]) for one in visited)
+    monkeypatch.setattr(Packing, "by_row", lambda *_: None)
+    assert [tree.tobytes() for tree in boosting._boost(block, PACKING, trial)] == trees
