@@ -1,3 +1,4 @@
+import gc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -34,3 +35,18 @@ def test_a_long_fit_holds_two_checkpoints_at_most_and_leaves_none(spark, as_on_a
     assert len(Boosting(5, 1, 0.1).fit(examples).trees) == 5
     assert held == [1, 2, 2, 2, 2]
     assert set(folder.glob("*/rdd-*")) <= before and examples.count() == 500
+
+
+def test_a_level_spares_its_worker_from_collecting_the_loaded_libraries(spark):
+    packing, trial, frozen = Packing(np.array([4])), Boosting(1, 1, 0.1).trial(None), spark.sparkContext.accumulator(0)
+    batch = Row(codes=bytes(200), targets=bytes(100), folds=bytes(200), draws=b"")
+    records = list(boosting._gathered(packing, [0.0], 5, iter([batch])))
+
+    def noted():
+        frozen.add(gc.get_freeze_count())
+        yield from records
+
+    thawed = spark.sparkContext.parallelize([], 1).mapPartitions(lambda _: gc.unfreeze() or noted())
+    growth = boosting.Growth(trial.settings, packing.widths)
+    boosting._grow_level(thawed, packing, [trial], {0: growth}, 0)
+    assert frozen.value > 0 and growth.tree["rows"][0] == 100
