@@ -65,3 +65,15 @@ def test_a_fit_in_one_task_fetches_whole_rows_and_grows_the_same_trees(block, vi
     assert all(np.array_equal(one["by_row"].T[: PACKING.codes], one["codes"]) for one in visited)
     monkeypatch.setattr(Packing, "by_row", lambda *_: None)
     assert [tree.tobytes() for tree in boosting._boost(block, PACKING, trial)] == trees
+
+
+def test_a_rows_weight_is_fetched_along_with_its_codes(block, monkeypatch):
+    by_row, log_odds = PACKING.by_row(block["codes"]), np.linspace(-2, 2, 900)
+    apart = boosting._gradients(block, PACKING, log_odds, 0, 1, 0.8)
+    whole = boosting._gradients(block | {"by_row": by_row}, PACKING, log_odds, 0, 1, 0.8)
+    growth = boosting.Growth(Boosting(1, 2, 0.1), PACKING.widths)
+    growth.take(whole.histograms(growth.tree, growth.wanted))
+    assert np.count_nonzero(by_row.view(complex)[:, -1]) == growth.tree["rows"][0] < 600
+    expected = apart.histograms(growth.tree, growth.wanted)
+    monkeypatch.setattr(boosting.Gradients, "_weights", None)
+    assert np.array_equal(whole.histograms(growth.tree, growth.wanted), expected)
