@@ -32,3 +32,17 @@ def test_a_stored_forest_reaches_tasks_that_lack_the_package():
     sent = cloudpickle.dumps(TreeEnsemble(StoredTrees("file:///forest", ("trees.parquet",), 1)))
     task = "import pickle, sys; sys.modules['propense'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", task], input=sent, check=True)
+
+
+def test_small_trees_compare_a_column_with_each_threshold_only_once(monkeypatch):
+    draw = np.random.default_rng(1)
+    bins, targets, points = draw.integers(8, size=(2_000, 4)), draw.integers(2, size=2_000), 8 * draw.random((61, 4))
+    points[:4], points[4:20] = np.where(np.eye(4), np.nan, 7), np.floor(points[4:20])
+    trees = [bagging._grow_tree(bins, targets, bagging.ForestSettings(9, 7), number) for number in range(9)]
+    trees += [Limits(1, depth).cut(trees[0]) for depth in (0, 2)] + [Limits(1, 0).cut(trees[1])[:1]]
+    splits = {split for tree in trees for split in tree[["feature", "threshold"]].tolist() if split[0] != LEAF}
+    comparisons, packbits = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda outcomes: comparisons.append(1) or packbits(outcomes))
+    (scores,) = TreeEnsemble(trees)._probabilities(points, [None])
+    assert len(comparisons) == len(splits)
+    assert scores.tolist() == [sum(walked(tree, point) for tree in trees) / len(trees) for point in points]
