@@ -3,6 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Row
 
 from propense.models import boosting
@@ -50,3 +51,18 @@ def test_a_level_spares_its_worker_from_collecting_the_loaded_libraries(spark):
     growth = boosting.Growth(trial.settings, packing.widths)
     boosting._grow_level(thawed, packing, [trial], {0: growth}, 0)
     assert frozen.value > 0 and growth.tree["rows"][0] == 100
+
+
+def test_shallow_trees_share_a_stored_state_and_equal_those_of_one_task(spark, setting, monkeypatch):
+    columns = "id AS row_id", "id % 7 AS x", "id % 11 AS y", "int(id % 7 + id % 11 > 6 + id % 5) AS target"
+    examples = spark.range(500).selectExpr(*columns, "int(id % 2 + 1) AS fold")
+    trials = [Boosting(8, 2, 0.1, 0.8).trial(None), Boosting(3, 1, 0.3).trial(2)]
+
+    def trees() -> list[bytes]:
+        return [tree.tobytes() for model in boosting.fit_boosted(examples, trials) for tree in model.trees]
+
+    in_one_task, states, persist = trees(), [], RDD.persist
+    setting("spark.propense.broadcastBytes", -1)
+    monkeypatch.setattr(RDD, "persist", lambda state, level: states.append(state) or persist(state, level))
+    assert trees() == in_one_task
+    assert len(states) == 2 and not any(state.is_cached for state in states)
