@@ -23,3 +23,12 @@ def test_queries_that_reach_every_box_hold_no_coordinates_per_box():
     expected = [(row, leaf) for row, home in enumerate(homes) for leaf in boxes if leaf != home]
     assert sorted(zip(asking.tolist(), leaves.tolist())) == expected
     assert peak < len(expected) * points[0].nbytes / 2
+
+
+def test_points_that_all_tie_hold_no_coordinates_per_pair():
+    points = np.eye(200)
+    answers, peak = with_peak_bytes(lambda: list(kd_tree.nearest(points, points, np.full(200, np.inf), 2, reach=1.0)))
+    ((chunk, _, found, distances),) = answers
+    assert found.reshape(200, 2).tolist() == [[row, int(row == 0)] for row in chunk]
+    assert distances.tolist() == [0, 2] * 200
+    assert peak < 200 * points.nbytes / 2
